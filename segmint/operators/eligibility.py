@@ -12,7 +12,7 @@ before the product join that can multiply lines.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from segmint.operators.catalog import (
     valid_sale_codes,
     window_code_copies,
 )
-from segmint.operators.joins import broadcast_if_small, join_small
+from segmint.operators.joins import fits_broadcast
 from segmint.sources.tables import SourceTables, filter_periods, scan_period_window
 from segmint.spec import DEFAULT_PROFILE, LINE_COLUMNS, ProfileSpec
 
@@ -33,13 +33,25 @@ ELIGIBLE_COLUMNS = [*LINE_COLUMNS, "brand", "category_code"]
 
 @dataclass
 class WindowInputs:
-    """Sales lines and dimension sides of one profile window."""
+    """Sales lines and dimension sides of one profile window.
+
+    Each dimension side is sized once, when the inputs are read; sides
+    within the broadcast bound are marked for broadcast, larger ones are
+    left to a shuffle join.  Tables derived from a side (per-code copies,
+    per-product match counts) are no larger than it and inherit its mark.
+    """
 
     lines: DataFrame      # sales lines of the window campaigns
     codes: DataFrame      # valid (country, period, sale_code) of the window
     offers: DataFrame     # valid (country, offer_type)
     products: DataFrame   # product rows in scope, with category_code
     periods: list[str]
+    small: dict = field(default_factory=dict)
+
+    def side(self, name: str, derived: DataFrame | None = None) -> DataFrame:
+        """A dimension side (or a table derived from it), broadcast when it is small."""
+        df = getattr(self, name) if derived is None else derived
+        return F.broadcast(df) if self.small.get(name) else df
 
 
 def window_inputs(tables: SourceTables, as_of: str, spec: ProfileSpec = DEFAULT_PROFILE,
@@ -52,13 +64,16 @@ def window_inputs(tables: SourceTables, as_of: str, spec: ProfileSpec = DEFAULT_
     periods = window_labels(as_of, spec.window, spec.periods_per_year)
     scan = scan_period_window(tables.sales(), periods, countries, strict=strict)
     catalog = filter_periods(tables.catalog(), periods, countries)
-    return WindowInputs(
+    inputs = WindowInputs(
         lines=scan.lines,
         codes=valid_sale_codes(catalog, spec),
         offers=valid_offer_types(tables.offers(), spec),
         products=products_in_scope(tables.products(), spec),
         periods=periods,
     )
+    inputs.small = {name: fits_broadcast(getattr(inputs, name), spec.max_broadcast_rows)
+                    for name in ("codes", "offers", "products")}
+    return inputs
 
 
 def same_period_sales(lines: DataFrame) -> DataFrame:
@@ -71,13 +86,14 @@ def eligible_lines(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE) ->
 
     One row per line and matching product row; repeated lines stay.
     """
-    bound = spec.max_broadcast_rows
-    lines = same_period_sales(inputs.lines)
-    lines = join_small(lines, inputs.offers, ["country", "offer_type"], "left_semi", bound)
-    lines = join_small(lines, inputs.codes, ["country", "period", "sale_code"], "left_semi", bound)
-    lines = join_small(lines, inputs.products.select("product_id", "brand", "category_code"),
-                       "product_id", "inner", bound)
-    return lines.select(*ELIGIBLE_COLUMNS)
+    products = inputs.products.select("product_id", "brand", "category_code")
+    return (
+        same_period_sales(inputs.lines)
+        .join(inputs.side("offers"), ["country", "offer_type"], "left_semi")
+        .join(inputs.side("codes"), ["country", "period", "sale_code"], "left_semi")
+        .join(inputs.side("products", products), "product_id", "inner")
+        .select(*ELIGIBLE_COLUMNS)
+    )
 
 
 def eligible_lines_any_period(inputs: WindowInputs,
@@ -87,14 +103,15 @@ def eligible_lines_any_period(inputs: WindowInputs,
     ``copies`` is the number of window campaigns of the market listing the
     code; lines whose code no window campaign lists drop out.
     """
-    bound = spec.max_broadcast_rows
-    lines = same_period_sales(inputs.lines)
-    lines = join_small(lines, inputs.offers, ["country", "offer_type"], "left_semi", bound)
-    lines = join_small(lines, window_code_copies(inputs.codes), ["country", "sale_code"],
-                       "inner", bound)
-    lines = join_small(lines, inputs.products.select("product_id", "brand", "category_code"),
-                       "product_id", "inner", bound)
-    return lines.select(*ELIGIBLE_COLUMNS, "copies")
+    products = inputs.products.select("product_id", "brand", "category_code")
+    copies = window_code_copies(inputs.codes)
+    return (
+        same_period_sales(inputs.lines)
+        .join(inputs.side("offers"), ["country", "offer_type"], "left_semi")
+        .join(inputs.side("codes", copies), ["country", "sale_code"], "inner")
+        .join(inputs.side("products", products), "product_id", "inner")
+        .select(*ELIGIBLE_COLUMNS, "copies")
+    )
 
 
 def eligibility_funnel(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
@@ -103,7 +120,6 @@ def eligibility_funnel(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE
     Counts come from one pass over the window: each line carries its number
     of matching product rows and two validity flags from broadcast lookups.
     """
-    bound = spec.max_broadcast_rows
     product_matches = inputs.products.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("product_rows"))
     codes = inputs.codes.withColumn("code_ok", F.lit(1))
@@ -111,9 +127,9 @@ def eligibility_funnel(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE
     lines = (
         inputs.lines.select("country", "period", "ref_period", "product_id",
                             "sale_code", "offer_type")
-        .join(broadcast_if_small(product_matches, bound), "product_id", "left")
-        .join(broadcast_if_small(codes, bound), ["country", "period", "sale_code"], "left")
-        .join(broadcast_if_small(offers, bound), ["country", "offer_type"], "left")
+        .join(inputs.side("products", product_matches), "product_id", "left")
+        .join(inputs.side("codes", codes), ["country", "period", "sale_code"], "left")
+        .join(inputs.side("offers", offers), ["country", "offer_type"], "left")
     )
     same = F.when(F.col("period") == F.col("ref_period"), 1).otherwise(0)
     product_rows = F.coalesce(F.col("product_rows"), F.lit(0)) * same

@@ -15,14 +15,14 @@ All three grains come from one *base* aggregate at
 ``(country, entity_id, brand, category_code, period)``.  The base is
 aggregated before it is shuffled (map-side combine compresses a heavy buyer
 to a few hundred rows per task) and then hash-partitioned on
-``(country, entity_id)``; every later grouping and join is keyed by a
-superset of those columns and runs without another exchange.
+``(country, entity_id)``.  Each base row is expanded into its grain rows in
+place, so the cells of all grains come from one aggregation and every later
+grouping and join, keyed by a superset of the buyer key, runs without
+another exchange.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,31 +33,29 @@ BASE_KEYS = ["country", "entity_id", "brand", "category_code", "period"]
 ENTITY_KEYS = ["country", "entity_id"]
 MEASURES = ["n_periods", "units", "revenue", "pup", "psp", "ppu"]
 
+# Output column that names each grain's value.
+GRAIN_KEYS = {"brand": "brand", "category": "category_code", "cross": "brand_category"}
 
-@dataclass(frozen=True)
-class Grain:
-    name: str
-    key: str                 # output column naming the grain value
-    profiled_brands: bool    # keep only brands of the spec
-
-
-GRAINS = {
-    "brand": Grain("brand", "brand", True),
-    "category": Grain("category", "category_code", False),
-    "cross": Grain("cross", "brand_category", True),
-}
+# Which grains a line feeds: every grain, the brand grain only, or the
+# category and cross grains only (the two halves of the any-period rule).
+ALL_GRAINS = "all"
+BRAND_GRAIN = "brand"
+OTHER_GRAINS = "other"
 
 
 def cell_base(lines: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Sum units and revenue per buyer, brand, category and campaign.
+    """Sum units and revenue per buyer, brand, category, campaign and grain set.
 
     ``weight`` multiplies each line (the ``copies`` of the any-period rule);
-    it never changes which campaigns a cell is active in.
+    it never changes which campaigns a cell is active in.  Lines without a
+    ``grains`` column feed every grain.
     """
     w = F.lit(1) if weight is None else weight
+    if "grains" not in lines.columns:
+        lines = lines.withColumn("grains", F.lit(ALL_GRAINS))
     revenue = line_revenue(F.col("net_amount"), F.col("fx_rate"))
     return (
-        lines.groupBy(*BASE_KEYS)
+        lines.groupBy(*BASE_KEYS, "grains")
         .agg(
             F.sum(F.col("units") * w).alias("units"),
             F.sum(revenue * w).alias("revenue"),
@@ -66,22 +64,31 @@ def cell_base(lines: DataFrame, weight: Column | None = None) -> DataFrame:
     )
 
 
-def _grain_value(grain: Grain) -> Column:
-    if grain.name == "cross":
-        return F.concat(F.col("brand"), F.col("category_code"))
-    return F.col(grain.key)
+def grain_rows(base: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
+    """Each base row as its rows ``(grain, value)``; other brands feed the category grain only."""
+    profiled = F.col("brand").isin(list(spec.brands))
+    grains = F.col("grains")
+    brand_ok = profiled & grains.isin(ALL_GRAINS, BRAND_GRAIN)
+    other_ok = grains.isin(ALL_GRAINS, OTHER_GRAINS)
+    options = F.array(
+        F.when(brand_ok, F.struct(F.lit("brand").alias("grain"), F.col("brand").alias("value"))),
+        F.when(other_ok, F.struct(F.lit("category").alias("grain"),
+                                  F.col("category_code").alias("value"))),
+        F.when(other_ok & profiled,
+               F.struct(F.lit("cross").alias("grain"),
+                        F.concat(F.col("brand"), F.col("category_code")).alias("value"))),
+    )
+    return base.select(
+        "country", "entity_id", "period", "units", "revenue",
+        F.inline(F.filter(options, lambda o: o.isNotNull())),
+    )
 
 
-def grain_cells(base: DataFrame, grain: str | Grain,
-                spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
-    """Cells of one grain with their six measures (unrounded doubles)."""
-    g = GRAINS[grain] if isinstance(grain, str) else grain
-    rows = base
-    if g.profiled_brands:
-        rows = rows.where(F.col("brand").isin(list(spec.brands)))
+def all_cells(base: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
+    """Cells of every grain: ``(country, entity_id, grain, value, *MEASURES)``."""
     cells = (
-        rows.withColumn(g.key, _grain_value(g))
-        .groupBy("country", "entity_id", g.key)
+        grain_rows(base, spec)
+        .groupBy("country", "entity_id", "grain", "value")
         .agg(
             F.count_distinct("period").alias("n_periods"),
             F.sum("units").alias("units"),
@@ -90,15 +97,21 @@ def grain_cells(base: DataFrame, grain: str | Grain,
         .where(F.col("units") > 0)
     )
     return cells.select(
-        "country", "entity_id", g.key, "n_periods", "units", "revenue",
+        "country", "entity_id", "grain", "value", "n_periods", "units", "revenue",
         ratio(F.col("units"), F.col("n_periods")).alias("pup"),
         ratio(F.col("revenue"), F.col("n_periods")).alias("psp"),
         ratio(F.col("revenue"), F.col("units")).alias("ppu"),
     )
 
 
+def grain_cells(cells: DataFrame, grain: str) -> DataFrame:
+    """One grain's cells, its value column named after the grain."""
+    return cells.where(F.col("grain") == grain).select(
+        "country", "entity_id", F.col("value").alias(GRAIN_KEYS[grain]), *MEASURES)
+
+
 def positive_cells(metrics: DataFrame) -> DataFrame:
-    """Cells with units above 0 (already applied by :func:`grain_cells`)."""
+    """Cells with units above 0 (already applied by :func:`all_cells`)."""
     return metrics.where(F.col("units") > 0)
 
 

@@ -1,16 +1,16 @@
 """Wide purchase profiles.
 
-Each grain's cells are pivoted into one row per buyer: ``pup_<x>`` and
-``ppu_<x>`` rounded half-up to 4 places, 0 for an absent cell or a NULL
-price.  A profile needs a cell at all three grains, so the three pivots are
-inner-joined on ``(country, entity_id)``.  The pivots are conditional
-aggregates over cells that are already hash-partitioned by the buyer key,
-so neither the pivots nor the joins add an exchange.
+Cells are pivoted into one row per buyer: ``pup_<x>`` and ``ppu_<x>``
+rounded half-up to 4 places, 0 for an absent cell or a NULL price.  A
+profile needs a cell at all three grains.  All 46 measure columns and the
+three presence flags come from one conditional aggregation over cells that
+are already hash-partitioned by the buyer key, so the pivot adds no
+exchange and no join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmint.functions.measures import round_measure
@@ -19,63 +19,66 @@ from segmint.operators.eligibility import (
     eligible_lines,
     eligible_lines_any_period,
 )
-from segmint.operators.metrics import ENTITY_KEYS, GRAINS, cell_base, grain_cells
+from segmint.operators.metrics import (
+    BRAND_GRAIN,
+    ENTITY_KEYS,
+    OTHER_GRAINS,
+    all_cells,
+    cell_base,
+)
 from segmint.spec import DEFAULT_PROFILE, MEASURE_TYPE, ProfileSpec
 
+GRAIN_FLAGS = {"brand": "has_brand", "category": "has_category", "cross": "has_cross"}
 
-def _zero() -> F.Column:
-    return F.lit(0).cast(MEASURE_TYPE)
-
-
-def pivot_cells(cells: DataFrame, key: str, values: list[tuple[str, str]]) -> DataFrame:
-    """One row per buyer with rounded ``pup_<suffix>`` then ``ppu_<suffix>`` columns."""
-    aggs = []
-    for measure in ("pup", "ppu"):
-        for value, suffix in values:
-            picked = F.max(F.when(F.col(key) == value, round_measure(F.col(measure))))
-            aggs.append(F.coalesce(picked, _zero()).alias(f"{measure}_{suffix}"))
-    return cells.groupBy(*ENTITY_KEYS).agg(*aggs)
 
-
-def brand_pivot(cells: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
-    return pivot_cells(cells, "brand", spec.brand_suffixes())
-
-
-def category_pivot(cells: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
-    return pivot_cells(cells, "category_code", spec.category_suffixes())
+def _zero() -> Column:
+    return F.lit(0).cast(MEASURE_TYPE)
 
 
-def brand_category_pivot(cells: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
-    return pivot_cells(cells, "brand_category", spec.cross_suffixes())
+def grain_values(spec: ProfileSpec = DEFAULT_PROFILE) -> dict[str, list[tuple[str, str]]]:
+    """Per grain, the pivoted values and their column suffixes."""
+    return {
+        "brand": spec.brand_suffixes(),
+        "category": spec.category_suffixes(),
+        "cross": spec.cross_suffixes(),
+    }
 
 
-def grain_bases(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE):
-    """Base aggregates for (brand grain, category and cross grains).
+def profile_base(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
+    """The base aggregate that feeds all three grains.
 
     Under the ``any_period`` rule the category and cross grains see every
-    window listing of a code, so they get a base of their own.
+    window listing of a code, weighted by its ``copies``, while the brand
+    grain keeps the same-campaign rule; the two line sets are tagged and
+    aggregated together.
     """
-    same = cell_base(eligible_lines(inputs, spec))
-    if spec.catalog_match == "any_period":
-        weighted = eligible_lines_any_period(inputs, spec)
-        return same, cell_base(weighted, weight=F.col("copies"))
-    if spec.catalog_match != "same_period":
+    same = eligible_lines(inputs, spec)
+    if spec.catalog_match == "same_period":
+        return cell_base(same)
+    if spec.catalog_match != "any_period":
         raise ValueError(f"unknown catalog_match {spec.catalog_match!r}")
-    return same, same
+    brand_lines = (same.where(F.col("brand").isin(list(spec.brands)))
+                   .withColumns({"grains": F.lit(BRAND_GRAIN), "copies": F.lit(1)}))
+    other_lines = eligible_lines_any_period(inputs, spec).withColumn(
+        "grains", F.lit(OTHER_GRAINS))
+    return cell_base(brand_lines.unionByName(other_lines), weight=F.col("copies"))
 
 
-def all_grain_cells(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE):
-    brand_base, other_base = grain_bases(inputs, spec)
-    return (
-        grain_cells(brand_base, GRAINS["brand"], spec),
-        grain_cells(other_base, GRAINS["category"], spec),
-        grain_cells(other_base, GRAINS["cross"], spec),
-    )
+def profile_cells(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
+    """Cells of all three grains under the spec's catalog rule."""
+    return all_cells(profile_base(inputs, spec), spec)
 
 
-def join_grains(brand: DataFrame, category: DataFrame, cross: DataFrame) -> DataFrame:
-    """Buyers present at all three grains, keyed by market and buyer."""
-    return brand.join(category, ENTITY_KEYS, "inner").join(cross, ENTITY_KEYS, "inner")
+def _pick(grain: str, value: str, measure: str) -> Column:
+    hit = (F.col("grain") == grain) & (F.col("value") == value)
+    return F.coalesce(F.max(F.when(hit, round_measure(F.col(measure)))), _zero())
+
+
+def pivot_grain(cells: DataFrame, grain: str, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
+    """One grain's wide block for every buyer with a cell of that grain."""
+    values = grain_values(spec)[grain]
+    return cells.where(F.col("grain") == grain).groupBy(*ENTITY_KEYS).agg(*[
+        _pick(grain, v, m).alias(f"{m}_{s}") for m in ("pup", "ppu") for v, s in values])
 
 
 def stamp_run_keys(df: DataFrame, as_of: str) -> DataFrame:
@@ -96,44 +99,48 @@ def add_placeholders(df: DataFrame) -> DataFrame:
     })
 
 
-def profiles_from_cells(brand: DataFrame, category: DataFrame, cross: DataFrame,
-                        as_of: str, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
-    wide = join_grains(brand_pivot(brand, spec), category_pivot(category, spec),
-                       brand_category_pivot(cross, spec))
-    return add_placeholders(stamp_run_keys(wide, as_of)).select(*spec.profile_columns())
+def grain_presence(cells: DataFrame) -> DataFrame:
+    """Per buyer, whether it has a cell at each grain."""
+    return cells.groupBy(*ENTITY_KEYS).agg(*[
+        F.max(F.col("grain") == g).alias(flag) for g, flag in GRAIN_FLAGS.items()])
+
+
+def profiles_from_cells(cells: DataFrame, as_of: str,
+                        spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
+    """The 54-column profile of every buyer with cells at all three grains."""
+    values = grain_values(spec)
+    measures = [
+        _pick(g, v, m).alias(f"{m}_{s}")
+        for m in ("pup", "ppu") for g in ("brand", "category", "cross") for v, s in values[g]
+    ]
+    flags = [F.max(F.col("grain") == g).alias(flag) for g, flag in GRAIN_FLAGS.items()]
+    wide = cells.groupBy(*ENTITY_KEYS).agg(*measures, *flags)
+    complete = wide.where(F.col("has_brand") & F.col("has_category") & F.col("has_cross"))
+    return add_placeholders(stamp_run_keys(complete, as_of)).select(*spec.profile_columns())
 
 
 def build_profiles(inputs: WindowInputs, as_of: str,
                    spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
-    """The 54-column profile of every buyer with cells at all three grains."""
-    return profiles_from_cells(*all_grain_cells(inputs, spec), as_of=as_of, spec=spec)
+    return profiles_from_cells(profile_cells(inputs, spec), as_of, spec)
 
 
-def profile_dropouts(brand: DataFrame, category: DataFrame, cross: DataFrame) -> DataFrame:
+def profile_dropouts(cells: DataFrame) -> DataFrame:
     """Buyers with a cell at some grain but not at all three."""
-    def present(cells: DataFrame, flag: str) -> DataFrame:
-        return cells.select(*ENTITY_KEYS).distinct().withColumn(flag, F.lit(True))
-
-    flags = ["has_brand", "has_category", "has_cross"]
-    joined = (
-        present(brand, "has_brand")
-        .join(present(category, "has_category"), ENTITY_KEYS, "full")
-        .join(present(cross, "has_cross"), ENTITY_KEYS, "full")
-    )
-    filled = joined.select(*ENTITY_KEYS, *[F.coalesce(F.col(f), F.lit(False)).alias(f)
-                                          for f in flags])
-    return filled.where(~(F.col("has_brand") & F.col("has_category") & F.col("has_cross")))
+    flags = grain_presence(cells)
+    return flags.where(~(F.col("has_brand") & F.col("has_category") & F.col("has_cross")))
+
+
+def join_grains(brand: DataFrame, category: DataFrame, cross: DataFrame) -> DataFrame:
+    """Buyers present in three per-grain blocks (the stand-alone form of the pivot)."""
+    return brand.join(category, ENTITY_KEYS, "inner").join(cross, ENTITY_KEYS, "inner")
 
 
 def select_block(profiles: DataFrame, measure: str, grain: str,
                  spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """Row keys and one measure block of the profile, as doubles."""
-    suffixes = {
-        "brand": spec.brand_suffixes(),
-        "category": spec.category_suffixes(),
-        "cross": spec.cross_suffixes(),
-    }[grain]
     return profiles.select(
         "country", "as_of_period", "entity_id",
-        *[F.col(f"{measure}_{s}").cast("double").alias(f"{measure}_{s}") for _, s in suffixes],
+        *[F.col(f"{measure}_{s}").cast("double").alias(f"{measure}_{s}")
+          for _, s in grain_values(spec)[grain]],
     )
+

@@ -21,13 +21,11 @@ from segmint.operators.eligibility import (
     eligible_lines_any_period as eligible_any,
     window_inputs,
 )
-from segmint.operators.metrics import GRAINS, cell_base, grain_cells
+from segmint.operators.metrics import grain_cells
 from segmint.operators.profiles import (
-    all_grain_cells,
-    brand_category_pivot as cross_block,
-    brand_pivot as brand_block,
     build_profiles as profiles_of,
-    category_pivot as category_block,
+    pivot_grain,
+    profile_cells,
     profile_dropouts as dropouts_of,
     select_block,
 )
@@ -83,45 +81,41 @@ def eligibility_funnel(spark: SparkSession, source_dir: str, as_of: str = AS_OF)
 
 # ------------------------------------------------------------ cells
 
-def _cells(spark: SparkSession, source_dir: str, as_of: str, grain: str,
+def _cells(spark: SparkSession, source_dir: str, as_of: str,
            spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     inputs = window_inputs(SourceTables(spark, source_dir), as_of, spec, strict=False)
-    if spec.catalog_match == "any_period":
-        base = cell_base(eligible_any(inputs, spec), weight=F.col("copies"))
-    else:
-        base = cell_base(eligible(inputs, spec))
-    return grain_cells(base, GRAINS[grain], spec)
+    return profile_cells(inputs, spec)
 
 
 def brand_metrics(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return _cells(spark, source_dir, as_of, "brand")
+    return grain_cells(_cells(spark, source_dir, as_of), "brand")
 
 
 def category_metrics(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return _cells(spark, source_dir, as_of, "category")
+    return grain_cells(_cells(spark, source_dir, as_of), "category")
 
 
 def brand_category_metrics(spark: SparkSession, source_dir: str,
                            as_of: str = AS_OF) -> DataFrame:
-    return _cells(spark, source_dir, as_of, "cross")
+    return grain_cells(_cells(spark, source_dir, as_of), "cross")
 
 
 def category_metrics_any_period(spark: SparkSession, source_dir: str,
                                 as_of: str = AS_OF) -> DataFrame:
-    return _cells(spark, source_dir, as_of, "category", ANY_PERIOD)
+    return grain_cells(_cells(spark, source_dir, as_of, ANY_PERIOD), "category")
 
 
 def brand_pivot(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return brand_block(brand_metrics(spark, source_dir, as_of))
+    return pivot_grain(_cells(spark, source_dir, as_of), "brand")
 
 
 def category_pivot(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return category_block(category_metrics(spark, source_dir, as_of))
+    return pivot_grain(_cells(spark, source_dir, as_of), "category")
 
 
 def brand_category_pivot(spark: SparkSession, source_dir: str,
                          as_of: str = AS_OF) -> DataFrame:
-    return cross_block(brand_category_metrics(spark, source_dir, as_of))
+    return pivot_grain(_cells(spark, source_dir, as_of), "cross")
 
 
 def category_units_by_country(spark: SparkSession, source_dir: str,
@@ -136,8 +130,7 @@ def category_units_by_country(spark: SparkSession, source_dir: str,
 
 
 def profile_dropouts(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
-    inputs = window_inputs(SourceTables(spark, source_dir), as_of, strict=False)
-    return dropouts_of(*all_grain_cells(inputs))
+    return dropouts_of(_cells(spark, source_dir, as_of))
 
 
 # ------------------------------------------------------------ profiles
