@@ -17,7 +17,6 @@ def _quoted(values) -> str:
     return ", ".join(f"'{v}'" for v in values)
 
 
-_WINDOW = _quoted(window_labels(_AS_OF))
 _BRANDS = _quoted(PROFILED_BRANDS)
 _NAMES = _quoted(name for name, _ in CATEGORY_CODES)
 _CODE_CASE = "CASE category " + " ".join(
@@ -54,18 +53,25 @@ SELECT * FROM ({VALID_SALE_CODES}) c
 WHERE country IN (SELECT country FROM markets WHERE active)
 """
 
-_DIMENSIONS = f"""
+
+def _dimensions(as_of: str = _AS_OF) -> str:
+    return f"""
 codes AS ({VALID_SALE_CODES}),
 offers AS ({VALID_OFFER_TYPES}),
 prods AS ({PRODUCTS_IN_SCOPE}),
-win AS (SELECT * FROM sale_facts WHERE period IN ({_WINDOW}))
+win AS (SELECT * FROM sale_facts WHERE period IN ({_quoted(window_labels(as_of))}))
 """
 
+
+_DIMENSIONS = _dimensions()
+
 _LINE_COLUMNS = """w.country, w.period, w.ref_period, w.entity_id, w.product_id, w.sale_code,
        w.offer_type, w.units, w.net_amount, w.fx_rate, p.brand, p.category_code"""
 
-ELIGIBLE_LINES = f"""
-WITH {_DIMENSIONS}
+
+def eligible_lines_at(as_of: str) -> str:
+    return f"""
+WITH {_dimensions(as_of)}
 SELECT {_LINE_COLUMNS}
 FROM win w JOIN prods p ON p.product_id = w.product_id
 WHERE w.ref_period = w.period
@@ -74,11 +80,14 @@ WHERE w.ref_period = w.period
   AND EXISTS (SELECT 1 FROM offers o WHERE o.country = w.country AND o.offer_type = w.offer_type)
 """
 
+
+ELIGIBLE_LINES = eligible_lines_at(_AS_OF)
+
 ELIGIBLE_LINES_ANY_PERIOD = f"""
 WITH {_DIMENSIONS},
 copies AS (
   SELECT country, sale_code, CAST(count(DISTINCT period) AS INTEGER) AS copies
-  FROM codes WHERE period IN ({_WINDOW}) GROUP BY country, sale_code)
+  FROM codes WHERE period IN ({_quoted(window_labels(_AS_OF))}) GROUP BY country, sale_code)
 SELECT {_LINE_COLUMNS}, k.copies
 FROM win w
 JOIN prods p ON p.product_id = w.product_id
@@ -145,13 +154,14 @@ CATEGORY_PIVOT = _pivot(CATEGORY_METRICS, "category_code", _CATEGORY_VALUES)
 BRAND_CATEGORY_PIVOT = _pivot(BRAND_CATEGORY_METRICS, "brand_category", _CROSS_VALUES)
 
 
-def _profiles(brand_cells: str, category_cells: str, cross_cells: str) -> str:
+def _profiles(brand_cells: str, category_cells: str, cross_cells: str,
+              as_of: str = _AS_OF) -> str:
     measures = []
     for measure in ("pup", "ppu"):
         for values in (_BRAND_VALUES, _CATEGORY_VALUES, _CROSS_VALUES):
             measures += [f"{measure}_{s}" for _, s in values]
     return f"""
-SELECT b.country, '{_AS_OF}' AS exposure_period, '{_AS_OF}' AS as_of_period, b.entity_id,
+SELECT b.country, '{as_of}' AS exposure_period, '{as_of}' AS as_of_period, b.entity_id,
        {", ".join(measures)},
        CAST(0 AS DECIMAL(12,4)) AS pup, CAST(0 AS DECIMAL(12,4)) AS ppu,
        3 AS pup_tercile, 3 AS ppu_tercile
@@ -162,6 +172,17 @@ JOIN ({_pivot(cross_cells, "brand_category", _CROSS_VALUES)}) x USING (country,
 
 
 BUILD_PROFILES = _profiles(BRAND_METRICS, CATEGORY_METRICS, BRAND_CATEGORY_METRICS)
+
+
+def build_profiles_at(as_of: str) -> str:
+    """Profiles of any as-of campaign (same-campaign catalog rule)."""
+    lines = eligible_lines_at(as_of)
+    return _profiles(_cells(lines, "brand", "brand", True, "1"),
+                     _cells(lines, "category_code", "category_code", False, "1"),
+                     _cells(lines, "brand || category_code", "brand_category", True, "1"),
+                     as_of)
+
+
 BUILD_PROFILES_ANY_PERIOD = _profiles(BRAND_METRICS, CATEGORY_METRICS_ANY_PERIOD,
                                       BRAND_CATEGORY_METRICS_ANY_PERIOD)
 
