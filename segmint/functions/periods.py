@@ -60,7 +60,7 @@ def valid_label(period: Column, per_year: int = 18) -> Column:
     """True when the column holds a six-digit label with a campaign in range."""
     campaign = F.substring(period, 5, 2).try_cast("int")
     return (
-        F.coalesce(period.rlike(r"^[0-9]{6}$"), F.lit(False))
+        F.coalesce(period.rlike(r"^[0-9]{6}$") & (F.length(period) == 6), F.lit(False))
         & campaign.between(1, per_year)
     )
 

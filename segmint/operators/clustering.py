@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmint.operators.joins import broadcast_if_small
+from segmint.operators.joins import broadcast_per_market
 from segmint.sources.workspace import shared_dir
 from segmint.spec import DEFAULT_SEGMENTS, SegmentSpec
 
@@ -71,13 +71,13 @@ def _squared_distance(centre: Column, features: Sequence[str]) -> Column:
     return reduce(add, terms)
 
 
-def assign_nearest(df: DataFrame, centres: DataFrame, features: Sequence[str],
-                   max_rows: int = 5_000_000) -> DataFrame:
+def assign_nearest(df: DataFrame, centres: DataFrame, features: Sequence[str]) -> DataFrame:
     """Adds ``segment`` and ``distance`` (Euclidean, NULL features as 0).
 
     Rows of markets without centres drop out.  Ties go to the smaller segment.
+    The packed centres are one row per market, each holding k centres.
     """
-    packed = broadcast_if_small(pack_centres(centres, features), max_rows)
+    packed = broadcast_per_market(pack_centres(centres, features))
     best = F.array_min(F.transform(
         "_centres",
         lambda c: F.struct(_squared_distance(c, features).alias("d2"),
@@ -92,10 +92,9 @@ def assign_nearest(df: DataFrame, centres: DataFrame, features: Sequence[str],
     )
 
 
-def clustering_cost(points: DataFrame, centres: DataFrame, features: Sequence[str],
-                    max_rows: int = 5_000_000) -> DataFrame:
+def clustering_cost(points: DataFrame, centres: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per market: points and the sum of squared distances to the nearest centre."""
-    assigned = assign_nearest(points, centres, features, max_rows)
+    assigned = assign_nearest(points, centres, features)
     return assigned.groupBy("country").agg(
         F.count(F.lit(1)).alias("inliers"),
         F.sum(F.col("distance") * F.col("distance")).alias("cost"),
@@ -111,10 +110,9 @@ def _centre_rows(centres: DataFrame, features: Sequence[str]) -> dict:
     return out
 
 
-def lloyd_step(points: DataFrame, centres: DataFrame, features: Sequence[str],
-               max_rows: int = 5_000_000) -> DataFrame:
+def lloyd_step(points: DataFrame, centres: DataFrame, features: Sequence[str]) -> DataFrame:
     """Means and sizes of the points nearest to each centre."""
-    assigned = assign_nearest(points, centres, features, max_rows)
+    assigned = assign_nearest(points, centres, features)
     return assigned.groupBy("country", "segment").agg(
         F.count(F.lit(1)).alias("members"),
         *[F.avg(F.coalesce(F.col(f), F.lit(0.0))).alias(f) for f in features])
@@ -128,8 +126,7 @@ class LloydResult:
 
 
 def lloyd(spark: SparkSession, points: DataFrame, centres: dict, features: Sequence[str],
-          max_steps: int = 20, tolerance: float = 1e-4,
-          max_rows: int = 5_000_000) -> LloydResult:
+          max_steps: int = 20, tolerance: float = 1e-4) -> LloydResult:
     """Assign-and-average steps for all markets at once.
 
     A market stops after the first step in which no centre moves more than
@@ -147,8 +144,7 @@ def lloyd(spark: SparkSession, points: DataFrame, centres: dict, features: Seque
             break
         rows = [(c, s, *v) for (c, s), v in current.items() if c in active]
         frame = spark.createDataFrame(rows, schema)
-        step = lloyd_step(points.where(F.col("country").isin(sorted(active))), frame,
-                          features, max_rows)
+        step = lloyd_step(points.where(F.col("country").isin(sorted(active))), frame, features)
         moved = {c: 0.0 for c in active}
         for key in current:
             if key[0] in active:
@@ -229,8 +225,8 @@ def train_markets(spark: SparkSession, points: DataFrame,
                     continue
                 for s, c in enumerate(centres):
                     initial[(country, s)] = c
-    polished = lloyd(spark, points, initial, features, spec.polish_max_steps, 1e-9,
-                     spec.profile.max_broadcast_rows) if initial else LloydResult({}, {})
+    polished = (lloyd(spark, points, initial, features, spec.polish_max_steps, 1e-9)
+                if initial else LloydResult({}, {}))
     rows = []
     by_country: dict = {}
     for (country, s), c in polished.centres.items():

@@ -6,8 +6,8 @@
   columns, with extents taken per market over the batch (or frozen extents
   passed in); NULL when the extent is empty (min equals max).
 
-Extents are one small aggregate per market, joined back with a checked
-broadcast, so no market's rows are ever gathered in one task.
+Extents are one small aggregate per market, broadcast back to the rows, so
+no market's rows are ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmint.functions.measures import nan_to_null, row_total
-from segmint.operators.joins import join_small
+from segmint.operators.joins import broadcast_per_market
 from segmint.spec import DEFAULT_SEGMENTS, SegmentSpec
 
 ROW_KEYS = ["country", "exposure_period", "as_of_period", "entity_id"]
@@ -58,10 +58,13 @@ def price_extents(profiles: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS,
 
 
 def min_max_scale(df: DataFrame, extents: DataFrame, suffixes: Sequence[str],
-                  by: Sequence[str] = ("country",), max_rows: int = 5_000_000) -> DataFrame:
-    """``price_<x> = (ppu_<x> - min) / (max - min)``; not clipped, NULL for an empty extent."""
+                  by: Sequence[str] = ("country",)) -> DataFrame:
+    """``price_<x> = (ppu_<x> - min) / (max - min)``; not clipped, NULL for an empty extent.
+
+    ``extents`` has one row per market (and campaign), so it is broadcast.
+    """
     keep = [*by, *[f"min_{s}" for s in suffixes], *[f"max_{s}" for s in suffixes]]
-    joined = join_small(df, extents.select(*keep), list(by), "inner", max_rows)
+    joined = df.join(broadcast_per_market(extents.select(*keep)), list(by), "inner")
     scaled = joined.withColumns({
         f"price_{s}": F.try_divide(F.col(f"ppu_{s}") - F.col(f"min_{s}"),
                                    F.col(f"max_{s}") - F.col(f"min_{s}"))
@@ -90,5 +93,5 @@ def segment_features(profiles: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS,
         extents = price_extents(profiles, spec, by)
     else:
         by = [c for c in extents.columns if not c.startswith(("min_", "max_"))]
-    df = min_max_scale(df, extents, brands + categories, by, spec.profile.max_broadcast_rows)
+    df = min_max_scale(df, extents, brands + categories, by)
     return df.select(*ROW_KEYS, *spec.feature_columns())

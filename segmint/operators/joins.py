@@ -28,3 +28,14 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str,
                how: str = "inner", max_rows: int = 5_000_000) -> DataFrame:
     """Join a large side to a dimension, broadcasting the dimension when it is small."""
     return big.join(broadcast_if_small(small, max_rows), on=on, how=how)
+
+
+def broadcast_per_market(stats: DataFrame) -> DataFrame:
+    """Broadcast a per-market statistics table without counting it.
+
+    Tables grouped by market (or by market and one of a fixed list of
+    features, quantiles or segments) have at most ``markets x constant``
+    rows; the market codes are a small fixed domain (two-letter country
+    codes), so the bound holds whatever the size of the data.
+    """
+    return F.broadcast(stats)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmint.operators.joins import join_small
+from segmint.operators.joins import broadcast_per_market
 from segmint.spec import DEFAULT_SEGMENTS, SegmentSpec
 
 ROW_KEYS = ["country", "as_of_period", "entity_id"]
@@ -35,7 +35,7 @@ def features_long(filled: DataFrame, columns: Sequence[str],
 
 
 def exact_quantiles(long: DataFrame, by: Sequence[str], probs: Sequence[float],
-                    accuracy: int = 10_000, max_rows: int = 5_000_000) -> DataFrame:
+                    accuracy: int = 10_000) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per ``by``.
 
     Returns ``(*by, p, q)``.  ``accuracy`` sets the sketch's rank error to
@@ -70,7 +70,8 @@ def exact_quantiles(long: DataFrame, by: Sequence[str], probs: Sequence[float],
 
     # Values below the bracket collapse to one NULL-valued row per target.
     candidates = (
-        join_small(long.where(F.col("value").isNotNull()), targets, keys, "inner", max_rows)
+        long.where(F.col("value").isNotNull())
+        .join(broadcast_per_market(targets), keys, "inner")
         .where(F.col("value") <= F.col("hi"))
         .withColumn("v", F.when(F.col("value") >= F.col("lo"), F.col("value")))
         .groupBy(*keys, "p", "r0", "r1", "frac", "v")
@@ -94,8 +95,7 @@ def exact_quartiles(long: DataFrame, by: Sequence[str] = ("country",),
                     spec: SegmentSpec = DEFAULT_SEGMENTS) -> DataFrame:
     """``(*by, feature, q1, q3, iqr)`` from exact quantiles."""
     keys = [*by, "feature"]
-    q = exact_quantiles(long, keys, (0.25, 0.75), spec.quantile_accuracy,
-                        spec.profile.max_broadcast_rows)
+    q = exact_quantiles(long, keys, (0.25, 0.75), spec.quantile_accuracy)
     wide = q.groupBy(*keys).agg(
         F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("q3"),
@@ -133,9 +133,8 @@ def fences_wide(fences: DataFrame, columns: Sequence[str],
     return fences.groupBy(*by).agg(*aggs)
 
 
-def _with_fences(filled: DataFrame, wide: DataFrame, by: Sequence[str],
-                 max_rows: int) -> DataFrame:
-    return join_small(filled, wide, list(by), "inner", max_rows)
+def _with_fences(filled: DataFrame, wide: DataFrame, by: Sequence[str]) -> DataFrame:
+    return filled.join(broadcast_per_market(wide), list(by), "inner")
 
 
 def _inside(c: str):
@@ -143,17 +142,17 @@ def _inside(c: str):
 
 
 def mask_outliers(filled: DataFrame, wide: DataFrame, columns: Sequence[str],
-                  by: Sequence[str] = ("country",), max_rows: int = 5_000_000) -> DataFrame:
+                  by: Sequence[str] = ("country",)) -> DataFrame:
     """Each value inside its fences (bounds included) or NULL."""
-    joined = _with_fences(filled, wide, by, max_rows)
+    joined = _with_fences(filled, wide, by)
     return joined.select(*[c for c in filled.columns if c not in columns],
                          *[F.when(_inside(c), F.col(c)).alias(c) for c in columns])
 
 
 def flag_outliers(filled: DataFrame, wide: DataFrame, columns: Sequence[str],
-                  by: Sequence[str] = ("country",), max_rows: int = 5_000_000) -> DataFrame:
+                  by: Sequence[str] = ("country",)) -> DataFrame:
     """Adds ``outlier``: 1 when any value lies outside its fences, else 0."""
-    joined = _with_fences(filled, wide, by, max_rows)
+    joined = _with_fences(filled, wide, by)
     outside = None
     for c in columns:
         term = ~_inside(c)
@@ -170,11 +169,11 @@ def union_flagged(outliers: DataFrame, inliers: DataFrame) -> DataFrame:
     return outliers.unionByName(inliers)
 
 
-def outside_counts(long: DataFrame, fences: DataFrame, by: Sequence[str] = ("country",),
-                   max_rows: int = 5_000_000) -> DataFrame:
+def outside_counts(long: DataFrame, fences: DataFrame,
+                   by: Sequence[str] = ("country",)) -> DataFrame:
     """Per group and feature: profiles, and how many lie outside the fences."""
     keys = [*by, "feature"]
-    joined = join_small(long, fences, keys, "inner", max_rows)
+    joined = long.join(broadcast_per_market(fences), keys, "inner")
     outside = ~F.col("value").between(F.col("lower"), F.col("upper"))
     return joined.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("profiles"),

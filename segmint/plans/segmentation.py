@@ -80,8 +80,7 @@ class OutlierView:
     columns: list
 
     def flagged(self, spec: SegmentSpec = DEFAULT_SEGMENTS) -> DataFrame:
-        return O.flag_outliers(self.filled, self.wide, self.columns,
-                               max_rows=spec.profile.max_broadcast_rows)
+        return O.flag_outliers(self.filled, self.wide, self.columns)
 
 
 def outlier_view(features: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS,
@@ -203,8 +202,7 @@ def score_profiles(profiles: DataFrame, centres: DataFrame,
                    extents: DataFrame | None = None) -> DataFrame:
     """The 21-column segment table: features (NULLs kept) and nearest segment."""
     features = features_of(profiles, spec, extents)
-    scored = assign_nearest(features, centres, spec.model_features,
-                            spec.profile.max_broadcast_rows)
+    scored = assign_nearest(features, centres, spec.model_features)
     return scored.select(*[f.name for f in segment_schema(spec).fields])
 
 
