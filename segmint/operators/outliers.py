@@ -128,8 +128,9 @@ def fences_wide(fences: DataFrame, columns: Sequence[str],
     """One row per group with ``lower_<f>`` and ``upper_<f>`` columns."""
     aggs = []
     for c in columns:
-        aggs.append(F.max(F.when(F.col("feature") == c, F.col("lower"))).alias(f"lower_{c}"))
-        aggs.append(F.max(F.when(F.col("feature") == c, F.col("upper"))).alias(f"upper_{c}"))
+        for bound in ("lower", "upper"):
+            aggs.append(F.expr(
+                f"max(CASE WHEN feature = '{c}' THEN {bound} END) AS {bound}_{c}"))
     return fences.groupBy(*by).agg(*aggs)
 
 
@@ -137,8 +138,8 @@ def _with_fences(filled: DataFrame, wide: DataFrame, by: Sequence[str]) -> DataF
     return filled.join(broadcast_per_market(wide), list(by), "inner")
 
 
-def _inside(c: str):
-    return F.col(c).between(F.col(f"lower_{c}"), F.col(f"upper_{c}"))
+def _inside(c: str) -> str:
+    return f"({c} BETWEEN lower_{c} AND upper_{c})"
 
 
 def mask_outliers(filled: DataFrame, wide: DataFrame, columns: Sequence[str],
@@ -146,18 +147,16 @@ def mask_outliers(filled: DataFrame, wide: DataFrame, columns: Sequence[str],
     """Each value inside its fences (bounds included) or NULL."""
     joined = _with_fences(filled, wide, by)
     return joined.select(*[c for c in filled.columns if c not in columns],
-                         *[F.when(_inside(c), F.col(c)).alias(c) for c in columns])
+                         *[F.expr(f"CASE WHEN {_inside(c)} THEN {c} END AS {c}")
+                           for c in columns])
 
 
 def flag_outliers(filled: DataFrame, wide: DataFrame, columns: Sequence[str],
                   by: Sequence[str] = ("country",)) -> DataFrame:
     """Adds ``outlier``: 1 when any value lies outside its fences, else 0."""
     joined = _with_fences(filled, wide, by)
-    outside = None
-    for c in columns:
-        term = ~_inside(c)
-        outside = term if outside is None else (outside | term)
-    return joined.select(*filled.columns, outside.cast("int").alias("outlier"))
+    outside = " OR ".join(f"NOT {_inside(c)}" for c in columns)
+    return joined.select(*filled.columns, F.expr(f"CAST(({outside}) AS INT) AS outlier"))
 
 
 def split_outliers(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -69,9 +69,20 @@ def profile_cells(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE) ->
     return all_cells(profile_base(inputs, spec), spec)
 
 
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _pick(grain: str, value: str, measure: str) -> Column:
-    hit = (F.col("grain") == grain) & (F.col("value") == value)
-    return F.coalesce(F.max(F.when(hit, round_measure(F.col(measure)))), _zero())
+    """The rounded measure of one cell of a buyer, 0 when absent or NULL.
+
+    Written as one SQL expression so that a 46-column pivot is built with a
+    few dozen calls into the JVM rather than thousands.
+    """
+    return F.expr(
+        f"coalesce(max(CASE WHEN grain = {_quote(grain)} AND value = {_quote(value)} "
+        f"THEN try_cast({measure} AS {MEASURE_TYPE.simpleString()}) END), "
+        f"CAST(0 AS {MEASURE_TYPE.simpleString()}))")
 
 
 def pivot_grain(cells: DataFrame, grain: str, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
