@@ -177,9 +177,12 @@ def fit_market(points: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS) -> list[
     laid_out = (points.select("entity_id", *features)
                 .repartition(spec.fit_partitions, "entity_id")
                 .sortWithinPartitions("entity_id"))
-    vectors = assemble_features(laid_out, features)
-    model = KMeans(k=spec.k, seed=spec.seed, maxIter=spec.fit_max_iter,
-                   featuresCol="features").fit(vectors)
+    vectors = assemble_features(laid_out, features).select("features").persist()
+    try:
+        model = KMeans(k=spec.k, seed=spec.seed, maxIter=spec.fit_max_iter,
+                       tol=spec.fit_tolerance, featuresCol="features").fit(vectors)
+    finally:
+        vectors.unpersist()
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 

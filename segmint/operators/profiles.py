@@ -2,10 +2,10 @@
 
 Cells are pivoted into one row per buyer: ``pup_<x>`` and ``ppu_<x>``
 rounded half-up to 4 places, 0 for an absent cell or a NULL price.  A
-profile needs a cell at all three grains.  All 46 measure columns and the
-three presence flags come from one conditional aggregation over cells that
-are already hash-partitioned by the buyer key, so the pivot adds no
-exchange and no join.
+profile needs a cell at all three grains.  All 46 measure columns come from
+one pivot over cells that are already hash-partitioned by the buyer key, so
+the pivot adds no exchange and no join; presence at each grain is read off
+the pivoted (unrounded) values.
 """
 
 from __future__ import annotations
@@ -69,27 +69,43 @@ def profile_cells(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE) ->
     return all_cells(profile_base(inputs, spec), spec)
 
 
-def _quote(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _cell_key(grain: str, value: str) -> str:
+    return f"{grain}:{value}"
 
 
-def _pick(grain: str, value: str, measure: str) -> Column:
-    """The rounded measure of one cell of a buyer, 0 when absent or NULL.
+def _pivot_cells(cells: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
+    """One row per buyer with the raw ``pup`` and ``ppu`` of each listed cell.
 
-    Written as one SQL expression so that a 46-column pivot is built with a
-    few dozen calls into the JVM rather than thousands.
+    Spark's two-phase pivot fills both measures of all listed cells in one
+    aggregation; absent cells are NULL.  Columns are ``<grain>:<value>_pup``
+    and ``<grain>:<value>_ppu``.
     """
-    return F.expr(
-        f"coalesce(max(CASE WHEN grain = {_quote(grain)} AND value = {_quote(value)} "
-        f"THEN try_cast({measure} AS {MEASURE_TYPE.simpleString()}) END), "
-        f"CAST(0 AS {MEASURE_TYPE.simpleString()}))")
+    tagged = cells.select(*ENTITY_KEYS, F.concat_ws(":", "grain", "value").alias("cell"),
+                          "pup", "ppu")
+    return (tagged.groupBy(*ENTITY_KEYS)
+            .pivot("cell", [_cell_key(g, v) for g, v in keys])
+            .agg(F.first("pup").alias("pup"), F.first("ppu").alias("ppu")))
+
+
+def _measure(grain: str, value: str, measure: str, name: str) -> Column:
+    """A pivoted measure rounded half-up to 4 places, 0 when absent or NULL."""
+    measure_type = MEASURE_TYPE.simpleString()
+    return F.expr(f"coalesce(try_cast(`{_cell_key(grain, value)}_{measure}` AS {measure_type}),"
+                  f" CAST(0 AS {measure_type})) AS {name}")
+
+
+def _present(grain: str, values: list[tuple[str, str]], flag: str) -> Column:
+    """Whether the buyer has any cell of ``grain``."""
+    test = " OR ".join(f"`{_cell_key(grain, v)}_pup` IS NOT NULL" for v, _ in values)
+    return F.expr(f"({test}) AS {flag}")
 
 
 def pivot_grain(cells: DataFrame, grain: str, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """One grain's wide block for every buyer with a cell of that grain."""
     values = grain_values(spec)[grain]
-    return cells.where(F.col("grain") == grain).groupBy(*ENTITY_KEYS).agg(*[
-        _pick(grain, v, m).alias(f"{m}_{s}") for m in ("pup", "ppu") for v, s in values])
+    wide = _pivot_cells(cells.where(F.col("grain") == grain), [(grain, v) for v, _ in values])
+    return wide.select(*ENTITY_KEYS, *[_measure(grain, v, m, f"{m}_{s}")
+                                       for m in ("pup", "ppu") for v, s in values])
 
 
 def stamp_run_keys(df: DataFrame, as_of: str) -> DataFrame:
@@ -120,13 +136,13 @@ def profiles_from_cells(cells: DataFrame, as_of: str,
                         spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """The 54-column profile of every buyer with cells at all three grains."""
     values = grain_values(spec)
-    measures = [
-        _pick(g, v, m).alias(f"{m}_{s}")
-        for m in ("pup", "ppu") for g in ("brand", "category", "cross") for v, s in values[g]
-    ]
-    flags = [F.max(F.col("grain") == g).alias(flag) for g, flag in GRAIN_FLAGS.items()]
-    wide = cells.groupBy(*ENTITY_KEYS).agg(*measures, *flags)
-    complete = wide.where(F.col("has_brand") & F.col("has_category") & F.col("has_cross"))
+    grains = ("brand", "category", "cross")
+    wide = _pivot_cells(cells, [(g, v) for g in grains for v, _ in values[g]])
+    measures = [_measure(g, v, m, f"{m}_{s}")
+                for m in ("pup", "ppu") for g in grains for v, s in values[g]]
+    flags = [_present(g, values[g], GRAIN_FLAGS[g]) for g in grains]
+    complete = (wide.select(*ENTITY_KEYS, *measures, *flags)
+                .where(F.col("has_brand") & F.col("has_category") & F.col("has_cross")))
     return add_placeholders(stamp_run_keys(complete, as_of)).select(*spec.profile_columns())
 
 

@@ -106,8 +106,11 @@ class SegmentSpec:
     # Spark ML's k-means start is partition-dependent; a fixed layout makes
     # a fit repeatable.
     fit_partitions: int = 8
-    fit_max_iter: int = 20
-    # Lloyd steps that polish a fit until every centre is its members' mean.
+    # Spark ML iterates until no centre moves more than ``fit_tolerance``;
+    # distributed Lloyd steps then confirm (or finish) the fixed point where
+    # every centre is its members' mean.
+    fit_max_iter: int = 100
+    fit_tolerance: float = 1e-9
     polish_max_steps: int = 200
     fit_parallelism: int = 4
     profile: ProfileSpec = field(default_factory=ProfileSpec)
