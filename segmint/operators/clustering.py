@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmint.operators.joins import broadcast_per_market
-from segmint.sources.workspace import shared_dir
+from segmint.sources.workspace import materialize
 from segmint.spec import DEFAULT_SEGMENTS, SegmentSpec
 
 log = logging.getLogger(__name__)
@@ -171,11 +171,24 @@ def lexicographic_labels(centres: Sequence[Sequence[float]]) -> list[list[float]
     return [list(c) for c in sorted(tuple(c) for c in centres)]
 
 
-def fit_market(points: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS) -> list[list[float]]:
-    """Spark ML k-means on one market's points (NULLs as 0)."""
+def fit_partition_count(points: int, spec: SegmentSpec = DEFAULT_SEGMENTS) -> int:
+    """Partitions of a market's fit: grows with its points, fixed for given data."""
+    wanted = -(-points // spec.fit_points_per_partition)
+    return max(1, min(spec.fit_partitions, wanted))
+
+
+def fit_market(points: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS,
+               size: int | None = None) -> list[list[float]]:
+    """Spark ML k-means on one market's points (NULLs as 0).
+
+    The points are hash-partitioned by buyer into a count that depends only
+    on ``size`` (the number of points) and sorted, so the seeded start, and
+    with it the fit, is the same on every run.
+    """
     features = list(spec.model_features)
+    partitions = fit_partition_count(size if size is not None else points.count(), spec)
     laid_out = (points.select("entity_id", *features)
-                .repartition(spec.fit_partitions, "entity_id")
+                .repartition(partitions, "entity_id")
                 .sortWithinPartitions("entity_id"))
     vectors = assemble_features(laid_out, features).select("features").persist()
     try:
@@ -207,17 +220,21 @@ def train_markets(spark: SparkSession, points: DataFrame,
     the other markets still train.
     """
     features = list(spec.model_features)
-    shared_dir(spark)  # checkpoints go to the shared folder
-    points = points.select("country", "entity_id", *features).na.fill(0.0, features)
-    points = points.checkpoint(eager=True)
-    counts = {r["country"]: r["distinct_points"]
-              for r in distinct_points(points, features).collect()}
+    points = materialize(
+        spark, points.select("country", "entity_id", *features).na.fill(0.0, features),
+        "fit-points")
+    stats = points.groupBy("country").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count_distinct(*features).alias("distinct_points")).collect()
+    counts = {r["country"]: r["distinct_points"] for r in stats}
+    sizes = {r["country"]: r["points"] for r in stats}
     failed = {c: f"only {n} distinct inlier vectors, {spec.k} needed"
               for c, n in counts.items() if n < spec.k}
     ready = sorted(c for c, n in counts.items() if n >= spec.k)
 
     def fit(country: str):
-        return country, fit_market(points.where(F.col("country") == country), spec)
+        market = points.where(F.col("country") == country)
+        return country, fit_market(market, spec, sizes[country])
 
     initial: dict = {}
     if ready:

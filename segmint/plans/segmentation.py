@@ -3,8 +3,8 @@
 Every job starts from profiles written by the profile job and read back,
 so the statistics passes (extents, quartile sketch, bracket pass, fences)
 and the model fit read a compact table instead of recomputing the sales
-aggregation.  Per-market statistics are small aggregates joined back with a
-checked broadcast.
+aggregation.  Per-market statistics are small aggregates (one row per
+market) broadcast back to the rows.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from segmint.plans.profiling import ANY_PERIOD, AS_OF, run_profiles
 from segmint.sources.models import load_centres, save_centres
 from segmint.sources.sinks import read_partitioned, write_partitioned
 from segmint.sources.tables import SourceTables
-from segmint.sources.workspace import fresh_dir
+from segmint.sources.workspace import fresh_dir, materialize
 from segmint.spec import (
     DEFAULT_PROFILE,
     DEFAULT_SEGMENTS,
@@ -296,7 +296,7 @@ def refine_stored_centres(spark: SparkSession, source_dir: str, as_of: str = AS_
     spec = DEFAULT_SEGMENTS
     features = list(spec.model_features)
     start = _stored_start(spark, source_dir, spec)
-    inliers = inliers_of(_view(spark, source_dir, as_of)).checkpoint(eager=True)
+    inliers = materialize(spark, inliers_of(_view(spark, source_dir, as_of)), "refine-points")
     present = {r[0] for r in inliers.select("country").distinct().collect()}
     start = {k: v for k, v in start.items() if k[0] in present}
     result = lloyd(spark, inliers, start, features, max_steps, tolerance)

@@ -103,16 +103,18 @@ class SegmentSpec:
     quantile_accuracy: int = 10_000
     # Relative rank error of approximate quartiles (1 / accuracy).
     approx_accuracy: int = 1_000
-    # Spark ML's k-means start is partition-dependent; a fixed layout makes
-    # a fit repeatable.
-    fit_partitions: int = 8
+    # Spark ML's k-means start is partition-dependent; a layout fixed by the
+    # data (one partition per ``fit_points_per_partition`` points, at most
+    # ``fit_partitions``) makes a fit repeatable.
+    fit_partitions: int = 2000
+    fit_points_per_partition: int = 200_000
     # Spark ML iterates until no centre moves more than ``fit_tolerance``;
     # distributed Lloyd steps then confirm (or finish) the fixed point where
     # every centre is its members' mean.
     fit_max_iter: int = 100
     fit_tolerance: float = 1e-9
     polish_max_steps: int = 200
-    fit_parallelism: int = 4
+    fit_parallelism: int = 8
     profile: ProfileSpec = field(default_factory=ProfileSpec)
 
     def share_columns(self) -> list[str]:
