@@ -56,3 +56,30 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
+
+
+# Cell measures over the lines (or base rows) of a group.
+
+def active_periods(period: Column) -> Column:
+    """``N``: distinct campaigns with a line; campaigns with only returns count."""
+    return F.count_distinct(period)
+
+
+def units_sold(units: Column) -> Column:
+    """``U``: units summed, returns netting off."""
+    return F.sum(units)
+
+
+def units_per_period(units: Column, period: Column) -> Column:
+    """``pup = U / N``."""
+    return ratio(units_sold(units), active_periods(period))
+
+
+def spend_per_period(revenue: Column, period: Column) -> Column:
+    """``psp = R / N``."""
+    return ratio(F.sum(revenue), active_periods(period))
+
+
+def price_per_unit(revenue: Column, units: Column) -> Column:
+    """``ppu = R / U``: a ratio of sums, not a mean of line prices."""
+    return ratio(F.sum(revenue), units_sold(units))

@@ -95,3 +95,24 @@ def segment_features(profiles: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS,
         by = [c for c in extents.columns if not c.startswith(("min_", "max_"))]
     df = min_max_scale(df, extents, brands + categories, by)
     return df.select(*ROW_KEYS, *spec.feature_columns())
+
+
+def join_feature_blocks(blocks: Sequence[DataFrame],
+                        keys: Sequence[str] = ("country", "as_of_period", "entity_id")) -> DataFrame:
+    """Put feature blocks of the same profiles side by side on their row keys."""
+    out = blocks[0]
+    for block in blocks[1:]:
+        out = out.join(block, list(keys), "inner")
+    return out
+
+
+def attach_statistics(df: DataFrame, stats: DataFrame,
+                      by: Sequence[str] = ("country",)) -> DataFrame:
+    """Make per-group statistics available on every row.
+
+    ``stats`` has one row per group (a market, or a market and campaign) and
+    is broadcast; with no grouping columns it is a single row.
+    """
+    if not by:
+        return df.crossJoin(F.broadcast(stats.limit(1)))
+    return df.join(broadcast_per_market(stats), list(by), "inner")

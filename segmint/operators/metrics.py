@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmint.functions.measures import line_revenue, ratio
+from segmint.functions.measures import active_periods, line_revenue, ratio, units_sold
 from segmint.spec import DEFAULT_PROFILE, ProfileSpec
 
 BASE_KEYS = ["country", "entity_id", "brand", "category_code", "period"]
@@ -90,8 +90,8 @@ def all_cells(base: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame
         grain_rows(base, spec)
         .groupBy("country", "entity_id", "grain", "value")
         .agg(
-            F.count_distinct("period").alias("n_periods"),
-            F.sum("units").alias("units"),
+            active_periods(F.col("period")).alias("n_periods"),
+            units_sold(F.col("units")).alias("units"),
             F.sum("revenue").alias("revenue"),
         )
         .where(F.col("units") > 0)

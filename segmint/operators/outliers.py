@@ -178,3 +178,8 @@ def outside_counts(long: DataFrame, fences: DataFrame,
         F.count(F.lit(1)).alias("profiles"),
         F.sum(outside.cast("long")).alias("outside"),
     )
+
+
+def sort_by_entity(flagged: DataFrame) -> DataFrame:
+    """Flagged rows ordered by buyer, for reports; no computed value depends on it."""
+    return flagged.orderBy(F.asc_nulls_last("entity_id"))

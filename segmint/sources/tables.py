@@ -128,3 +128,18 @@ def scan_period_window(table: DataFrame, periods: Sequence[str],
             raise MissingPeriodError(f"window campaigns without data: {message}")
         log.warning("skipping window campaigns without data: %s", message)
     return WindowScan(lines=lines, periods=periods, missing=missing)
+
+
+def union_periods(slices: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """Stack per-market, per-campaign slices that lack their partition columns.
+
+    For tables stored one folder per campaign without partition discovery;
+    each slice is tagged with its market and campaign, repeats stay.  A
+    partitioned table is better read whole with :func:`filter_periods`.
+    """
+    tagged = [df.withColumns({"country": F.lit(c), "period": F.lit(p)})
+              for (c, p), df in slices.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out
