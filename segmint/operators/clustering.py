@@ -38,10 +38,6 @@ from segmint.spec import DEFAULT_SEGMENTS, SegmentSpec
 log = logging.getLogger(__name__)
 
 
-class TrainingError(RuntimeError):
-    """A market cannot be trained (too few distinct points, empty segment)."""
-
-
 def centre_schema(features: Sequence[str]) -> T.StructType:
     return T.StructType([
         T.StructField("country", T.StringType()),
@@ -103,13 +99,6 @@ def clustering_cost(points: DataFrame, centres: DataFrame, features: Sequence[st
 
 # ---------------------------------------------------------------- Lloyd steps
 
-def _centre_rows(centres: DataFrame, features: Sequence[str]) -> dict:
-    out: dict = {}
-    for row in centres.select("country", "segment", *features).collect():
-        out[(row["country"], row["segment"])] = [row[f] for f in features]
-    return out
-
-
 def lloyd_step(points: DataFrame, centres: DataFrame, features: Sequence[str]) -> DataFrame:
     """Means and sizes of the points nearest to each centre."""
     assigned = assign_nearest(points, centres, features)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmint.functions.measures import round_measure
 from segmint.operators.eligibility import (
     WindowInputs,
     eligible_lines,

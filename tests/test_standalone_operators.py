@@ -1,0 +1,53 @@
+"""Stand-alone forms of steps the jobs fuse: on small made-up frames."""
+
+from pyspark.sql import functions as F
+
+from segmint.operators.features import attach_statistics, fill_missing, join_feature_blocks
+from segmint.operators.metrics import collapse_cells, positive_cells
+from segmint.operators.outliers import sort_by_entity, split_outliers, union_flagged
+from segmint.operators.profiles import join_grains
+from segmint.sources.tables import union_periods
+
+
+def test_collapse_and_positive_cells(spark):
+    cells = spark.createDataFrame(
+        [("X", 1, "A", 2.0), ("X", 1, "A", 4.0), ("X", 2, "B", -1.0)],
+        "country string, entity_id long, brand string, units double")
+    assert positive_cells(cells).count() == 2
+    got = {(r["entity_id"], r["units"]) for r in
+           collapse_cells(cells, ["country", "entity_id", "brand"], "avg").collect()}
+    assert got == {(1, 3.0), (2, -1.0)}
+
+
+def test_union_periods_tags_slices(spark):
+    slice_ = spark.createDataFrame([(1,), (1,)], "entity_id long")
+    df = union_periods({("X", "202501"): slice_, ("Y", "202502"): slice_})
+    assert sorted(tuple(r) for r in df.select("country", "period", "entity_id").collect()) == [
+        ("X", "202501", 1), ("X", "202501", 1), ("Y", "202502", 1), ("Y", "202502", 1)]
+
+
+def test_flagged_split_union_sort(spark):
+    flagged = spark.createDataFrame([("X", 3, 1), ("X", 1, 0), ("X", 2, 0)],
+                                    "country string, entity_id long, outlier int")
+    inliers, outliers = split_outliers(flagged)
+    assert inliers.count() == 2 and outliers.count() == 1
+    both = sort_by_entity(union_flagged(outliers, inliers))
+    assert [r["entity_id"] for r in both.collect()] == [1, 2, 3]
+
+
+def test_blocks_statistics_and_fill(spark):
+    keys = "country string, as_of_period string, entity_id long"
+    a = spark.createDataFrame([("X", "202503", 1, None)], f"{keys}, share_a double")
+    b = spark.createDataFrame([("X", "202503", 1, 0.5)], f"{keys}, price_a double")
+    wide = fill_missing(join_feature_blocks([a, b]), ["share_a", "price_a"])
+    stats = spark.createDataFrame([("X", 7.0)], "country string, extent double")
+    row = attach_statistics(wide, stats).collect()[0]
+    assert (row["share_a"], row["price_a"], row["extent"]) == (0.0, 0.5, 7.0)
+    assert attach_statistics(wide, stats.select("extent"), by=()).count() == 1
+
+
+def test_join_grains_keeps_buyers_with_all_three(spark):
+    def block(ids):
+        return spark.createDataFrame([("X", i) for i in ids], "country string, entity_id long")
+    got = join_grains(block([1, 2, 3]), block([2, 3]), block([3, 4]))
+    assert [r["entity_id"] for r in got.collect()] == [3]

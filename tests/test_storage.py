@@ -1,6 +1,5 @@
 """Write semantics: partition overwrite, append, resumable backfill, segment merge, ingest."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from segmint.plans import profiling, storage
