@@ -157,3 +157,24 @@ def previous_periods(ref_periods: DataFrame, per_year: int = 18) -> DataFrame:
     distinct = ref_periods.where(F.col("ref_period").isNotNull()).select("ref_period").distinct()
     return distinct.select("ref_period",
                            period_previous(F.col("ref_period"), per_year).alias("previous"))
+
+
+def window_coverage(sales: DataFrame, n: int = 6, per_year: int = 18) -> DataFrame:
+    """Per market and as-of campaign, how many window campaigns have lines, and which lack them.
+
+    Built from the distinct ``(market, campaign)`` pairs only, so it costs one
+    aggregation of two columns however many lines there are.
+    """
+    present = sales.select("country", "period").distinct()
+    windows = (present.select("country", F.col("period").alias("as_of_period"))
+               .select("country", "as_of_period",
+                       F.explode(trailing_periods(F.col("as_of_period"), n, per_year))
+                       .alias("period")))
+    marked = windows.join(present.withColumn("has_lines", F.lit(True)),
+                          ["country", "period"], "left")
+    return marked.groupBy("country", "as_of_period").agg(
+        F.sum(F.coalesce(F.col("has_lines"), F.lit(False)).cast("int")).cast("int")
+        .alias("periods_with_lines"),
+        F.array_sort(F.collect_list(F.when(F.col("has_lines").isNull(), F.col("period"))))
+        .alias("missing_periods"),
+    )

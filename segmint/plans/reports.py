@@ -43,6 +43,12 @@ def duplicate_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.duplicate_product_keys(SourceTables(spark, source_dir).products())
 
 
+def window_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which window campaigns have sales lines, per market and as-of campaign."""
+    sales = SourceTables(spark, source_dir).sales().select("country", "period")
+    return R.window_coverage(sales, DEFAULT_PROFILE.window, DEFAULT_PROFILE.periods_per_year)
+
+
 def window_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     sales = SourceTables(spark, source_dir).sales().select("period")
     return R.window_periods(sales, DEFAULT_PROFILE.window, DEFAULT_PROFILE.periods_per_year)

@@ -114,3 +114,16 @@ FILTER_PERIOD_RANGE = """
 SELECT * FROM sale_facts WHERE country = 'CL' AND period BETWEEN '202415' AND '202502'
 ORDER BY period
 """
+
+WINDOW_COVERAGE = f"""
+WITH present AS (SELECT DISTINCT country, period FROM sale_facts),
+pos AS (SELECT CAST(range AS INTEGER) AS position FROM range(1, 7)),
+w AS (SELECT p.country, p.period AS as_of_period,
+             {_label(_ORD.format(p="p.period") + " - (6 - position)")} AS period
+      FROM present p, pos)
+SELECT w.country, w.as_of_period,
+       CAST(count(x.period) AS INTEGER) AS periods_with_lines,
+       coalesce(list_sort(list(w.period) FILTER (WHERE x.period IS NULL)), []) AS missing_periods
+FROM w LEFT JOIN present x ON x.country = w.country AND x.period = w.period
+GROUP BY w.country, w.as_of_period
+"""

@@ -38,6 +38,8 @@ def _normal(value):
         return None
     if isinstance(value, decimal.Decimal):
         return float(value)
+    if isinstance(value, (list, tuple)) or type(value).__name__ == "ndarray":
+        return tuple(_normal(v) for v in value)
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         try:
             value = value.item()

@@ -14,6 +14,7 @@ CASES = [
     ("sale_line_quality_report", P.sale_line_quality_report, S.SALE_LINE_QUALITY_REPORT),
     ("unlisted_sale_codes", P.unlisted_sale_codes, S.UNLISTED_SALE_CODES),
     ("duplicate_product_keys", P.duplicate_product_keys, S.DUPLICATE_PRODUCT_KEYS),
+    ("window_coverage", P.window_coverage, S.WINDOW_COVERAGE),
     ("window_periods", P.window_periods, S.WINDOW_PERIODS),
     ("period_shift", P.period_shift, S.PERIOD_SHIFT),
     ("previous_period", P.previous_period, S.PREVIOUS_PERIOD),
