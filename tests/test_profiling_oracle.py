@@ -2,7 +2,7 @@
 
 import pytest
 
-from frames import assert_same_rows, run_sql
+from frames import assert_same_rows, data_dir, run_sql
 from segmint.plans import profiling as P
 from segmint.plans import profiling_sql as S
 
@@ -35,8 +35,10 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,tol", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, sql, tol):
-    actual = job(spark, sf001).toPandas()
-    expected = run_sql(sf001, sql)
+def test_matches_reference_sql(spark, scale, name, job, sql, tol):
+    source = data_dir(scale)
+    actual = job(spark, source).toPandas()
+    expected = run_sql(source, sql)
     assert_same_rows(actual, expected, **tol)

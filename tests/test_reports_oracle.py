@@ -2,7 +2,7 @@
 
 import pytest
 
-from frames import assert_same_rows, run_sql
+from frames import assert_same_rows, data_dir, run_sql
 from segmint.plans import reports as P
 from segmint.plans import reports_sql as S
 
@@ -27,8 +27,7 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, scale, name, job, sql):
-    from frames import data_dir
-    source = data_dir(scale) if scale != "odd" else data_dir("odd")
+    source = data_dir(scale)
     actual = job(spark, source).toPandas()
     expected = run_sql(source, sql)
     assert_same_rows(actual, expected)
