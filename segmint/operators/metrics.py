@@ -43,12 +43,14 @@ BRAND_GRAIN = "brand"
 OTHER_GRAINS = "other"
 
 
-def cell_base(lines: DataFrame, weight: Column | None = None) -> DataFrame:
+def cell_base(lines: DataFrame, weight: Column | None = None,
+              partitions: int | None = None) -> DataFrame:
     """Sum units and revenue per buyer, brand, category, campaign and grain set.
 
     ``weight`` multiplies each line (the ``copies`` of the any-period rule);
     it never changes which campaigns a cell is active in.  Lines without a
-    ``grains`` column feed every grain.
+    ``grains`` column feed every grain.  The result is hash-partitioned by
+    buyer into ``partitions`` (the session default when None).
     """
     w = F.lit(1) if weight is None else weight
     if "grains" not in lines.columns:
@@ -60,7 +62,7 @@ def cell_base(lines: DataFrame, weight: Column | None = None) -> DataFrame:
             F.sum(F.col("units") * w).alias("units"),
             F.sum(revenue * w).alias("revenue"),
         )
-        .repartition(*ENTITY_KEYS)
+        .repartition(*([partitions] if partitions else []), *ENTITY_KEYS)
     )
 
 

@@ -53,14 +53,15 @@ def profile_base(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE) -> D
     """
     same = eligible_lines(inputs, spec)
     if spec.catalog_match == "same_period":
-        return cell_base(same)
+        return cell_base(same, partitions=spec.buyer_partitions)
     if spec.catalog_match != "any_period":
         raise ValueError(f"unknown catalog_match {spec.catalog_match!r}")
     brand_lines = (same.where(F.col("brand").isin(list(spec.brands)))
                    .withColumns({"grains": F.lit(BRAND_GRAIN), "copies": F.lit(1)}))
     other_lines = eligible_lines_any_period(inputs, spec).withColumn(
         "grains", F.lit(OTHER_GRAINS))
-    return cell_base(brand_lines.unionByName(other_lines), weight=F.col("copies"))
+    return cell_base(brand_lines.unionByName(other_lines), weight=F.col("copies"),
+                     partitions=spec.buyer_partitions)
 
 
 def profile_cells(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
