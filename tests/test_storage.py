@@ -66,3 +66,17 @@ def test_ingest_quarantines_bad_lines_with_a_reason(spark):
     assert good.where(F.col("fx_rate") <= 0).count() == 0
     again = storage.ingest_lines(spark, raw, f"{work}/lines", f"{work}/quarantine")
     assert again.count() == published
+
+
+def test_chained_run_twice_replaces_its_partitions(spark, sf001):
+    from segmint.plans.segmentation import run_profile_and_segments
+    from segmint.sources.models import load_centres
+
+    warehouse = fresh_dir(spark, "t-warehouse")
+    first = run_profile_and_segments(spark, sf001, warehouse).count()
+    run_profile_and_segments(spark, sf001, warehouse)
+    segments = spark.read.parquet(f"{warehouse}/segments")
+    assert segments.count() == first
+    assert segments.select("country", "entity_id").distinct().count() == first
+    centres = load_centres(spark, f"{warehouse}/models")
+    assert centres.count() == centres.select("country", "segment").distinct().count()
