@@ -12,6 +12,7 @@ before the product join that can multiply lines.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -62,18 +63,21 @@ def window_inputs(tables: SourceTables, as_of: str, spec: ProfileSpec = DEFAULT_
     fails the run before anything is computed.
     """
     periods = window_labels(as_of, spec.window, spec.periods_per_year)
-    scan = scan_period_window(tables.sales(), periods, countries, strict=strict)
     catalog = filter_periods(tables.catalog(), periods, countries)
-    inputs = WindowInputs(
-        lines=scan.lines,
-        codes=valid_sale_codes(catalog, spec),
-        offers=valid_offer_types(tables.offers(), spec),
-        products=products_in_scope(tables.products(), spec),
-        periods=periods,
-    )
-    inputs.small = {name: fits_broadcast(getattr(inputs, name), spec.max_broadcast_rows)
-                    for name in ("codes", "offers", "products")}
-    return inputs
+    sides = {
+        "codes": valid_sale_codes(catalog, spec),
+        "offers": valid_offer_types(tables.offers(), spec),
+        "products": products_in_scope(tables.products(), spec),
+    }
+    # The window check and the three size checks are small independent jobs;
+    # they run concurrently.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        scan = pool.submit(scan_period_window, tables.sales(), periods, countries, strict)
+        small = {name: pool.submit(fits_broadcast, df, spec.max_broadcast_rows)
+                 for name, df in sides.items()}
+        lines = scan.result().lines
+        small = {name: future.result() for name, future in small.items()}
+    return WindowInputs(lines=lines, periods=periods, small=small, **sides)
 
 
 def same_period_sales(lines: DataFrame) -> DataFrame:
