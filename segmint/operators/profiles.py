@@ -171,3 +171,15 @@ def select_block(profiles: DataFrame, measure: str, grain: str,
           for _, s in grain_values(spec)[grain]],
     )
 
+
+
+def profile_coverage(cells: DataFrame) -> DataFrame:
+    """Per market: buyers with a cell at any grain, buyers profiled, and the share profiled."""
+    flags = grain_presence(cells)
+    complete = F.col("has_brand") & F.col("has_category") & F.col("has_cross")
+    return flags.groupBy("country").agg(
+        F.count(F.lit(1)).alias("buyers_with_cells"),
+        F.sum(complete.cast("long")).alias("profiled"),
+    ).select("country", "buyers_with_cells", "profiled",
+             (F.col("buyers_with_cells") - F.col("profiled")).alias("dropped"),
+             (F.col("profiled") / F.col("buyers_with_cells")).alias("profiled_share"))

@@ -26,6 +26,7 @@ from segmint.operators.profiles import (
     build_profiles as profiles_of,
     pivot_grain,
     profile_cells,
+    profile_coverage as coverage_of,
     profile_dropouts as dropouts_of,
     select_block,
 )
@@ -133,6 +134,11 @@ def profile_dropouts(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -
     return dropouts_of(_cells(spark, source_dir, as_of))
 
 
+def profile_coverage(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """How many buyers active in the window get a profile, per market."""
+    return coverage_of(_cells(spark, source_dir, as_of))
+
+
 # ------------------------------------------------------------ profiles
 
 def read_profiles(spark: SparkSession, path: str, as_of: str | None = None,

@@ -235,3 +235,17 @@ SELECT country, category_code, count(*) AS buyers, CAST(sum(units) AS BIGINT) AS
        sum(revenue) AS revenue
 FROM ({CATEGORY_METRICS}) c GROUP BY country, category_code
 """
+
+PROFILE_COVERAGE = f"""
+WITH b AS (SELECT DISTINCT country, entity_id FROM ({BRAND_METRICS}) t),
+     c AS (SELECT DISTINCT country, entity_id FROM ({CATEGORY_METRICS}) t),
+     x AS (SELECT DISTINCT country, entity_id FROM ({BRAND_CATEGORY_METRICS}) t),
+     allk AS (SELECT * FROM b UNION SELECT * FROM c UNION SELECT * FROM x),
+     full_ AS (SELECT * FROM b INTERSECT SELECT * FROM c INTERSECT SELECT * FROM x),
+     k AS (SELECT country, count(*) AS buyers_with_cells FROM allk GROUP BY country),
+     p AS (SELECT country, count(*) AS profiled FROM full_ GROUP BY country)
+SELECT k.country, k.buyers_with_cells, coalesce(p.profiled, 0) AS profiled,
+       k.buyers_with_cells - coalesce(p.profiled, 0) AS dropped,
+       coalesce(p.profiled, 0) / k.buyers_with_cells AS profiled_share
+FROM k LEFT JOIN p USING (country)
+"""

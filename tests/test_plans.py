@@ -41,3 +41,15 @@ def test_scoring_plan_broadcasts_centres_and_has_no_python(spark, sf001):
     plan = _plan(scored)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert not re.search(r"(BatchEvalPython|ArrowEvalPython)", plan)
+
+
+def test_shuffle_join_fallback_gives_the_same_profiles(spark, sf001):
+    from segmint.spec import ProfileSpec
+
+    tables = SourceTables(spark, sf001)
+    no_broadcast = ProfileSpec(max_broadcast_rows=0)
+    inputs = window_inputs(tables, "202503", no_broadcast, strict=False)
+    assert not any(inputs.small.values())
+    a = build_profiles(inputs, "202503", no_broadcast)
+    b = build_profiles(window_inputs(tables, "202503", strict=False), "202503")
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0

@@ -25,6 +25,7 @@ CASES = [
     ("brand_category_pivot", P.brand_category_pivot, S.BRAND_CATEGORY_PIVOT,
      {"abs_tol": 1.01e-4}),
     ("profile_dropouts", P.profile_dropouts, S.PROFILE_DROPOUTS, {}),
+    ("profile_coverage", P.profile_coverage, S.PROFILE_COVERAGE, {}),
     ("category_units_by_country", P.category_units_by_country, S.CATEGORY_UNITS_BY_COUNTRY, {}),
     ("build_profiles", P.build_profiles, S.BUILD_PROFILES, {"abs_tol": 1.01e-4}),
     ("build_profiles_any_period", P.build_profiles_any_period, S.BUILD_PROFILES_ANY_PERIOD,
