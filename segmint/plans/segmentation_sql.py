@@ -51,7 +51,7 @@ SELECT country, as_of_period, entity_id, {", ".join(FEATURES)} FROM ({FEATURES_A
 
 PRICE_EXTENTS = _extents(BUILD_PROFILES)
 
-_FILLED = f"""
+FILLED_FEATURES = f"""
 SELECT country, as_of_period, entity_id,
        {", ".join(f"coalesce({f}, 0.0) AS {f}" for f in FEATURES)}
 FROM ({FEATURES_ALL}) f
@@ -59,7 +59,7 @@ FROM ({FEATURES_ALL}) f
 
 _LONG = f"""
 SELECT country, as_of_period, entity_id, feature, value
-FROM (UNPIVOT ({_FILLED}) ON {", ".join(FEATURES)} INTO NAME feature VALUE value) u
+FROM (UNPIVOT ({FILLED_FEATURES}) ON {", ".join(FEATURES)} INTO NAME feature VALUE value) u
 """
 
 EXACT_QUARTILES = f"""
@@ -82,14 +82,14 @@ MASKED_FEATURES = f"""
 SELECT f.country, f.as_of_period, f.entity_id,
        {", ".join(f"CASE WHEN {f} BETWEEN lower_{f} AND upper_{f} THEN {f} END AS {f}"
                   for f in FEATURES)}
-FROM ({_FILLED}) f JOIN ({_WIDE_FENCES}) w USING (country)
+FROM ({FILLED_FEATURES}) f JOIN ({_WIDE_FENCES}) w USING (country)
 """
 
 FLAG_OUTLIERS = f"""
 SELECT f.country, f.as_of_period, f.entity_id,
        CAST({" OR ".join(f"NOT ({f} BETWEEN lower_{f} AND upper_{f})" for f in FEATURES)}
             AS INTEGER) AS outlier
-FROM ({_FILLED}) f JOIN ({_WIDE_FENCES}) w USING (country)
+FROM ({FILLED_FEATURES}) f JOIN ({_WIDE_FENCES}) w USING (country)
 """
 
 OUTLIER_SUMMARY = f"""
@@ -104,7 +104,7 @@ GROUP BY l.country, l.feature
 
 TRAINING_INLIERS = f"""
 SELECT f.country, f.as_of_period, f.entity_id, {", ".join(f"f.{c}" for c in MODEL_FEATURES)}
-FROM ({_FILLED}) f JOIN ({FLAG_OUTLIERS}) o USING (country, as_of_period, entity_id)
+FROM ({FILLED_FEATURES}) f JOIN ({FLAG_OUTLIERS}) o USING (country, as_of_period, entity_id)
 WHERE o.outlier = 0
 """
 
