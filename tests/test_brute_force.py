@@ -5,7 +5,7 @@ import pandas as pd
 
 from frames import run_sql
 from segmint.plans import segmentation
-from segmint.plans.segmentation_sql import TRAINING_INLIERS, FILLED_FEATURES
+from segmint.plans.segmentation_sql import FILLED_FEATURES, TRAINING_INLIERS
 from segmint.spec import MODEL_FEATURES
 
 FEATURES = list(MODEL_FEATURES)
