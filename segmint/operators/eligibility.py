@@ -26,7 +26,12 @@ from segmint.operators.catalog import (
     window_code_copies,
 )
 from segmint.operators.joins import fits_broadcast
-from segmint.sources.tables import SourceTables, filter_periods, scan_period_window
+from segmint.sources.tables import (
+    MissingPeriodError,
+    SourceTables,
+    filter_periods,
+    scan_period_window,
+)
 from segmint.spec import DEFAULT_PROFILE, LINE_COLUMNS, ProfileSpec
 
 ELIGIBLE_COLUMNS = [*LINE_COLUMNS, "brand", "category_code"]
@@ -80,6 +85,40 @@ def window_inputs(tables: SourceTables, as_of: str, spec: ProfileSpec = DEFAULT_
     return WindowInputs(lines=lines, periods=periods, small=small, **sides)
 
 
+def span_inputs(tables: SourceTables, as_ofs: list[str], spec: ProfileSpec = DEFAULT_PROFILE,
+                countries=None, strict: bool = True) -> WindowInputs:
+    """Inputs covering the windows of several as-of campaigns in one read.
+
+    With ``strict``, every market with lines in a window must have all of
+    that window's campaigns.
+    """
+    windows = {a: window_labels(a, spec.window, spec.periods_per_year) for a in as_ofs}
+    periods = sorted({p for w in windows.values() for p in w})
+    catalog = filter_periods(tables.catalog(), periods, countries)
+    sides = {
+        "codes": valid_sale_codes(catalog, spec),
+        "offers": valid_offer_types(tables.offers(), spec),
+        "products": products_in_scope(tables.products(), spec),
+    }
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        scan = pool.submit(scan_period_window, tables.sales(), periods, countries, False)
+        small = {name: pool.submit(fits_broadcast, df, spec.max_broadcast_rows)
+                 for name, df in sides.items()}
+        scanned = scan.result()
+        small = {name: future.result() for name, future in small.items()}
+    if strict:
+        missing = {}
+        absent = scanned.missing
+        for as_of, window in windows.items():
+            for market, gaps in absent.items():
+                lacking = [p for p in window if p in gaps]
+                if lacking and len(lacking) < len(window):
+                    missing.setdefault(market, {})[as_of] = lacking
+        if missing:
+            raise MissingPeriodError(f"window campaigns without data: {missing}")
+    return WindowInputs(lines=scanned.lines, periods=periods, small=small, **sides)
+
+
 def same_period_sales(lines: DataFrame) -> DataFrame:
     """Lines booked against the campaign they were sold in."""
     return lines.where(F.col("period") == F.col("ref_period"))

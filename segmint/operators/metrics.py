@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmint.functions.measures import active_periods, line_revenue, ratio, units_sold
+from segmint.functions.periods import period_shift
 from segmint.spec import DEFAULT_PROFILE, ProfileSpec
 
 BASE_KEYS = ["country", "entity_id", "brand", "category_code", "period"]
@@ -66,6 +67,36 @@ def cell_base(lines: DataFrame, weight: Column | None = None,
     )
 
 
+def row_keys(df: DataFrame) -> list[str]:
+    """Buyer keys, plus the as-of campaign when several windows are built at once."""
+    return ENTITY_KEYS + (["as_of_period"] if "as_of_period" in df.columns else [])
+
+
+def windowed_base(lines: DataFrame, as_ofs: list[str], spec: ProfileSpec = DEFAULT_PROFILE,
+                  weight: Column | None = None) -> DataFrame:
+    """The base of several as-of campaigns at once.
+
+    Lines are aggregated per campaign first; each base row is then fanned
+    out to the windows that contain its campaign (at most ``spec.window``),
+    so every line is read once however many windows it feeds.  The result
+    carries ``as_of_period`` and is hash-partitioned by buyer.
+    """
+    w = F.lit(1) if weight is None else weight
+    if "grains" not in lines.columns:
+        lines = lines.withColumn("grains", F.lit(ALL_GRAINS))
+    revenue = line_revenue(F.col("net_amount"), F.col("fx_rate"))
+    per_period = lines.groupBy(*BASE_KEYS, "grains").agg(
+        F.sum(F.col("units") * w).alias("units"),
+        F.sum(revenue * w).alias("revenue"),
+    )
+    windows = F.transform(F.sequence(F.lit(0), F.lit(spec.window - 1)),
+                          lambda d: period_shift(F.col("period"), d, spec.periods_per_year))
+    fanned = (per_period.withColumn("as_of_period", F.explode(windows))
+              .where(F.col("as_of_period").isin(list(as_ofs))))
+    parts = [spec.buyer_partitions] if spec.buyer_partitions else []
+    return fanned.repartition(*parts, *ENTITY_KEYS)
+
+
 def grain_rows(base: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """Each base row as its rows ``(grain, value)``; other brands feed the category grain only."""
     profiled = F.col("brand").isin(list(spec.brands))
@@ -81,16 +112,17 @@ def grain_rows(base: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFram
                         F.concat(F.col("brand"), F.col("category_code")).alias("value"))),
     )
     return base.select(
-        "country", "entity_id", "period", "units", "revenue",
+        *row_keys(base), "period", "units", "revenue",
         F.inline(F.filter(options, lambda o: o.isNotNull())),
     )
 
 
 def all_cells(base: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """Cells of every grain: ``(country, entity_id, grain, value, *MEASURES)``."""
+    keys = row_keys(base)
     cells = (
         grain_rows(base, spec)
-        .groupBy("country", "entity_id", "grain", "value")
+        .groupBy(*keys, "grain", "value")
         .agg(
             active_periods(F.col("period")).alias("n_periods"),
             units_sold(F.col("units")).alias("units"),
@@ -99,7 +131,7 @@ def all_cells(base: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame
         .where(F.col("units") > 0)
     )
     return cells.select(
-        "country", "entity_id", "grain", "value", "n_periods", "units", "revenue",
+        *keys, "grain", "value", "n_periods", "units", "revenue",
         ratio(F.col("units"), F.col("n_periods")).alias("pup"),
         ratio(F.col("revenue"), F.col("n_periods")).alias("psp"),
         ratio(F.col("revenue"), F.col("units")).alias("ppu"),

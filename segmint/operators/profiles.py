@@ -22,8 +22,10 @@ from segmint.operators.metrics import (
     BRAND_GRAIN,
     ENTITY_KEYS,
     OTHER_GRAINS,
+    row_keys,
     all_cells,
     cell_base,
+    windowed_base,
 )
 from segmint.spec import DEFAULT_PROFILE, MEASURE_TYPE, ProfileSpec
 
@@ -80,9 +82,10 @@ def _pivot_cells(cells: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
     aggregation; absent cells are NULL.  Columns are ``<grain>:<value>_pup``
     and ``<grain>:<value>_ppu``.
     """
-    tagged = cells.select(*ENTITY_KEYS, F.concat_ws(":", "grain", "value").alias("cell"),
+    by = row_keys(cells)
+    tagged = cells.select(*by, F.concat_ws(":", "grain", "value").alias("cell"),
                           "pup", "ppu")
-    return (tagged.groupBy(*ENTITY_KEYS)
+    return (tagged.groupBy(*by)
             .pivot("cell", [_cell_key(g, v) for g, v in keys])
             .agg(F.first("pup").alias("pup"), F.first("ppu").alias("ppu")))
 
@@ -108,8 +111,14 @@ def pivot_grain(cells: DataFrame, grain: str, spec: ProfileSpec = DEFAULT_PROFIL
                                        for m in ("pup", "ppu") for v, s in values])
 
 
-def stamp_run_keys(df: DataFrame, as_of: str) -> DataFrame:
-    """Add the as-of and exposure campaigns, which are always equal."""
+def stamp_run_keys(df: DataFrame, as_of: str | None) -> DataFrame:
+    """Add the as-of and exposure campaigns, which are always equal.
+
+    With ``as_of`` None the frame already carries ``as_of_period`` (several
+    windows built at once).
+    """
+    if as_of is None:
+        return df.withColumn("exposure_period", F.col("as_of_period"))
     return df.withColumns({
         "exposure_period": F.lit(as_of),
         "as_of_period": F.lit(as_of),
@@ -132,16 +141,20 @@ def grain_presence(cells: DataFrame) -> DataFrame:
         F.max(F.col("grain") == g).alias(flag) for g, flag in GRAIN_FLAGS.items()])
 
 
-def profiles_from_cells(cells: DataFrame, as_of: str,
+def profiles_from_cells(cells: DataFrame, as_of: str | None,
                         spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
-    """The 54-column profile of every buyer with cells at all three grains."""
+    """The 54-column profile of every buyer with cells at all three grains.
+
+    ``as_of`` None builds one profile per buyer and as-of campaign of cells
+    that carry ``as_of_period``.
+    """
     values = grain_values(spec)
     grains = ("brand", "category", "cross")
     wide = _pivot_cells(cells, [(g, v) for g in grains for v, _ in values[g]])
     measures = [_measure(g, v, m, f"{m}_{s}")
                 for m in ("pup", "ppu") for g in grains for v, s in values[g]]
     flags = [_present(g, values[g], GRAIN_FLAGS[g]) for g in grains]
-    complete = (wide.select(*ENTITY_KEYS, *measures, *flags)
+    complete = (wide.select(*row_keys(wide), *measures, *flags)
                 .where(F.col("has_brand") & F.col("has_category") & F.col("has_cross")))
     return add_placeholders(stamp_run_keys(complete, as_of)).select(*spec.profile_columns())
 
@@ -151,6 +164,20 @@ def build_profiles(inputs: WindowInputs, as_of: str,
     return profiles_from_cells(profile_cells(inputs, spec), as_of, spec)
 
 
+def build_profiles_for(inputs: WindowInputs, as_ofs: list[str],
+                       spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
+    """Profiles of several as-of campaigns from one read of their joint span.
+
+    ``inputs`` covers every campaign of the windows; the same-campaign
+    catalog rule makes a line's eligibility independent of the window, so
+    eligible lines are computed once and their base rows fanned out.
+    """
+    if spec.catalog_match != "same_period":
+        raise ValueError("several windows at once need the same_period catalog rule")
+    base = windowed_base(eligible_lines(inputs, spec), as_ofs, spec)
+    return profiles_from_cells(all_cells(base, spec), None, spec)
+
+
 def profile_dropouts(cells: DataFrame) -> DataFrame:
     """Buyers with a cell at some grain but not at all three."""
     flags = grain_presence(cells)

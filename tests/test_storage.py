@@ -80,3 +80,19 @@ def test_chained_run_twice_replaces_its_partitions(spark, sf001):
     assert segments.select("country", "entity_id").distinct().count() == first
     centres = load_centres(spark, f"{warehouse}/models")
     assert centres.count() == centres.select("country", "segment").distinct().count()
+
+
+def test_multi_window_build_equals_one_window_at_a_time(spark, sf001):
+    from functools import reduce
+
+    from segmint.operators.eligibility import span_inputs, window_inputs
+    from segmint.operators.profiles import build_profiles, build_profiles_for
+    from segmint.sources.tables import SourceTables
+
+    tables = SourceTables(spark, sf001)
+    as_ofs = ["202417", "202418", "202501", "202502"]
+    multi = build_profiles_for(span_inputs(tables, as_ofs, strict=False), as_ofs)
+    singles = reduce(lambda a, b: a.unionByName(b), [
+        build_profiles(window_inputs(tables, a, strict=False), a) for a in as_ofs])
+    assert multi.count() == singles.count()
+    assert multi.exceptAll(singles).count() == 0 and singles.exceptAll(multi).count() == 0
