@@ -189,3 +189,8 @@ SELECT a.country, CAST(a.segment AS INTEGER) AS from_segment,
 FROM a JOIN b ON a.country = b.country AND a.entity_id = b.entity_id
 GROUP BY 1, 2, 3
 """
+
+
+def scored_at(as_of: str) -> str:
+    """Scored profiles of any as-of campaign, with the stored centres."""
+    return _scored(_features(build_profiles_at(as_of)))

@@ -2,6 +2,7 @@
 
 from segmint.functions.periods import labels_between
 from segmint.plans.profiling_sql import BUILD_PROFILES, build_profiles_at
+from segmint.plans.segmentation_sql import scored_at
 
 RERUN_PROFILES_OVERWRITE = BUILD_PROFILES
 
@@ -24,3 +25,15 @@ WHERE entity_id IS NOT NULL AND product_id IS NOT NULL AND units IS NOT NULL
   AND sale_code IS NOT NULL AND regexp_full_match(sale_code, '[0-9]{{5}}')
   AND offer_type IS NOT NULL AND regexp_full_match(offer_type, '[0-9]{{3}}')
 """
+
+CURRENT_SEGMENT_UPSERT = f"""
+WITH scores AS (
+  {" UNION ALL ".join(
+      f"SELECT country, entity_id, as_of_period, CAST(segment AS INTEGER) AS segment "
+      f"FROM ({scored_at(as_of)}) s"
+      for as_of in labels_between("202414", "202506"))}
+)
+SELECT country, entity_id, arg_max(as_of_period, as_of_period) AS as_of_period,
+       arg_max(segment, as_of_period) AS segment
+FROM scores GROUP BY country, entity_id
+"""
