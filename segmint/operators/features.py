@@ -111,8 +111,11 @@ def attach_statistics(df: DataFrame, stats: DataFrame,
     """Make per-group statistics available on every row.
 
     ``stats`` has one row per group (a market, or a market and campaign) and
-    is broadcast; with no grouping columns it is a single row.
+    is broadcast; with no grouping columns its single row is attached to
+    every row through a constant key.
     """
     if not by:
-        return df.crossJoin(F.broadcast(stats.limit(1)))
+        one = stats.limit(1).withColumn("_all_rows", F.lit(True))
+        return (df.withColumn("_all_rows", F.lit(True))
+                .join(F.broadcast(one), "_all_rows", "inner").drop("_all_rows"))
     return df.join(broadcast_per_market(stats), list(by), "inner")
