@@ -55,6 +55,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def nan_to_null(value: Column) -> Column:
+    """NaN as NULL, so that aggregates skip it as pandas would."""
     return F.when(~F.isnan(value), value)
 
 

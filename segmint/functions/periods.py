@@ -29,17 +29,20 @@ def is_valid_label(label: str, per_year: int = 18) -> bool:
 
 
 def label_to_ordinal(label: str, per_year: int = 18) -> int:
+    """Zero-based campaign ordinal of a ``YYYYCC`` label."""
     if not is_valid_label(label, per_year):
         raise ValueError(f"not a campaign label YYYYCC with CC in 01..{per_year}: {label!r}")
     return int(label[:4]) * per_year + int(label[4:]) - 1
 
 
 def ordinal_to_label(ordinal: int, per_year: int = 18) -> str:
+    """``YYYYCC`` label of a zero-based campaign ordinal."""
     year, campaign = divmod(ordinal, per_year)
     return f"{year:04d}{campaign + 1:02d}"
 
 
 def shift_label(label: str, delta: int, per_year: int = 18) -> str:
+    """The label ``delta`` campaigns after (or before) ``label``."""
     return ordinal_to_label(label_to_ordinal(label, per_year) + delta, per_year)
 
 
@@ -50,6 +53,7 @@ def window_labels(as_of: str, n: int = 6, per_year: int = 18) -> list[str]:
 
 
 def labels_between(first: str, last: str, per_year: int = 18) -> list[str]:
+    """Every label from ``first`` to ``last``, both included."""
     lo, hi = label_to_ordinal(first, per_year), label_to_ordinal(last, per_year)
     return [ordinal_to_label(o, per_year) for o in range(lo, hi + 1)]
 
@@ -66,12 +70,14 @@ def valid_label(period: Column, per_year: int = 18) -> Column:
 
 
 def period_ordinal(period: Column, per_year: int = 18) -> Column:
+    """Zero-based campaign ordinal of a label column (NULL when malformed)."""
     year = F.substring(period, 1, 4).try_cast("int")
     campaign = F.substring(period, 5, 2).try_cast("int")
     return year * per_year + campaign - 1
 
 
 def ordinal_label(ordinal: Column, per_year: int = 18) -> Column:
+    """``YYYYCC`` label column of an ordinal column."""
     year = F.floor(ordinal / per_year).cast("int")
     campaign = F.pmod(ordinal, F.lit(per_year)) + 1
     return F.concat(
@@ -87,6 +93,7 @@ def period_shift(period: Column, delta, per_year: int = 18) -> Column:
 
 
 def period_previous(period: Column, per_year: int = 18) -> Column:
+    """The campaign before; campaign 01 rolls back to the last of the year before."""
     return period_shift(period, -1, per_year)
 
 

@@ -70,6 +70,7 @@ def products_in_scope(products: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE)
 
 
 def active_markets(markets: DataFrame) -> DataFrame:
+    """Distinct market codes flagged active on the market list."""
     return markets.where(F.col("active")).select("country").distinct()
 
 

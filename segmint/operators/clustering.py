@@ -39,6 +39,7 @@ log = logging.getLogger(__name__)
 
 
 def centre_schema(features: Sequence[str]) -> T.StructType:
+    """Schema of a centre table with the given model features."""
     return T.StructType([
         T.StructField("country", T.StringType()),
         T.StructField("segment", T.IntegerType()),

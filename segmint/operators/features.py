@@ -35,6 +35,7 @@ def cast_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fill_missing(df: DataFrame, columns: Sequence[str], value: float = 0.0) -> DataFrame:
+    """Missing feature values replaced by ``value`` (0 by default)."""
     return df.na.fill(value, list(columns))
 
 
@@ -98,7 +99,8 @@ def segment_features(profiles: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS,
 
 
 def join_feature_blocks(blocks: Sequence[DataFrame],
-                        keys: Sequence[str] = ("country", "as_of_period", "entity_id")) -> DataFrame:
+                        keys: Sequence[str] = ("country", "as_of_period", "entity_id"),
+                        ) -> DataFrame:
     """Put feature blocks of the same profiles side by side on their row keys."""
     out = blocks[0]
     for block in blocks[1:]:

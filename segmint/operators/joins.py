@@ -21,6 +21,7 @@ def fits_broadcast(small: DataFrame, max_rows: int) -> bool:
 
 
 def broadcast_if_small(small: DataFrame, max_rows: int) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows."""
     return F.broadcast(small) if fits_broadcast(small, max_rows) else small
 
 

@@ -165,6 +165,7 @@ def split_outliers(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def union_flagged(outliers: DataFrame, inliers: DataFrame) -> DataFrame:
+    """Outliers and inliers stacked back into one flagged frame."""
     return outliers.unionByName(inliers)
 
 

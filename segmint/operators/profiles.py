@@ -161,6 +161,7 @@ def profiles_from_cells(cells: DataFrame, as_of: str | None,
 
 def build_profiles(inputs: WindowInputs, as_of: str,
                    spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
+    """The 54-column profiles of one as-of campaign's window."""
     return profiles_from_cells(profile_cells(inputs, spec), as_of, spec)
 
 

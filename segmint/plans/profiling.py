@@ -42,22 +42,27 @@ ANY_PERIOD = ProfileSpec(catalog_match="any_period")
 # ------------------------------------------------------------ dimensions
 
 def valid_sale_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct valid catalog codes per market and campaign (no NULL, no sentinel)."""
     return cat.valid_sale_codes(SourceTables(spark, source_dir).catalog())
 
 
 def valid_offer_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct offer codes per market with the profiled profit type, not blocked."""
     return cat.valid_offer_types(SourceTables(spark, source_dir).offers())
 
 
 def products_in_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product rows of the profiled categories with their code and brand flag."""
     return cat.products_in_scope(SourceTables(spark, source_dir).products())
 
 
 def product_grain_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category code and brand-category key of every product row."""
     return cat.product_grain_keys(SourceTables(spark, source_dir).products())
 
 
 def known_market_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid catalog codes of active markets on the market list."""
     tables = SourceTables(spark, source_dir)
     return cat.known_market_codes(tables.catalog(), tables.markets())
 
@@ -65,17 +70,20 @@ def known_market_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ eligibility
 
 def eligible_lines(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Lines of the window that pass every eligibility rule, with brand and category code."""
     inputs = window_inputs(SourceTables(spark, source_dir), as_of, strict=False)
     return eligible(inputs)
 
 
 def eligible_lines_any_period(spark: SparkSession, source_dir: str,
                               as_of: str = AS_OF) -> DataFrame:
+    """Window lines matched to the catalog on code alone, with their listing count."""
     inputs = window_inputs(SourceTables(spark, source_dir), as_of, strict=False)
     return eligible_any(inputs)
 
 
 def eligibility_funnel(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per market, lines left after each eligibility rule of the window."""
     inputs = window_inputs(SourceTables(spark, source_dir), as_of, strict=False)
     return funnel_counts(inputs)
 
@@ -89,33 +97,40 @@ def _cells(spark: SparkSession, source_dir: str, as_of: str,
 
 
 def brand_metrics(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Brand cells of the window: active campaigns, units, revenue, pup, psp, ppu."""
     return grain_cells(_cells(spark, source_dir, as_of), "brand")
 
 
 def category_metrics(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Category cells of the window over all brands."""
     return grain_cells(_cells(spark, source_dir, as_of), "category")
 
 
 def brand_category_metrics(spark: SparkSession, source_dir: str,
                            as_of: str = AS_OF) -> DataFrame:
+    """Brand-and-category cells of the window."""
     return grain_cells(_cells(spark, source_dir, as_of), "cross")
 
 
 def category_metrics_any_period(spark: SparkSession, source_dir: str,
                                 as_of: str = AS_OF) -> DataFrame:
+    """Category cells under the any-period catalog rule."""
     return grain_cells(_cells(spark, source_dir, as_of, ANY_PERIOD), "category")
 
 
 def brand_pivot(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Wide brand block (rounded pup and ppu of A, B, C) per buyer with a brand cell."""
     return pivot_grain(_cells(spark, source_dir, as_of), "brand")
 
 
 def category_pivot(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Wide category block per buyer with a category cell."""
     return pivot_grain(_cells(spark, source_dir, as_of), "category")
 
 
 def brand_category_pivot(spark: SparkSession, source_dir: str,
                          as_of: str = AS_OF) -> DataFrame:
+    """Wide cross block (15 brand-category pairs) per buyer with a cross cell."""
     return pivot_grain(_cells(spark, source_dir, as_of), "cross")
 
 
@@ -131,6 +146,7 @@ def category_units_by_country(spark: SparkSession, source_dir: str,
 
 
 def profile_dropouts(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Buyers with cells at some grain but not all three, with the grains they have."""
     return dropouts_of(_cells(spark, source_dir, as_of))
 
 
@@ -166,11 +182,13 @@ def run_profiles(spark: SparkSession, source_dir: str, output: str, as_of: str,
 
 
 def build_profiles(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Profiles of every market for one campaign, written and read back."""
     return run_profiles(spark, source_dir, fresh_dir(spark, "profiles"), as_of)
 
 
 def build_profiles_any_period(spark: SparkSession, source_dir: str,
                               as_of: str = AS_OF) -> DataFrame:
+    """Profiles under the any-period catalog rule, written and read back."""
     return run_profiles(spark, source_dir, fresh_dir(spark, "profiles"), as_of, ANY_PERIOD)
 
 
@@ -182,6 +200,7 @@ def profiles_frame(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
 
 
 def profile_column_block(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The 15 cross-grain price columns of every profile, as doubles."""
     return select_block(profiles_frame(spark, source_dir, as_of), "ppu", "cross")
 
 
@@ -191,6 +210,7 @@ class InvalidRunArguments(ValueError):
 
 def validate_run_arguments(spark: SparkSession, source_dir: str, country: str,
                            as_of: str, spec: ProfileSpec = DEFAULT_PROFILE) -> None:
+    """Reject a run whose market is not active or whose campaign label is malformed."""
     if not is_valid_label(as_of, spec.periods_per_year):
         raise InvalidRunArguments(
             f"as_of must be YYYYCC with CC in 01..{spec.periods_per_year}: {as_of!r}")
@@ -211,4 +231,5 @@ def run_country_profiles(spark: SparkSession, source_dir: str, output: str, coun
 
 def profile_country_run(spark: SparkSession, source_dir: str, country: str = "CL",
                         as_of: str = AS_OF) -> DataFrame:
+    """Profiles of one market for one campaign, after validating both arguments."""
     return run_country_profiles(spark, source_dir, fresh_dir(spark, "profiles"), country, as_of)

@@ -70,6 +70,7 @@ _LINE_COLUMNS = """w.country, w.period, w.ref_period, w.entity_id, w.product_id,
 
 
 def eligible_lines_at(as_of: str) -> str:
+    """Eligible lines of the window ending at ``as_of``."""
     return f"""
 WITH {_dimensions(as_of)}
 SELECT {_LINE_COLUMNS}

@@ -55,15 +55,18 @@ def written_profiles(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
 # ------------------------------------------------------------ features
 
 def features_frame(profiles: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS) -> DataFrame:
+    """Shares and batch-scaled prices of a batch of profiles."""
     return features_of(profiles, spec)
 
 
 def segment_features(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The 16 features of one campaign's profiles."""
     features = features_frame(written_profiles(spark, source_dir, as_of))
     return features.select(*ROW_KEYS, *DEFAULT_SEGMENTS.feature_columns())
 
 
 def price_extents(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per market minimum and maximum of the eight price columns."""
     return extents_of(written_profiles(spark, source_dir, as_of))
 
 
@@ -85,6 +88,7 @@ class OutlierView:
 
 def outlier_view(features: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS,
                  exact: bool = True) -> OutlierView:
+    """Filled features of a batch with their per-market fences (exact or sketched)."""
     columns = spec.feature_columns()
     filled = O.filled_features(features.select(*ROW_KEYS, *columns), columns)
     long = O.features_long(filled, columns)
@@ -100,25 +104,30 @@ def _view(spark, source_dir, as_of, exact=True, spec: SegmentSpec = DEFAULT_SEGM
 
 
 def exact_quartiles(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Exact quartiles and IQR of the 16 features per market."""
     view = _view(spark, source_dir, as_of)
     return O.exact_quartiles(view.long, ("country",))
 
 
 def approx_quartiles(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Sketched quartiles of the 16 features per market."""
     view = _view(spark, source_dir, as_of, exact=False)
     return O.approx_quartiles(view.long, ("country",))
 
 
 def iqr_fences(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Tukey fences of each feature per market."""
     return _view(spark, source_dir, as_of).fences
 
 
 def masked_features(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Filled features with values outside their fences blanked."""
     view = _view(spark, source_dir, as_of)
     return O.mask_outliers(view.filled, view.wide, view.columns)
 
 
 def flag_outliers(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Each profile flagged 1 when any feature lies outside its fences."""
     return _view(spark, source_dir, as_of).flagged().select(*ROW_KEYS, "outlier")
 
 
@@ -128,6 +137,7 @@ def approx_outlier_flags(spark: SparkSession, source_dir: str, as_of: str = AS_O
 
 
 def outlier_summary(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per market and feature: profiles, profiles outside, and outlier profiles."""
     view = _view(spark, source_dir, as_of)
     per_feature = O.outside_counts(view.long, view.fences)
     per_country = view.flagged().groupBy("country").agg(
@@ -143,10 +153,12 @@ def inliers_of(view: OutlierView, spec: SegmentSpec = DEFAULT_SEGMENTS) -> DataF
 
 
 def training_inliers(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The six filled model features of every inlier profile."""
     return inliers_of(_view(spark, source_dir, as_of))
 
 
 def training_readiness(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per market: profiles, inliers, distinct inlier vectors, and whether k fit."""
     spec = DEFAULT_SEGMENTS
     view = _view(spark, source_dir, as_of)
     flagged = view.flagged()
@@ -187,11 +199,13 @@ def _trained(spark, source_dir, as_of, profile_spec) -> DataFrame:
 
 
 def train_segments(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per-market centres trained on one campaign's inliers and stored."""
     return _trained(spark, source_dir, as_of, DEFAULT_PROFILE)
 
 
 def train_segments_any_period(spark: SparkSession, source_dir: str,
                               as_of: str = AS_OF) -> DataFrame:
+    """Per-market centres trained on any-period profiles."""
     return _trained(spark, source_dir, as_of, ANY_PERIOD)
 
 
@@ -217,10 +231,12 @@ def run_scoring(spark: SparkSession, profiles: DataFrame, centres: DataFrame, ou
 
 
 def stored_centres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored model of every market."""
     return SourceTables(spark, source_dir).centres()
 
 
 def score_segments(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The 21-column segment table of one campaign with the stored centres."""
     profiles = written_profiles(spark, source_dir, as_of)
     return run_scoring(spark, profiles, stored_centres(spark, source_dir),
                        fresh_dir(spark, "segments"))
@@ -240,6 +256,7 @@ def _scored(spark, source_dir, as_of) -> DataFrame:
 
 
 def nearest_centre_distance(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Each profile's stored segment and its distance to that centre."""
     spec = DEFAULT_SEGMENTS
     features = features_of(written_profiles(spark, source_dir, as_of), spec)
     scored = assign_nearest(features, stored_centres(spark, source_dir), spec.model_features)
@@ -247,6 +264,7 @@ def nearest_centre_distance(spark: SparkSession, source_dir: str, as_of: str = A
 
 
 def segment_sizes(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Buyers and share of buyers per stored segment and market."""
     scored = _scored(spark, source_dir, as_of)
     sizes = scored.groupBy("country", "segment").agg(F.count(F.lit(1)).alias("buyers"))
     totals = scored.groupBy("country").agg(F.count(F.lit(1)).alias("scored"))
@@ -262,6 +280,7 @@ def segment_sizes(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> D
 
 
 def segment_feature_means(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Average published features of each segment's buyers."""
     columns = DEFAULT_SEGMENTS.feature_columns()
     scored = _scored(spark, source_dir, as_of)
     return scored.groupBy("country", "segment").agg(
@@ -270,6 +289,7 @@ def segment_feature_means(spark: SparkSession, source_dir: str, as_of: str = AS_
 
 def segment_migration(spark: SparkSession, source_dir: str, before: str = "202502",
                       after: str = AS_OF) -> DataFrame:
+    """Buyers moving between stored segments from one campaign to the next."""
     old = _scored(spark, source_dir, before).select(
         "country", "entity_id", F.col("segment").alias("from_segment"))
     new = _scored(spark, source_dir, after).select(
@@ -285,6 +305,7 @@ def _stored_start(spark, source_dir, spec) -> dict:
 
 
 def stored_model_cost(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per market: inliers and their summed squared distance to the stored centres."""
     spec = DEFAULT_SEGMENTS
     inliers = inliers_of(_view(spark, source_dir, as_of))
     return clustering_cost(inliers, stored_centres(spark, source_dir), spec.model_features)
@@ -339,4 +360,5 @@ def run_profile_and_segments(spark: SparkSession, source_dir: str, warehouse: st
 
 
 def profile_and_segment_run(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Profiles, per-market models and segments of one campaign in a new warehouse."""
     return run_profile_and_segments(spark, source_dir, fresh_dir(spark, "warehouse"), as_of)

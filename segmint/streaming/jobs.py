@@ -22,12 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.functions.measures import line_revenue
+from segmint.functions.measures import line_revenue, ratio
 from segmint.functions.periods import window_labels
 from segmint.operators.catalog import products_in_scope, valid_offer_types, valid_sale_codes
 from segmint.operators.joins import broadcast_if_small
 from segmint.operators.metrics import MEASURES
-from segmint.functions.measures import ratio
 from segmint.sources.tables import SourceTables
 from segmint.spec import DEFAULT_PROFILE, SALES_SCHEMA, ProfileSpec
 
@@ -102,6 +101,7 @@ def period_revenue_totals(lines: DataFrame) -> DataFrame:
 
 def period_revenue_stream(spark: SparkSession, landing: str, changes: str, checkpoint: str,
                           files_per_batch: int | None = None) -> None:
+    """Running per market and campaign totals of arriving lines, logged per batch."""
     run_running_aggregate(period_revenue_totals(read_line_stream(spark, landing,
                                                                  files_per_batch)),
                           changes, checkpoint)
@@ -135,6 +135,7 @@ def brand_period_cells(lines: DataFrame, tables: SourceTables, as_of: str,
 def brand_metrics_stream(spark: SparkSession, landing: str, source_dir: str, as_of: str,
                          changes: str, checkpoint: str,
                          files_per_batch: int | None = None) -> None:
+    """Running brand-grain window sums of arriving lines, logged per batch."""
     cells = brand_period_cells(read_line_stream(spark, landing, files_per_batch),
                                SourceTables(spark, source_dir), as_of)
     run_running_aggregate(cells, changes, checkpoint)
