@@ -98,9 +98,20 @@ def outlier_view(features: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS,
     return OutlierView(filled, long, fences, O.fences_wide(fences, columns), columns)
 
 
+def written_features(spark: SparkSession, profiles: DataFrame,
+                     spec: SegmentSpec = DEFAULT_SEGMENTS) -> DataFrame:
+    """Features of a batch of profiles, written once to the shared folder.
+
+    The fence pipeline reads the features three times (sketch, bracket pass,
+    flags); reading a written table avoids recomputing the shares, the
+    extents and their join each time.
+    """
+    return materialize(spark, features_frame(profiles, spec), "features")
+
+
 def _view(spark, source_dir, as_of, exact=True, spec: SegmentSpec = DEFAULT_SEGMENTS):
     profiles = written_profiles(spark, source_dir, as_of, spec.profile)
-    return outlier_view(features_frame(profiles, spec), spec, exact)
+    return outlier_view(written_features(spark, profiles, spec), spec, exact)
 
 
 def exact_quartiles(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -182,7 +193,7 @@ def train_from_profiles(spark: SparkSession, profiles: DataFrame, model_root: st
     Each trained market's model replaces its previous one under
     ``model_root``; failed markets keep theirs and are reported.
     """
-    view = outlier_view(features_frame(profiles, spec), spec)
+    view = outlier_view(written_features(spark, profiles, spec), spec)
     result = train_markets(spark, inliers_of(view, spec), spec)
     as_of = profiles.select(F.max("as_of_period")).first()[0]
     if result.centres.limit(1).count():
