@@ -24,9 +24,11 @@ from segmint.operators.clustering import (
     lloyd,
     train_markets,
 )
+from segmint.operators.eligibility import span_inputs
 from segmint.operators.features import price_extents as extents_of
 from segmint.operators.features import segment_features as features_of
-from segmint.plans.profiling import ANY_PERIOD, AS_OF, run_profiles
+from segmint.operators.profiles import build_profiles_for
+from segmint.plans.profiling import ANY_PERIOD, AS_OF, read_profiles, run_profiles
 from segmint.sources.models import load_centres, save_centres
 from segmint.sources.sinks import read_partitioned, write_partitioned
 from segmint.sources.tables import SourceTables
@@ -52,6 +54,21 @@ def written_profiles(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                         strict=False)
 
 
+def written_profiles_for(spark: SparkSession, source_dir: str, as_ofs: list[str],
+                         spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
+    """Profiles of several campaigns from one read of their joint span, written and read back."""
+    if spec.catalog_match != "same_period":
+        tables = [written_profiles(spark, source_dir, a, spec) for a in as_ofs]
+        out = tables[0]
+        for t in tables[1:]:
+            out = out.unionByName(t)
+        return out
+    output = fresh_dir(spark, "profiles")
+    inputs = span_inputs(SourceTables(spark, source_dir), list(as_ofs), spec, strict=False)
+    write_partitioned(build_profiles_for(inputs, list(as_ofs), spec), output)
+    return read_profiles(spark, output, spec=spec).where(F.col("as_of_period").isin(list(as_ofs)))
+
+
 # ------------------------------------------------------------ features
 
 def features_frame(profiles: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS) -> DataFrame:
@@ -256,8 +273,10 @@ def score_segments(spark: SparkSession, source_dir: str, as_of: str = AS_OF) ->
 def score_with_training_extents(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                                 training_as_of: str = TRAINING_AS_OF) -> DataFrame:
     """Scoring with price scaling frozen at the training campaign's extents."""
-    extents = extents_of(written_profiles(spark, source_dir, training_as_of), by=("country",))
-    profiles = written_profiles(spark, source_dir, as_of)
+    both = written_profiles_for(spark, source_dir, [training_as_of, as_of])
+    training = both.where(F.col("as_of_period") == training_as_of)
+    extents = extents_of(training, by=("country",))
+    profiles = both.where(F.col("as_of_period") == as_of)
     return score_profiles(profiles, stored_centres(spark, source_dir), extents=extents)
 
 
@@ -300,10 +319,16 @@ def segment_feature_means(spark: SparkSession, source_dir: str, as_of: str = AS_
 
 def segment_migration(spark: SparkSession, source_dir: str, before: str = "202502",
                       after: str = AS_OF) -> DataFrame:
-    """Buyers moving between stored segments from one campaign to the next."""
-    old = _scored(spark, source_dir, before).select(
+    """Buyers moving between stored segments from one campaign to the next.
+
+    Both campaigns' profiles come from one read of their span; each is
+    scored with its own batch scaling (extents per market and campaign).
+    """
+    scored = score_profiles(written_profiles_for(spark, source_dir, [before, after]),
+                            stored_centres(spark, source_dir))
+    old = scored.where(F.col("as_of_period") == before).select(
         "country", "entity_id", F.col("segment").alias("from_segment"))
-    new = _scored(spark, source_dir, after).select(
+    new = scored.where(F.col("as_of_period") == after).select(
         "country", "entity_id", F.col("segment").alias("to_segment"))
     return old.join(new, ["country", "entity_id"]).groupBy(
         "country", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("buyers"))
