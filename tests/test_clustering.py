@@ -16,7 +16,8 @@ def _points(spark, country, centres, per_cluster, noise, seed):
     for c in centres:
         for _ in range(per_cluster):
             e += 1
-            rows.append((country, "202503", e, *[float(v) for v in c + rng.uniform(-noise, noise, 6)]))
+            point = c + rng.uniform(-noise, noise, 6)
+            rows.append((country, "202503", e, *[float(v) for v in point]))
     schema = "country string, as_of_period string, entity_id long, " + ", ".join(
         f"{f} double" for f in FEATURES)
     return spark.createDataFrame(rows, schema)

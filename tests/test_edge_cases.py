@@ -41,8 +41,9 @@ def test_shares_of_a_zero_block_are_null(spark):
 def test_min_max_scaling_batch_constant_and_frozen(spark):
     df = spark.createDataFrame([("X", 0.0, 3.0), ("X", 5.0, 3.0), ("X", 20.0, 3.0)],
                                "country string, ppu_a double, ppu_b double")
-    extents = df.groupBy("country").agg(F.min("ppu_a").alias("min_a"), F.max("ppu_a").alias("max_a"),
-                                        F.min("ppu_b").alias("min_b"), F.max("ppu_b").alias("max_b"))
+    extents = df.groupBy("country").agg(
+        F.min("ppu_a").alias("min_a"), F.max("ppu_a").alias("max_a"),
+        F.min("ppu_b").alias("min_b"), F.max("ppu_b").alias("max_b"))
     rows = min_max_scale(df, extents, ["a", "b"]).orderBy("ppu_a").collect()
     assert [r["price_a"] for r in rows] == [0.0, 0.25, 1.0]
     assert [r["price_b"] for r in rows] == [None, None, None]

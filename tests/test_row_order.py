@@ -27,4 +27,5 @@ def test_cells_independent_of_order(spark, rows, rnd, parts):
     a = all_cells(cell_base(spark.createDataFrame(data, LINE)))
     b = all_cells(cell_base(spark.createDataFrame(shuffled, LINE).repartition(parts)))
     key = ["country", "entity_id", "grain", "value", "n_periods", "units"]
-    assert sorted(map(tuple, a.select(*key).collect())) == sorted(map(tuple, b.select(*key).collect()))
+    got_a = sorted(map(tuple, a.select(*key).collect()))
+    assert got_a == sorted(map(tuple, b.select(*key).collect()))
