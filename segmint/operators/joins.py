@@ -26,7 +26,7 @@ def broadcast_if_small(small: DataFrame, max_rows: int) -> DataFrame:
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str,
-               how: str = "inner", max_rows: int = 5_000_000) -> DataFrame:
+               how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
     """Join a large side to a dimension, broadcasting the dimension when it is small."""
     return big.join(broadcast_if_small(small, max_rows), on=on, how=how)
 

@@ -56,7 +56,7 @@ class ProfileSpec:
     # campaign, counting the line once per listing campaign.
     catalog_match: str = "same_period"
     # Dimension sides larger than this are joined without a broadcast.
-    max_broadcast_rows: int = 5_000_000
+    max_broadcast_rows: int = 1_000_000
     # Partitions of the buyer-keyed base; None takes spark.sql.shuffle.partitions.
     # Adaptive execution can merge small partitions but never add any, so very
     # large runs set this to roughly (base size / 128 MB).
