@@ -1,0 +1 @@
+"""Column builders: the campaign calendar and line and cell measures."""

@@ -1,0 +1 @@
+"""DataFrame operators: eligibility, cells, profiles, features, outliers, segments, reports."""
