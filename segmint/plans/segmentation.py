@@ -210,7 +210,7 @@ def train_from_profiles(spark: SparkSession, profiles: DataFrame, model_root: st
     Each trained market's model replaces its previous one under
     ``model_root``; failed markets keep theirs and are reported.
     """
-    view = outlier_view(written_features(spark, profiles, spec), spec)
+    view = outlier_view(written_features(spark, profiles, spec), spec, spec.exact_fences)
     result = train_markets(spark, inliers_of(view, spec), spec)
     as_of = profiles.select(F.max("as_of_period")).first()[0]
     if result.centres.limit(1).count():

@@ -107,6 +107,9 @@ class SegmentSpec:
     quantile_accuracy: int = 10_000
     # Relative rank error of approximate quartiles (1 / accuracy).
     approx_accuracy: int = 1_000
+    # Fences from exact quartiles (default) or from the sketch alone, which
+    # skips the bracket pass for very large markets.
+    exact_fences: bool = True
     # Spark ML's k-means start is partition-dependent; a layout fixed by the
     # data (one partition per ``fit_points_per_partition`` points, at most
     # ``fit_partitions``) makes a fit repeatable.
