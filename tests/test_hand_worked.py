@@ -123,3 +123,13 @@ def test_profiles_and_dropouts(tables):
 def test_strict_window_fails_on_missing_campaign(tables):
     with pytest.raises(MissingPeriodError):
         window_inputs(tables, AS_OF, strict=True)
+
+
+def test_strict_span_fails_like_a_strict_window(tables):
+    from segmint.operators.eligibility import span_inputs
+
+    with pytest.raises(MissingPeriodError):
+        span_inputs(tables, ["201802", "201803"], strict=True)
+    lenient = span_inputs(tables, ["201802", "201803"], strict=False)
+    assert set(lenient.periods) == {"201715", "201716", "201717", "201718", "201801",
+                                    "201802", "201803"}
