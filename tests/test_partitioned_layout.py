@@ -39,3 +39,17 @@ def test_window_prunes_partitions(spark, partitioned):
     assert "PartitionFilters" in scan and "202416" in scan.split("PartitionFilters")[1]
     window = {r[0] for r in df.select("period").distinct().collect()}
     assert window <= {"202416", "202417", "202418", "202501", "202502", "202503"}
+
+
+def test_one_market_run_prunes_to_its_partitions(spark, partitioned):
+    from segmint.operators.eligibility import eligible_lines, window_inputs
+
+    inputs = window_inputs(SourceTables(spark, partitioned), "202503", countries=["CL"])
+    df = eligible_lines(inputs)
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("formatted")
+    scan = [b for b in text.getvalue().split("\n\n") if "sale_facts" in b][0]
+    filters = scan.split("PartitionFilters")[1].split("\n")[0]
+    assert "CL" in filters and "202503" in filters
+    assert {r[0] for r in df.select("country").distinct().collect()} == {"CL"}
