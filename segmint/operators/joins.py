@@ -2,8 +2,7 @@
 
 Dimension sides (catalog codes, offer types, products, per-market
 statistics) are small in practice but nothing in the data bounds them, so a
-broadcast is only requested after counting at most ``max_rows + 1`` rows of
-the side.  Beyond the bound the join is left to Spark, which picks a
+broadcast is only requested after counting the rows of the side.  Beyond the bound the join is left to Spark, which picks a
 shuffle join and lets adaptive execution split skewed keys.
 """
 
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 
 
 def fits_broadcast(small: DataFrame, max_rows: int) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows (reads at most one more)."""
-    return small.limit(max_rows + 1).count() <= max_rows
+    """True when ``small`` has at most ``max_rows`` rows (tasks send counts, not rows)."""
+    return small.count() <= max_rows
 
 
 def broadcast_if_small(small: DataFrame, max_rows: int) -> DataFrame:
