@@ -13,13 +13,15 @@ from __future__ import annotations
 
 import base64
 import heapq
+import os
 from collections.abc import Callable, Sequence
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmint.llm.batches import add_columns, column_values
@@ -27,6 +29,8 @@ from segmint.llm.batches import add_columns, column_values
 #: How the published rank files split a text into pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
 #: Rank of a pair that never merges.
 NEVER = np.iinfo(np.int64).max
 
@@ -206,3 +210,15 @@ def _encoder(content: bytes) -> Callable[[pa.Array], list[list]]:
         return [[row.astype("<u4").tobytes() for row in ids], [table.decode(row) for row in ids]]
 
     return run
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of tokens of every document, and digests of its ids and of what they decode to.
+
+    The rank file lies in the folder that the environment variable
+    ``TOKENIZER_DIR`` names.
+    """
+    documents = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
+    encoded = encode_and_decode(documents, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
