@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,6 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 #: Rows whose texts are Python objects at the same time.
 ROWS_AT_ONCE = 500
 
+#: Bytes of text that a function gets at once; a longer text comes alone.
+PART_BYTES = 12 << 20
+
 #: ASCII white space, which separates words.
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 
@@ -27,6 +32,14 @@ def text_bytes(column: pa.Array) -> Iterator[bytes]:
     return (value or b"" for value in column_values(column.cast(pa.large_binary())))
 
 
+def parts_of(batch: pa.RecordBatch, position: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where the texts or bytes of one column exceed ``PART_BYTES``."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(position)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths, dtype=np.int64) // PART_BYTES
+    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
+    return (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]))
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, lengthened until no column of ``df`` has that name in any case."""
     taken = {name.lower() for name in df.columns}
@@ -49,7 +62,7 @@ def add_columns(df: DataFrame, source: str, fields: Sequence[T.StructField],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = compute()
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole, position)):
             values = function(batch.column(position))
             arrays = [pa.array(v, field.type) for v, field in zip(values, added)]
             yield pa.RecordBatch.from_arrays(

@@ -166,7 +166,7 @@ class ByteBpe:
             pieces = split(text or "")
             rows.append(np.fromiter((vocabulary.setdefault(p, len(vocabulary)) for p in pieces), np.int32, len(pieces)))
         ids, bounds = self.encode_pieces([piece.encode() for piece in vocabulary])
-        lengths = np.diff(bounds)
+        ids, lengths = ids.astype("<u4"), np.diff(bounds)
         return [gather_ragged(ids, bounds[row], lengths[row]) for row in rows]
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -207,7 +207,7 @@ def _encoder(content: bytes) -> Callable[[pa.Array], list[list]]:
 
     def run(column: pa.Array) -> list[list]:
         ids = table.encode_batch(column_values(column))
-        return [[row.astype("<u4").tobytes() for row in ids], [table.decode(row) for row in ids]]
+        return [[row.tobytes() for row in ids], [table.decode(row) for row in ids]]
 
     return run
 
