@@ -53,9 +53,9 @@ class LanguageModel:
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The dimensions that the n-grams of ``text`` fall in, and how often."""
-    data = np.frombuffer(b" " + text.lower().encode().translate(_NOT_LETTERS) + b" ", np.uint8).astype(np.uint32)
+    words = text.lower().encode().translate(_NOT_LETTERS).split()
+    data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.uint32)
     grams = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
-    grams = grams[grams != 0x202020]
     counts = np.bincount(grams * np.uint32(2654435761) >> np.uint32(18), minlength=DIMENSIONS)
     places = np.flatnonzero(counts)
     return places, counts[places]

@@ -48,7 +48,7 @@ NOTICES = [
 #: Words of an n-gram, and n-grams of which winnowing keeps at least one.
 GRAM_WORDS = 3
 WINNOW = 2
-#: How far the words of a text may shift against a template.
+#: How far the words of a text may shift against a template, at most.
 BAND = 4
 #: Least share of a template's words that a match has.
 LEAST_COVERAGE = 0.8
@@ -106,22 +106,26 @@ class LicenseIndex:
         for place in np.flatnonzero(np.isin(grams, self.known)).tolist():
             for number, at in self.index[int(grams[place])]:
                 shifts[number].append(place - at)
-        matches = [self._align(number, words, shift) for number, found in shifts.items() for shift in _separate(found)]
+        matches = [self._align(number, words, shift) for number, found in shifts.items() for shift in _separate(found, self._band(number))]
         return self._without_overlaps([match for match in matches if match.coverage >= LEAST_COVERAGE])
 
+    def _band(self, number: int) -> int:
+        """Words that the text may shift; few for a short notice, which may follow upon itself."""
+        return min(BAND, len(self.templates[number][1]) // 2)
+
     def _align(self, number: int, words: np.ndarray, shift: int) -> Match:
         """Longest common subsequence of a template and the text beside it, within the band.
 
         A cell holds the words matched so far, the first of them and the last,
         negated, so that the largest cell is the longest and then tightest match.
         """
-        name, template = self.templates[number]
+        (name, template), band = self.templates[number], self._band(number)
         nothing = (0, 0, 0)
-        above = [nothing] * (2 * BAND + 2)
+        above = [nothing] * (2 * band + 2)
         for i, word in enumerate(template.tolist()):
             row = []
-            for j in range(2 * BAND + 1):
-                at = shift + i + j - BAND
+            for j in range(2 * band + 1):
+                at = shift + i + j - band
                 cell = max(above[j + 1], row[-1] if row else nothing)
                 if 0 <= at < len(words) and words[at] == word:
                     count, first, _ = above[j]
@@ -153,11 +157,11 @@ def gram_hashes(words: np.ndarray) -> np.ndarray:
     return np.where(known, hashes * 0x1E3779B97F4A7C15, 0)
 
 
-def _separate(shifts: list[int]) -> list[int]:
+def _separate(shifts: list[int], band: int) -> list[int]:
     """One shift for each cluster of shifts that a band covers."""
     found: list[int] = []
     for shift in sorted(shifts):
-        if not found or shift > found[-1] + BAND:
+        if not found or shift > found[-1] + band:
             found.append(shift)
     return found
 

@@ -16,6 +16,8 @@ packed as often as they occur.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -37,6 +39,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 500_000
 
+#: ASCII letters, then punctuation other than an apostrophe.
+PLAIN_WORD = re.compile(rb"([a-zA-Z]+)([!-&(-/:-@\[-^`{-~]*)")
+
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -141,22 +146,37 @@ class WordTokenizer:
     """Encodes texts word by word and remembers the words.
 
     Only for tokenizers that drop white space, where the ids of a text are
-    those of its words.
+    those of its words. Where a tokenizer also lower-cases and parts letters
+    from punctuation, plain words go to its merges at once.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        samples = [b"Plain", b"words.", b"ENDED),", b"so-", b"c++", b"aaa###"]
+        self.takes_plain = [self._plain(word) for word in samples] == self._whole(samples)
+
+    def _plain(self, word: bytes) -> list[int] | None:
+        """Ids of a plain word, or null for any other."""
+        found = PLAIN_WORD.fullmatch(word)
+        return found and [token.id for part in found.groups() if part
+                          for token in self.tokenizer.model.tokenize(part.decode().lower())]
+
+    def _whole(self, words: list[bytes]) -> list[list[int]]:
+        encoded = self.tokenizer.encode_batch([word.decode() for word in words], add_special_tokens=False)
+        return [found.ids for found in encoded]
 
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """Ids of every text."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         split = [text.split() for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        encoded = self.tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
-        self.known.update((word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(new, encoded))
+        new = {word for words in split for word in words if word not in self.known}
+        found = {word: self._plain(word) if self.takes_plain else None for word in new}
+        others = [word for word, ids in found.items() if ids is None]
+        found.update(zip(others, self._whole(others)))
+        self.known.update((word, array("I", ids).tobytes()) for word, ids in found.items())
         for words in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
