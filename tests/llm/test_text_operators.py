@@ -178,7 +178,7 @@ def test_page_text_of_broken_and_deep_pages_takes_linear_time():
 def response(body: bytes, headers: bytes = b"", **fields: str) -> bytes:
     """A made-up response record."""
     block = b"HTTP/1.1 200 OK\r\n" + headers + b"\r\n" + body
-    fields = {"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:1>", "WARC-Date": "2025-01-01T00:00:00Z"} | fields
+    fields = {"WARC_Type": "response", "WARC_Record-ID": "<urn:uuid:1>", "WARC_Date": "2025-01-01T00:00:00Z"} | fields
     return b"WARC/1.1\r\n" + "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in fields.items()).encode() + (
         f"Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
 
