@@ -2,14 +2,15 @@
 
 Jobs:
 
-* ``profile``   build one campaign's profiles (optionally ``--country`` for one
-  market, validated first) into ``<warehouse>/profiles``;
+* ``profile``   build one campaign's profiles into ``<warehouse>/profiles``;
 * ``train``     train per-market models from those profiles into
   ``<warehouse>/models``;
 * ``score``     score those profiles with the stored models into
   ``<warehouse>/segments``;
 * ``backfill``  build every campaign from ``--as-of`` to ``--last``, resuming.
 
+``--country`` limits any job to one market, which is validated first.
+
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 resources and ``spark.checkpoint.dir`` are whatever the launcher set.
 """
@@ -33,10 +34,15 @@ def parse(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--warehouse", required=True, help="folder of the output tables")
     parser.add_argument("--as-of", required=True, help="campaign YYYYCC")
     parser.add_argument("--last", help="last campaign of a backfill")
-    parser.add_argument("--country", help="profile one market only")
+    parser.add_argument("--country", help="work on one market only")
     parser.add_argument("--lenient", action="store_true",
                         help="skip window campaigns without data instead of failing")
-    return parser.parse_args(argv)
+    args = parser.parse_args(argv)
+    if args.last and args.job != "backfill":
+        parser.error("--last is for backfill only")
+    if args.lenient and args.job != "profile":
+        parser.error("--lenient is for profile only")
+    return args
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -45,27 +51,27 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"segmint-{args.job}").getOrCreate()
     base = args.warehouse.rstrip("/")
     profiles_path = f"{base}/profiles"
+    countries = None
+    if args.country:
+        profiling.validate_run_arguments(spark, args.source, args.country, args.as_of)
+        countries = [args.country]
     if args.job == "profile":
-        if args.country:
-            rows = profiling.run_country_profiles(spark, args.source, profiles_path,
-                                                  args.country, args.as_of)
-        else:
-            rows = profiling.run_profiles(spark, args.source, profiles_path, args.as_of,
-                                          strict=not args.lenient)
+        rows = profiling.run_profiles(spark, args.source, profiles_path, args.as_of,
+                                      countries=countries, strict=not args.lenient)
         logging.info("profiles written: %d", rows.count())
     elif args.job == "train":
-        profiles = profiling.read_profiles(spark, profiles_path, args.as_of)
+        profiles = profiling.read_profiles(spark, profiles_path, args.as_of, countries)
         result = segmentation.train_from_profiles(spark, profiles, f"{base}/models")
         for country, reason in sorted(result.failed.items()):
             logging.error("market %s not trained: %s", country, reason)
     elif args.job == "score":
-        profiles = profiling.read_profiles(spark, profiles_path, args.as_of)
-        rows = segmentation.run_scoring(spark, profiles, load_centres(spark, f"{base}/models"),
+        profiles = profiling.read_profiles(spark, profiles_path, args.as_of, countries)
+        rows = segmentation.run_scoring(spark, profiles, load_centres(spark, f"{base}/models", countries),
                                         f"{base}/segments")
         logging.info("segments written: %d", rows.count())
     else:
         built = storage.backfill(spark, args.source, profiles_path, args.as_of,
-                                 args.last or args.as_of)
+                                 args.last or args.as_of, country=args.country)
         logging.info("campaigns built: %s", ", ".join(built) or "none")
     return 0
 

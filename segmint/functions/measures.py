@@ -35,11 +35,6 @@ def line_revenue(net_amount: Column, fx_rate: Column) -> Column:
     return F.try_divide(net_amount.cast("double"), fx_rate.cast("double"))
 
 
-def round_measure(value: Column) -> Column:
-    """Half-up rounding to 4 places; a value too large for the measure type is NULL."""
-    return value.try_cast(MEASURE_TYPE)
-
-
 def row_total(columns: Sequence[str]) -> Column:
     """Left-to-right sum across columns with missing values counted as 0."""
     total = None
@@ -69,18 +64,3 @@ def active_periods(period: Column) -> Column:
 def units_sold(units: Column) -> Column:
     """``U``: units summed, returns netting off."""
     return F.sum(units)
-
-
-def units_per_period(units: Column, period: Column) -> Column:
-    """``pup = U / N``."""
-    return ratio(units_sold(units), active_periods(period))
-
-
-def spend_per_period(revenue: Column, period: Column) -> Column:
-    """``psp = R / N``."""
-    return ratio(F.sum(revenue), active_periods(period))
-
-
-def price_per_unit(revenue: Column, units: Column) -> Column:
-    """``ppu = R / U``: a ratio of sums, not a mean of line prices."""
-    return ratio(F.sum(revenue), units_sold(units))

@@ -16,14 +16,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LABEL = re.compile(r"^[0-9]{4}[0-9]{2}$")
+_LABEL = re.compile(r"[0-9]{6}")
 
 
 # ---------------------------------------------------------------- parameters
 
 def is_valid_label(label: str, per_year: int = 18) -> bool:
     """True for a six-digit ``YYYYCC`` label with ``CC`` in 01..per_year."""
-    if not isinstance(label, str) or not _LABEL.match(label):
+    if not isinstance(label, str) or not _LABEL.fullmatch(label):
         return False
     return 1 <= int(label[4:]) <= per_year
 

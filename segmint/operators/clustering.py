@@ -115,13 +115,23 @@ class LloydResult:
     members: dict = field(default_factory=dict)  # (country, segment) -> points
 
 
+def farthest_points(points: DataFrame, centres: DataFrame, features: Sequence[str]) -> dict:
+    """Per market, the point farthest from its nearest centre (ties by its coordinates)."""
+    place = F.struct("distance", *[F.coalesce(F.col(f), F.lit(0.0)).alias(f) for f in features])
+    found = assign_nearest(points, centres, features).groupBy("country").agg(F.max(place).alias("p"))
+    return {r["country"]: [r["p"][f] for f in features] for r in found.collect()}
+
+
 def lloyd(spark: SparkSession, points: DataFrame, centres: dict, features: Sequence[str],
-          max_steps: int = 20, tolerance: float = 1e-4) -> LloydResult:
+          max_steps: int | None = 20, tolerance: float = 1e-4, reseed: bool = False) -> LloydResult:
     """Assign-and-average steps for all markets at once.
 
     A market stops after the first step in which no centre moves more than
-    ``tolerance``; a centre with no points stays where it is.  ``points``
-    should be materialised: every step reads it once.
+    ``tolerance``; without ``max_steps`` every market goes on until then.  A
+    centre with no points stays where it is or, with ``reseed``, moves to the
+    point farthest from all centres, one centre per market and step; each
+    such move lowers the cost, so the steps end.  ``points`` should be
+    materialised: every step reads it once.
     """
     schema = centre_schema(features)
     current = dict(centres)
@@ -129,9 +139,9 @@ def lloyd(spark: SparkSession, points: DataFrame, centres: dict, features: Seque
     active = set(countries)
     iterations = {c: 0 for c in countries}
     members: dict = {}
-    for _ in range(max_steps):
-        if not active:
-            break
+    steps = 0
+    while active and (max_steps is None or steps < max_steps):
+        steps += 1
         rows = [(c, s, *v) for (c, s), v in current.items() if c in active]
         frame = spark.createDataFrame(rows, schema)
         step = lloyd_step(points.where(F.col("country").isin(sorted(active))), frame, features)
@@ -147,6 +157,15 @@ def lloyd(spark: SparkSession, points: DataFrame, centres: dict, features: Seque
             moved[key[0]] = max(moved[key[0]], shift)
             current[key] = new
             members[key] = row["members"]
+        empty = {c: s for (c, s) in sorted(current, reverse=True)
+                 if reseed and c in active and not members[(c, s)]}
+        if empty:
+            filled = [(c, s, *v) for (c, s), v in current.items() if c in empty and members[(c, s)]]
+            far = farthest_points(points.where(F.col("country").isin(sorted(empty))),
+                                  spark.createDataFrame(filled, schema), features)
+            for c, s in empty.items():
+                current[(c, s)] = far[c]
+                moved[c] = float("inf")
         for c in list(active):
             iterations[c] += 1
             if moved[c] <= tolerance:
@@ -199,24 +218,25 @@ def distinct_points(points: DataFrame, features: Sequence[str]) -> DataFrame:
 class TrainResult:
     centres: DataFrame                 # (country, segment, *features)
     failed: dict                       # country -> reason
+    trained: list = field(default_factory=list)
 
 
-def train_markets(spark: SparkSession, points: DataFrame,
-                  spec: SegmentSpec = DEFAULT_SEGMENTS) -> TrainResult:
+def train_markets(spark: SparkSession, points: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS,
+                  markets: Sequence[str] = ()) -> TrainResult:
     """Fit ``k`` centres per market on ``points`` (already free of outliers).
 
-    Markets with fewer than ``k`` distinct points, or whose polished fit
-    leaves a segment empty, are reported in ``failed`` and get no centres;
-    the other markets still train.
+    Markets with fewer than ``k`` distinct points, and those of ``markets``
+    without any, are reported in ``failed`` and get no centres; every other
+    market gets ``k`` segments that all have members.
     """
     features = list(spec.model_features)
     points = materialize(
         spark, points.select("country", "entity_id", *features).na.fill(0.0, features),
-        "fit-points")
+        "fit-points", by=("country",))
     stats = points.groupBy("country").agg(
         F.count(F.lit(1)).alias("points"),
         F.count_distinct(*features).alias("distinct_points")).collect()
-    counts = {r["country"]: r["distinct_points"] for r in stats}
+    counts = dict.fromkeys(markets, 0) | {r["country"]: r["distinct_points"] for r in stats}
     sizes = {r["country"]: r["points"] for r in stats}
     failed = {c: f"only {n} distinct inlier vectors, {spec.k} needed"
               for c, n in counts.items() if n < spec.k}
@@ -230,23 +250,18 @@ def train_markets(spark: SparkSession, points: DataFrame,
     if ready:
         with ThreadPoolExecutor(max_workers=max(1, spec.fit_parallelism)) as pool:
             for country, centres in pool.map(fit, ready):
-                if len(centres) < spec.k:
-                    failed[country] = f"k-means returned {len(centres)} centres"
-                    continue
+                # k-means may return fewer centres; a copy has no members and is placed anew
+                centres += [centres[0]] * (spec.k - len(centres))
                 for s, c in enumerate(centres):
                     initial[(country, s)] = c
-    polished = (lloyd(spark, points, initial, features, spec.polish_max_steps, 1e-9)
-                if initial else LloydResult({}, {}))
+    polished = lloyd(spark, points, initial, features, None, 1e-9, reseed=True)
     rows = []
     by_country: dict = {}
     for (country, s), c in polished.centres.items():
         by_country.setdefault(country, []).append((s, c))
     for country, items in sorted(by_country.items()):
-        if any(polished.members.get((country, s), 0) == 0 for s, _ in items):
-            failed[country] = "a segment has no members"
-            continue
         for s, c in enumerate(lexicographic_labels([c for _, c in items])):
             rows.append((country, s, *c))
     for country, reason in sorted(failed.items()):
         log.error("market %s not trained: %s", country, reason)
-    return TrainResult(spark.createDataFrame(rows, centre_schema(features)), failed)
+    return TrainResult(spark.createDataFrame(rows, centre_schema(features)), failed, sorted(by_country))

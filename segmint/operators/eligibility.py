@@ -30,6 +30,7 @@ from segmint.sources.tables import (
     MissingPeriodError,
     SourceTables,
     filter_periods,
+    present_periods,
     scan_period_window,
 )
 from segmint.spec import DEFAULT_PROFILE, LINE_COLUMNS, ProfileSpec
@@ -60,12 +61,32 @@ class WindowInputs:
         return F.broadcast(df) if self.small.get(name) else df
 
 
+def require_complete(windows: dict[str, list[str]], sales: dict[str, list[str]],
+                     catalog: dict[str, set[str]], markets) -> None:
+    """Fail when a market that sells in a window lacks sales or a catalog in one of its campaigns.
+
+    ``sales`` has the campaigns each market lacks, ``catalog`` those it has.
+    """
+    missing = []
+    for as_of, window in windows.items():
+        for market in sorted(markets):
+            without_sales = [p for p in window if p in sales.get(market, ())]
+            if len(without_sales) == len(window):
+                continue
+            without_catalog = [p for p in window if p not in catalog.get(market, ())]
+            for what, campaigns in (("sales", without_sales), ("catalog", without_catalog)):
+                if campaigns:
+                    missing.append(f"{market} at {as_of} lacks {what} of {', '.join(campaigns)}")
+    if missing:
+        raise MissingPeriodError("; ".join(missing))
+
+
 def window_inputs(tables: SourceTables, as_of: str, spec: ProfileSpec = DEFAULT_PROFILE,
                   countries=None, strict: bool = True) -> WindowInputs:
     """Read only the window campaigns of sales and catalog.
 
     With ``strict``, a market that lacks a window campaign in the sales table
-    fails the run before anything is computed.
+    or in the catalog fails the run before anything is computed.
     """
     periods = window_labels(as_of, spec.window, spec.periods_per_year)
     catalog = filter_periods(tables.catalog(), periods, countries)
@@ -76,12 +97,15 @@ def window_inputs(tables: SourceTables, as_of: str, spec: ProfileSpec = DEFAULT_
     }
     # The window check and the three size checks are small independent jobs;
     # they run concurrently.
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=5) as pool:
         scan = pool.submit(scan_period_window, tables.sales(), periods, countries, strict)
+        listed = pool.submit(present_periods, catalog) if strict else None
         small = {name: pool.submit(fits_broadcast, df, spec.max_broadcast_rows)
                  for name, df in sides.items()}
-        lines = scan.result().lines
+        lines, markets = scan.result().lines, scan.result().markets
         small = {name: future.result() for name, future in small.items()}
+    if strict:
+        require_complete({as_of: periods}, {}, listed.result(), markets)
     return WindowInputs(lines=lines, periods=periods, small=small, **sides)
 
 
@@ -89,8 +113,8 @@ def span_inputs(tables: SourceTables, as_ofs: list[str], spec: ProfileSpec = DEF
                 countries=None, strict: bool = True) -> WindowInputs:
     """Inputs covering the windows of several as-of campaigns in one read.
 
-    With ``strict``, every market with lines in a window must have all of
-    that window's campaigns.
+    With ``strict``, every market with lines in a window must have sales and
+    a catalog in all of that window's campaigns.
     """
     windows = {a: window_labels(a, spec.window, spec.periods_per_year) for a in as_ofs}
     periods = sorted({p for w in windows.values() for p in w})
@@ -100,22 +124,15 @@ def span_inputs(tables: SourceTables, as_ofs: list[str], spec: ProfileSpec = DEF
         "offers": valid_offer_types(tables.offers(), spec),
         "products": products_in_scope(tables.products(), spec),
     }
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=5) as pool:
         scan = pool.submit(scan_period_window, tables.sales(), periods, countries, False)
+        listed = pool.submit(present_periods, catalog) if strict else None
         small = {name: pool.submit(fits_broadcast, df, spec.max_broadcast_rows)
                  for name, df in sides.items()}
         scanned = scan.result()
         small = {name: future.result() for name, future in small.items()}
     if strict:
-        missing = {}
-        absent = scanned.missing
-        for as_of, window in windows.items():
-            for market, gaps in absent.items():
-                lacking = [p for p in window if p in gaps]
-                if lacking and len(lacking) < len(window):
-                    missing.setdefault(market, {})[as_of] = lacking
-        if missing:
-            raise MissingPeriodError(f"window campaigns without data: {missing}")
+        require_complete(windows, scanned.missing, listed.result(), scanned.markets)
     return WindowInputs(lines=scanned.lines, periods=periods, small=small, **sides)
 
 

@@ -34,11 +34,6 @@ def cast_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: nan_to_null(F.col(c).cast("double")) for c in columns})
 
 
-def fill_missing(df: DataFrame, columns: Sequence[str], value: float = 0.0) -> DataFrame:
-    """Missing feature values replaced by ``value`` (0 by default)."""
-    return df.na.fill(value, list(columns))
-
-
 def row_shares(df: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Each column over the row's total of ``columns``; NULL for a zero total."""
     total = row_total(columns)
@@ -60,12 +55,12 @@ def price_extents(profiles: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS,
 
 def min_max_scale(df: DataFrame, extents: DataFrame, suffixes: Sequence[str],
                   by: Sequence[str] = ("country",)) -> DataFrame:
-    """``price_<x> = (ppu_<x> - min) / (max - min)``; not clipped, NULL for an empty extent.
+    """``price_<x> = (ppu_<x> - min) / (max - min)``; not clipped, NULL for an empty or absent extent.
 
     ``extents`` has one row per market (and campaign), so it is broadcast.
     """
     keep = [*by, *[f"min_{s}" for s in suffixes], *[f"max_{s}" for s in suffixes]]
-    joined = df.join(broadcast_per_market(extents.select(*keep)), list(by), "inner")
+    joined = df.join(broadcast_per_market(extents.select(*keep)), list(by), "left")
     scaled = joined.withColumns({
         f"price_{s}": F.try_divide(F.col(f"ppu_{s}") - F.col(f"min_{s}"),
                                    F.col(f"max_{s}") - F.col(f"min_{s}"))
@@ -96,28 +91,3 @@ def segment_features(profiles: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS,
         by = [c for c in extents.columns if not c.startswith(("min_", "max_"))]
     df = min_max_scale(df, extents, brands + categories, by)
     return df.select(*ROW_KEYS, *spec.feature_columns())
-
-
-def join_feature_blocks(blocks: Sequence[DataFrame],
-                        keys: Sequence[str] = ("country", "as_of_period", "entity_id"),
-                        ) -> DataFrame:
-    """Put feature blocks of the same profiles side by side on their row keys."""
-    out = blocks[0]
-    for block in blocks[1:]:
-        out = out.join(block, list(keys), "inner")
-    return out
-
-
-def attach_statistics(df: DataFrame, stats: DataFrame,
-                      by: Sequence[str] = ("country",)) -> DataFrame:
-    """Make per-group statistics available on every row.
-
-    ``stats`` has one row per group (a market, or a market and campaign) and
-    is broadcast; with no grouping columns its single row is attached to
-    every row through a constant key.
-    """
-    if not by:
-        one = stats.limit(1).withColumn("_all_rows", F.lit(True))
-        return (df.withColumn("_all_rows", F.lit(True))
-                .join(F.broadcast(one), "_all_rows", "inner").drop("_all_rows"))
-    return df.join(broadcast_per_market(stats), list(by), "inner")

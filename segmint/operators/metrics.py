@@ -142,19 +142,3 @@ def grain_cells(cells: DataFrame, grain: str) -> DataFrame:
     """One grain's cells, its value column named after the grain."""
     return cells.where(F.col("grain") == grain).select(
         "country", "entity_id", F.col("value").alias(GRAIN_KEYS[grain]), *MEASURES)
-
-
-def positive_cells(metrics: DataFrame) -> DataFrame:
-    """Cells with units above 0 (already applied by :func:`all_cells`)."""
-    return metrics.where(F.col("units") > 0)
-
-
-def collapse_cells(metrics: DataFrame, keys: list[str], how: str = "max") -> DataFrame:
-    """One row per key with ``max`` or ``avg`` of each measure.
-
-    An identity on cells, whose keys are unique; kept for inputs that are
-    not (for example, cells of several runs stacked together).
-    """
-    agg = F.max if how == "max" else F.avg
-    measures = [c for c in metrics.columns if c not in keys]
-    return metrics.groupBy(*keys).agg(*[agg(c).alias(c) for c in measures])

@@ -164,11 +164,6 @@ def split_outliers(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flagged.where(F.col("outlier") == 0), flagged.where(F.col("outlier") == 1)
 
 
-def union_flagged(outliers: DataFrame, inliers: DataFrame) -> DataFrame:
-    """Outliers and inliers stacked back into one flagged frame."""
-    return outliers.unionByName(inliers)
-
-
 def outside_counts(long: DataFrame, fences: DataFrame,
                    by: Sequence[str] = ("country",)) -> DataFrame:
     """Per group and feature: profiles, and how many lie outside the fences."""
@@ -179,8 +174,3 @@ def outside_counts(long: DataFrame, fences: DataFrame,
         F.count(F.lit(1)).alias("profiles"),
         F.sum(outside.cast("long")).alias("outside"),
     )
-
-
-def sort_by_entity(flagged: DataFrame) -> DataFrame:
-    """Flagged rows ordered by buyer, for reports; no computed value depends on it."""
-    return flagged.orderBy(F.asc_nulls_last("entity_id"))

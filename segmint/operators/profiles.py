@@ -185,11 +185,6 @@ def profile_dropouts(cells: DataFrame) -> DataFrame:
     return flags.where(~(F.col("has_brand") & F.col("has_category") & F.col("has_cross")))
 
 
-def join_grains(brand: DataFrame, category: DataFrame, cross: DataFrame) -> DataFrame:
-    """Buyers present in three per-grain blocks (the stand-alone form of the pivot)."""
-    return brand.join(category, ENTITY_KEYS, "inner").join(cross, ENTITY_KEYS, "inner")
-
-
 def select_block(profiles: DataFrame, measure: str, grain: str,
                  spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """Row keys and one measure block of the profile, as doubles."""

@@ -195,7 +195,7 @@ def build_profiles_any_period(spark: SparkSession, source_dir: str,
 def profiles_frame(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                    spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """Profiles as a lazy plan, for callers that consume them once."""
-    inputs = window_inputs(SourceTables(spark, source_dir), as_of, spec, strict=False)
+    inputs = window_inputs(SourceTables(spark, source_dir), as_of, spec)
     return profiles_of(inputs, as_of, spec)
 
 

@@ -96,11 +96,10 @@ def window_lines_lenient(spark: SparkSession, source_dir: str, country: str = "U
 
 def filter_period_range(spark: SparkSession, source_dir: str, country: str = "CL",
                         first: str = "202415", last: str = "202502") -> DataFrame:
-    """One market's lines with ``first <= period <= last``, in campaign order.
+    """One market's lines with ``first <= period <= last``.
 
     The range is turned into its literal campaign list, which prunes the scan
     the same way on a flat file and on a period-partitioned table.
     """
     periods = labels_between(first, last, DEFAULT_PROFILE.periods_per_year)
-    lines = filter_periods(SourceTables(spark, source_dir).sales(), periods, [country])
-    return lines.orderBy("period")
+    return filter_periods(SourceTables(spark, source_dir).sales(), periods, [country])

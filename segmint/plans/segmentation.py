@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +52,7 @@ ROW_KEYS = ["country", "as_of_period", "entity_id"]
 def written_profiles(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                      spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """One campaign's profiles, written to a new table and read back."""
-    return run_profiles(spark, source_dir, fresh_dir(spark, "profiles"), as_of, spec,
-                        strict=False)
+    return run_profiles(spark, source_dir, fresh_dir(spark, "profiles"), as_of, spec)
 
 
 def written_profiles_for(spark: SparkSession, source_dir: str, as_ofs: list[str],
@@ -64,7 +65,7 @@ def written_profiles_for(spark: SparkSession, source_dir: str, as_ofs: list[str]
             out = out.unionByName(t)
         return out
     output = fresh_dir(spark, "profiles")
-    inputs = span_inputs(SourceTables(spark, source_dir), list(as_ofs), spec, strict=False)
+    inputs = span_inputs(SourceTables(spark, source_dir), list(as_ofs), spec)
     write_partitioned(build_profiles_for(inputs, list(as_ofs), spec), output)
     return read_profiles(spark, output, spec=spec).where(F.col("as_of_period").isin(list(as_ofs)))
 
@@ -211,7 +212,8 @@ def train_from_profiles(spark: SparkSession, profiles: DataFrame, model_root: st
     ``model_root``; failed markets keep theirs and are reported.
     """
     view = outlier_view(written_features(spark, profiles, spec), spec, spec.exact_fences)
-    result = train_markets(spark, inliers_of(view, spec), spec)
+    markets = [r[0] for r in profiles.select("country").distinct().collect()]
+    result = train_markets(spark, inliers_of(view, spec), spec, markets)
     as_of = profiles.select(F.max("as_of_period")).first()[0]
     if result.centres.limit(1).count():
         save_centres(result.centres, model_root, trained_as_of=as_of)
@@ -221,9 +223,9 @@ def train_from_profiles(spark: SparkSession, profiles: DataFrame, model_root: st
 def _trained(spark, source_dir, as_of, profile_spec) -> DataFrame:
     spec = SegmentSpec(profile=profile_spec)
     root = fresh_dir(spark, "models")
-    train_from_profiles(spark, written_profiles(spark, source_dir, as_of, profile_spec),
-                        root, spec)
-    return load_centres(spark, root).select("country", "segment", *spec.model_features)
+    result = train_from_profiles(
+        spark, written_profiles(spark, source_dir, as_of, profile_spec), root, spec)
+    return load_centres(spark, root, result.trained).select("country", "segment", *spec.model_features)
 
 
 def train_segments(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -251,11 +253,15 @@ def score_profiles(profiles: DataFrame, centres: DataFrame,
 def run_scoring(spark: SparkSession, profiles: DataFrame, centres: DataFrame, output: str,
                 spec: SegmentSpec = DEFAULT_SEGMENTS, extents: DataFrame | None = None,
                 mode: str = "overwrite") -> DataFrame:
-    """Score, write the segment partitions, and return the written rows."""
-    write_partitioned(score_profiles(profiles, centres, spec, extents), output, mode=mode)
-    as_ofs = [r[0] for r in profiles.select("as_of_period").distinct().collect()]
-    return read_partitioned(spark, output, segment_schema(spec)).where(
-        F.col("as_of_period").isin(as_ofs))
+    """Score, write the segment partitions, and return those of the scored markets and campaigns."""
+    scored = score_profiles(profiles, centres, spec, extents)
+    keys = profiles.join(centres.select("country").distinct(), "country", "left_semi").select(
+        "country", "as_of_period").distinct().collect()
+    if not keys:
+        return spark.createDataFrame([], segment_schema(spec))
+    write_partitioned(scored, output, mode=mode)
+    written = [(F.col("country") == c) & (F.col("as_of_period") == a) for c, a in keys]
+    return read_partitioned(spark, output, segment_schema(spec)).where(reduce(or_, written))
 
 
 def stored_centres(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -297,7 +303,8 @@ def segment_sizes(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> D
     """Buyers and share of buyers per stored segment and market."""
     scored = _scored(spark, source_dir, as_of)
     sizes = scored.groupBy("country", "segment").agg(F.count(F.lit(1)).alias("buyers"))
-    totals = scored.groupBy("country").agg(F.count(F.lit(1)).alias("scored"))
+    sizes = materialize(spark, sizes, "segment-sizes")
+    totals = sizes.groupBy("country").agg(F.sum("buyers").alias("scored"))
     segments = stored_centres(spark, source_dir).select("country", "segment").distinct()
     return (
         segments.join(sizes, ["country", "segment"], "left")
@@ -354,8 +361,6 @@ def refine_stored_centres(spark: SparkSession, source_dir: str, as_of: str = AS_
     features = list(spec.model_features)
     start = _stored_start(spark, source_dir, spec)
     inliers = materialize(spark, inliers_of(_view(spark, source_dir, as_of)), "refine-points")
-    present = {r[0] for r in inliers.select("country").distinct().collect()}
-    start = {k: v for k, v in start.items() if k[0] in present}
     result = lloyd(spark, inliers, start, features, max_steps, tolerance)
     rows = [(c, s, *v, result.iterations[c]) for (c, s), v in sorted(result.centres.items())]
     schema = "country string, segment int, " + ", ".join(
@@ -386,12 +391,10 @@ def run_profile_and_segments(spark: SparkSession, source_dir: str, warehouse: st
     rerunning the campaign replaces its partitions instead of adding rows.
     """
     base = warehouse.rstrip("/")
-    profiles = run_profiles(spark, source_dir, f"{base}/profiles", as_of, spec.profile,
-                            strict=False)
+    profiles = run_profiles(spark, source_dir, f"{base}/profiles", as_of, spec.profile)
     result = train_from_profiles(spark, profiles, f"{base}/models", spec)
-    trained = sorted(set(r[0] for r in result.centres.select("country").distinct().collect()))
-    centres = load_centres(spark, f"{base}/models", trained)
-    return run_scoring(spark, profiles.where(F.col("country").isin(trained)), centres,
+    centres = load_centres(spark, f"{base}/models", result.trained)
+    return run_scoring(spark, profiles.where(F.col("country").isin(result.trained)), centres,
                        f"{base}/segments", spec)
 
 

@@ -27,7 +27,9 @@ def save_centres(centres: DataFrame, root: str, trained_as_of: str | None = None
 
 def load_centres(spark: SparkSession, root: str,
                  countries: Iterable[str] | None = None) -> DataFrame:
-    """Centres of the stored models, optionally of some markets only."""
+    """Centres of the stored models, optionally of some markets only (none: an empty table)."""
+    if countries is not None and not list(countries):
+        return spark.createDataFrame([], CENTRE_SCHEMA).select("country", "segment", "trained_as_of", *MODEL_FEATURES)
     df = spark.read.schema(CENTRE_SCHEMA).parquet(root)
     if countries is not None:
         df = df.where(F.col("country").isin(list(countries)))

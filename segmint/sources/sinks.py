@@ -20,12 +20,15 @@ from segmint.spec import PARTITION_COLUMNS
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = PARTITION_COLUMNS,
                       mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by ``by``; ``overwrite`` replaces only written partitions."""
-    if mode not in ("overwrite", "append"):
-        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-    writer = df.hint("rebalance", *by).write.partitionBy(*by).mode(mode)
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by ``by``.
+
+    ``overwrite`` replaces only written partitions, ``replace`` the whole table.
+    """
+    if mode not in ("overwrite", "append", "replace"):
+        raise ValueError(f"mode must be 'overwrite', 'append' or 'replace', not {mode!r}")
+    writer = df.hint("rebalance", *by).write.partitionBy(*by).mode("append" if mode == "append" else "overwrite")
+    if mode != "append":
+        writer = writer.option("partitionOverwriteMode", "static" if mode == "replace" else "dynamic")
     writer.parquet(path)
 
 

@@ -76,11 +76,6 @@ def filter_periods(df: DataFrame, periods: Sequence[str],
     return out
 
 
-def filter_period_range(df: DataFrame, country: str, first: str, last: str) -> DataFrame:
-    """Rows of one market with ``first <= period <= last`` (labels order as text)."""
-    return df.where((F.col("country") == country) & F.col("period").between(first, last))
-
-
 @dataclass
 class WindowScan:
     """Lines of a campaign window and the campaigns each market lacks."""
@@ -88,6 +83,7 @@ class WindowScan:
     lines: DataFrame
     periods: list[str]
     missing: dict[str, list[str]] = field(default_factory=dict)
+    markets: set[str] = field(default_factory=set)
 
 
 def present_periods(df: DataFrame) -> dict[str, set[str]]:
@@ -127,19 +123,4 @@ def scan_period_window(table: DataFrame, periods: Sequence[str],
         if strict:
             raise MissingPeriodError(f"window campaigns without data: {message}")
         log.warning("skipping window campaigns without data: %s", message)
-    return WindowScan(lines=lines, periods=periods, missing=missing)
-
-
-def union_periods(slices: dict[tuple[str, str], DataFrame]) -> DataFrame:
-    """Stack per-market, per-campaign slices that lack their partition columns.
-
-    For tables stored one folder per campaign without partition discovery;
-    each slice is tagged with its market and campaign, repeats stay.  A
-    partitioned table is better read whole with :func:`filter_periods`.
-    """
-    tagged = [df.withColumns({"country": F.lit(c), "period": F.lit(p)})
-              for (c, p), df in slices.items()]
-    out = tagged[0]
-    for df in tagged[1:]:
-        out = out.unionByName(df)
-    return out
+    return WindowScan(lines=lines, periods=periods, missing=missing, markets=markets)

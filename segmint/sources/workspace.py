@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,13 +41,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/segmint/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once to a new table under the shared folder and read it back.
 
     Cuts the lineage of inputs that several later jobs read (an iterative
     fit, repeated statistics), computing them a single time; a lost executor
-    re-reads the table instead of recomputing its lineage.
+    re-reads the table instead of recomputing its lineage.  With ``by`` the
+    table is partitioned, so that a reader of one market reads only its files.
     """
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -120,7 +120,6 @@ class SegmentSpec:
     # every centre is its members' mean.
     fit_max_iter: int = 100
     fit_tolerance: float = 1e-9
-    polish_max_steps: int = 200
     fit_parallelism: int = 8
     profile: ProfileSpec = field(default_factory=ProfileSpec)
 
