@@ -30,7 +30,14 @@ from segmint.operators.eligibility import span_inputs
 from segmint.operators.features import price_extents as extents_of
 from segmint.operators.features import segment_features as features_of
 from segmint.operators.profiles import build_profiles_for
-from segmint.plans.profiling import ANY_PERIOD, AS_OF, read_profiles, run_profiles
+from segmint.plans.profiling import (
+    ANY_PERIOD,
+    AS_OF,
+    InvalidRunArguments,
+    read_profiles,
+    run_country_profiles,
+    run_profiles,
+)
 from segmint.sources.models import load_centres, save_centres
 from segmint.sources.sinks import read_partitioned, write_partitioned
 from segmint.sources.tables import SourceTables
@@ -401,3 +408,44 @@ def run_profile_and_segments(spark: SparkSession, source_dir: str, warehouse: st
 def profile_and_segment_run(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Profiles, per-market models and segments of one campaign in a new warehouse."""
     return run_profile_and_segments(spark, source_dir, fresh_dir(spark, "warehouse"), as_of)
+
+
+# ------------------------------------------------------------ one market
+
+class UntrainableMarketError(RuntimeError):
+    """The market of a run has too few distinct inliers for its segments."""
+
+
+def run_country_training(spark: SparkSession, source_dir: str, warehouse: str, country: str,
+                         as_of: str, spec: SegmentSpec = DEFAULT_SEGMENTS) -> DataFrame:
+    """Profile and train one market, replacing its stored model and no other."""
+    base = warehouse.rstrip("/")
+    profiles = run_country_profiles(spark, source_dir, f"{base}/profiles", country, as_of, spec.profile)
+    result = train_from_profiles(spark, profiles, f"{base}/models", spec)
+    if country not in result.trained:
+        raise UntrainableMarketError(f"market {country} at {as_of}: {result.failed.get(country, 'no profiles')}")
+    return load_centres(spark, f"{base}/models", [country])
+
+
+def train_country_run(spark: SparkSession, source_dir: str, country: str = "AR",
+                      as_of: str = TRAINING_AS_OF) -> DataFrame:
+    """The centres of one market trained on one campaign, after validating both arguments."""
+    centres = run_country_training(spark, source_dir, fresh_dir(spark, "warehouse"), country, as_of)
+    return centres.select("country", "segment", *DEFAULT_SEGMENTS.model_features)
+
+
+def run_country_scoring(spark: SparkSession, source_dir: str, warehouse: str, country: str,
+                        as_of: str, spec: SegmentSpec = DEFAULT_SEGMENTS) -> DataFrame:
+    """Profile one market and score it with its stored model, replacing only its segment rows."""
+    centres = stored_centres(spark, source_dir).where(F.col("country") == country)
+    if centres.isEmpty():
+        raise InvalidRunArguments(f"{country!r} has no stored model")
+    base = warehouse.rstrip("/")
+    profiles = run_country_profiles(spark, source_dir, f"{base}/profiles", country, as_of, spec.profile)
+    return run_scoring(spark, profiles, centres, f"{base}/segments", spec)
+
+
+def score_country_run(spark: SparkSession, source_dir: str, country: str = "CL",
+                      as_of: str = "202505") -> DataFrame:
+    """One market's segments for one campaign, after validating both arguments."""
+    return run_country_scoring(spark, source_dir, fresh_dir(spark, "warehouse"), country, as_of)

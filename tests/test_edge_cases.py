@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from segmint.functions.measures import line_revenue
 from segmint.operators.features import min_max_scale, row_shares
+from segmint.operators.profiles import pivot_grain
 from segmint.operators.outliers import (
     exact_quartiles,
     fences_wide,
@@ -16,6 +17,13 @@ from segmint.operators.outliers import (
 )
 
 
+def test_profile_measures_are_rounded_half_up(spark):
+    cells = spark.createDataFrame([("X", 1, "brand", "A", 1.00005, 2.5e-5)],
+                                  "country string, entity_id long, grain string, value string, pup double, ppu double")
+    row = pivot_grain(cells, "brand").first()
+    assert (row["pup_a"], row["ppu_a"]) == (Decimal("1.0001"), Decimal("0.0000"))
+
+
 def test_revenue_skips_zero_and_null_rates(spark):
     df = spark.createDataFrame([(Decimal("10.00"), Decimal("2.0000")),
                                 (Decimal("10.00"), Decimal("0.0000")),
