@@ -6,7 +6,7 @@ dimension is needed); none collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.functions.measures import line_revenue
@@ -62,9 +62,8 @@ def latest_period(sales: DataFrame) -> DataFrame:
 def shared_buyer_codes(sales: DataFrame) -> DataFrame:
     """Buyer codes used in more than one market, with their lines per market."""
     per_market = sales.groupBy("entity_id", "country").agg(_count().alias("lines"))
-    markets = per_market.groupBy("entity_id").agg(F.count(F.lit(1)).alias("markets"))
-    return (per_market.join(markets.where(F.col("markets") > 1), "entity_id")
-            .select("entity_id", "country", "lines", "markets"))
+    markets = _count().over(Window.partitionBy("entity_id"))
+    return per_market.withColumn("markets", markets).where(F.col("markets") > 1)
 
 
 def sale_line_quality_report(sales: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
@@ -96,7 +95,8 @@ def unlisted_sale_codes(sales: DataFrame, catalog: DataFrame,
     """Per market and campaign, lines whose code is not listed for their campaign.
 
     ``listed_elsewhere_lines`` counts those whose code another campaign of
-    the same market lists.
+    the same market lists.  Lines are counted per code before they meet the
+    catalog.
     """
     codes = valid_sale_codes(catalog, spec)
     bound = spec.max_broadcast_rows
@@ -106,15 +106,15 @@ def unlisted_sale_codes(sales: DataFrame, catalog: DataFrame,
     lines = (
         sales.where(F.col("sale_code").isNotNull()
                     & (F.col("sale_code") != spec.invalid_sale_code))
-        .select("country", "period", "sale_code")
+        .groupBy("country", "period", "sale_code").agg(_count().alias("lines"))
         .join(broadcast_if_small(listed, bound), ["country", "period", "sale_code"], "left")
         .where(F.col("own").isNull())
         .join(broadcast_if_small(anywhere, bound), ["country", "sale_code"], "left")
     )
-    elsewhere = F.coalesce(F.col("listing_periods"), F.lit(0)) > 0
+    elsewhere = F.when(F.col("listing_periods") > 0, F.col("lines")).otherwise(0)
     return lines.groupBy("country", "period").agg(
-        _count().alias("unlisted_lines"),
-        _flag_sum(elsewhere).alias("listed_elsewhere_lines"),
+        F.sum("lines").alias("unlisted_lines"),
+        F.sum(elsewhere).alias("listed_elsewhere_lines"),
     )
 
 
@@ -122,15 +122,16 @@ def duplicate_product_keys(products: DataFrame) -> DataFrame:
     """Product codes listed more than once, and whether their listings disagree.
 
     Two listings agree when brand and category are equal as stored, two
-    NULLs agreeing; the count of distinct ``(brand, category)`` pairs decides.
+    NULLs agreeing; they all agree when the smallest and the greatest
+    ``(brand, category)`` pair do.
     """
     pair = F.struct(F.col("brand"), F.col("category"))
     per_product = products.groupBy("product_id").agg(
         _count().alias("listings"),
-        F.size(F.collect_set(pair)).alias("variants"),
+        (~F.min(pair).eqNullSafe(F.max(pair))).alias("conflicting"),
     )
     return per_product.where(F.col("listings") > 1).select(
-        "product_id", "listings", (F.col("variants") > 1).alias("conflicting"))
+        "product_id", "listings", "conflicting")
 
 
 def window_periods(periods: DataFrame, n: int = 6, per_year: int = 18) -> DataFrame:
