@@ -175,9 +175,12 @@ def lloyd(spark: SparkSession, points: DataFrame, centres: dict, features: Seque
 
 # ---------------------------------------------------------------- training
 
-def lexicographic_labels(centres: Sequence[Sequence[float]]) -> list[list[float]]:
-    """Centres sorted by coordinates; a centre's position is its segment number."""
-    return [list(c) for c in sorted(tuple(c) for c in centres)]
+def in_centre_order(centres: dict) -> dict:
+    """``(country, segment) -> coordinates`` with each market's segments numbered by their coordinates."""
+    by_country: dict = {}
+    for (country, _), centre in centres.items():
+        by_country.setdefault(country, []).append(list(centre))
+    return {(country, s): c for country, found in by_country.items() for s, c in enumerate(sorted(found))}
 
 
 def fit_partition_count(points: int, spec: SegmentSpec = DEFAULT_SEGMENTS) -> int:
@@ -221,18 +224,22 @@ class TrainResult:
     trained: list = field(default_factory=list)
 
 
+def fit_points(spark: SparkSession, points: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS) -> DataFrame:
+    """Buyers and their model vectors (NULLs as 0), written once and partitioned by market."""
+    features = list(spec.model_features)
+    return materialize(spark, points.select("country", "entity_id", *features).na.fill(0.0, features),
+                       "fit-points", by=("country",))
+
+
 def train_markets(spark: SparkSession, points: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS,
                   markets: Sequence[str] = ()) -> TrainResult:
-    """Fit ``k`` centres per market on ``points`` (already free of outliers).
+    """Fit ``k`` centres per market on ``points`` (already free of outliers, see :func:`fit_points`).
 
     Markets with fewer than ``k`` distinct points, and those of ``markets``
     without any, are reported in ``failed`` and get no centres; every other
     market gets ``k`` segments that all have members.
     """
     features = list(spec.model_features)
-    points = materialize(
-        spark, points.select("country", "entity_id", *features).na.fill(0.0, features),
-        "fit-points", by=("country",))
     stats = points.groupBy("country").agg(
         F.count(F.lit(1)).alias("points"),
         F.count_distinct(*features).alias("distinct_points")).collect()
@@ -252,16 +259,14 @@ def train_markets(spark: SparkSession, points: DataFrame, spec: SegmentSpec = DE
             for country, centres in pool.map(fit, ready):
                 # k-means may return fewer centres; a copy has no members and is placed anew
                 centres += [centres[0]] * (spec.k - len(centres))
-                for s, c in enumerate(centres):
-                    initial[(country, s)] = c
-    polished = lloyd(spark, points, initial, features, None, 1e-9, reseed=True)
-    rows = []
-    by_country: dict = {}
-    for (country, s), c in polished.centres.items():
-        by_country.setdefault(country, []).append((s, c))
-    for country, items in sorted(by_country.items()):
-        for s, c in enumerate(lexicographic_labels([c for _, c in items])):
-            rows.append((country, s, *c))
+                initial |= {(country, s): c for s, c in enumerate(centres)}
+    # A point equally near two centres belongs to the smaller segment, so the
+    # centres must be means under their final numbers.
+    numbered, centres = in_centre_order(initial), None
+    while centres != numbered:
+        centres = lloyd(spark, points, numbered, features, None, 1e-9, reseed=True).centres
+        numbered = in_centre_order(centres)
     for country, reason in sorted(failed.items()):
         log.error("market %s not trained: %s", country, reason)
-    return TrainResult(spark.createDataFrame(rows, centre_schema(features)), failed, sorted(by_country))
+    rows = [(country, s, *c) for (country, s), c in sorted(centres.items())]
+    return TrainResult(spark.createDataFrame(rows, centre_schema(features)), failed, ready)

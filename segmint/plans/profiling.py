@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmint.functions.measures import active_periods, ratio, units_sold
 from segmint.functions.periods import is_valid_label
 from segmint.operators import catalog as cat
 from segmint.operators.eligibility import (
@@ -21,19 +22,23 @@ from segmint.operators.eligibility import (
     eligible_lines_any_period as eligible_any,
     window_inputs,
 )
-from segmint.operators.metrics import grain_cells
+from segmint.operators.joins import broadcast_per_market
+from segmint.operators.metrics import ENTITY_KEYS, all_cells, grain_cells
 from segmint.operators.profiles import (
     build_profiles as profiles_of,
+    grain_presence,
     pivot_grain,
+    profile_base,
     profile_cells,
     profile_coverage as coverage_of,
     profile_dropouts as dropouts_of,
     select_block,
 )
+from segmint.operators.ranks import tercile_starts
 from segmint.sources.sinks import read_partitioned, write_partitioned
 from segmint.sources.tables import SourceTables
-from segmint.sources.workspace import fresh_dir
-from segmint.spec import DEFAULT_PROFILE, ProfileSpec, profile_schema
+from segmint.sources.workspace import fresh_dir, materialize
+from segmint.spec import DEFAULT_PROFILE, MEASURE_TYPE, ProfileSpec, profile_schema
 
 AS_OF = "202503"
 ANY_PERIOD = ProfileSpec(catalog_match="any_period")
@@ -204,6 +209,31 @@ def profile_column_block(spark: SparkSession, source_dir: str, as_of: str = AS_O
     return select_block(profiles_frame(spark, source_dir, as_of), "ppu", "cross")
 
 
+def profile_totals_and_terciles(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Each profiled buyer's overall units per campaign and price per unit, with their terciles in the market.
+
+    Both are NULL for a buyer without units left after returns, and so are
+    their terciles.
+    """
+    inputs = window_inputs(SourceTables(spark, source_dir), as_of)
+    base = profile_base(inputs)
+    totals = base.groupBy(*ENTITY_KEYS).agg(
+        active_periods(F.col("period")).alias("n"), units_sold(F.col("units")).alias("u"), F.sum("revenue").alias("r"))
+    profiled = grain_presence(all_cells(base)).where("has_brand AND has_category AND has_cross")
+    sold = F.when(F.col("u") > 0, F.col("u"))
+    measures = {"pup": ratio(sold, F.col("n")), "ppu": ratio(F.col("r"), sold)}
+    rows = totals.join(profiled, ENTITY_KEYS, "left_semi").select(
+        *ENTITY_KEYS, *(value.try_cast(MEASURE_TYPE).alias(name) for name, value in measures.items()))
+    rows = materialize(spark, rows, "totals")
+    starts = tercile_starts(rows.unpivot(ENTITY_KEYS, list(measures), "measure", "value"), ["country", "measure"])
+    for name in measures:
+        of_measure = starts.where(F.col("measure") == name).drop("measure")
+        tercile = 1 + sum(F.coalesce(F.col(name) >= F.col(start), F.lit(False)).cast("int") for start in ("second", "third"))
+        rows = rows.join(broadcast_per_market(of_measure), "country", "left").withColumn(
+            f"{name}_tercile", F.when(F.col(name).isNotNull(), tercile)).drop("second", "third")
+    return rows.select("country", F.lit(as_of).alias("as_of_period"), "entity_id", "pup", "ppu", "pup_tercile", "ppu_tercile")
+
+
 class InvalidRunArguments(ValueError):
     """The market or campaign of a run is not acceptable."""
 

@@ -250,3 +250,19 @@ SELECT k.country, k.buyers_with_cells, coalesce(p.profiled, 0) AS profiled,
        coalesce(p.profiled, 0) / k.buyers_with_cells AS profiled_share
 FROM k LEFT JOIN p USING (country)
 """
+
+PROFILE_TOTALS_AND_TERCILES = f"""
+WITH t AS (
+  SELECT country, entity_id, count(DISTINCT period) AS n, sum(units) AS u,
+         sum(CASE WHEN fx_rate <> 0 THEN CAST(net_amount AS DOUBLE) / CAST(fx_rate AS DOUBLE) END) AS r
+  FROM ({ELIGIBLE_LINES}) l GROUP BY country, entity_id),
+v AS (
+  SELECT country, p.as_of_period, entity_id,
+         {_rounded("CASE WHEN u > 0 THEN CAST(u AS DOUBLE) / n END")} AS pup,
+         {_rounded("CASE WHEN u > 0 THEN r / u END")} AS ppu
+  FROM ({BUILD_PROFILES}) p JOIN t USING (country, entity_id))
+SELECT *, {", ".join(
+    f"CASE WHEN {m} IS NOT NULL THEN CAST(1 + 3 * (rank() OVER (PARTITION BY country ORDER BY {m} NULLS LAST) - 1)"
+    f" // count({m}) OVER (PARTITION BY country) AS INTEGER) END AS {m}_tercile" for m in ("pup", "ppu"))}
+FROM v
+"""

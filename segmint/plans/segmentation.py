@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmint.operators import outliers as O
@@ -23,6 +23,7 @@ from segmint.operators.clustering import (
     assign_nearest,
     clustering_cost,
     distinct_points,
+    fit_points,
     lloyd,
     train_markets,
 )
@@ -34,6 +35,7 @@ from segmint.plans.profiling import (
     ANY_PERIOD,
     AS_OF,
     InvalidRunArguments,
+    eligible_lines,
     read_profiles,
     run_country_profiles,
     run_profiles,
@@ -212,18 +214,19 @@ def training_readiness(spark: SparkSession, source_dir: str, as_of: str = AS_OF)
 # ------------------------------------------------------------ training
 
 def train_from_profiles(spark: SparkSession, profiles: DataFrame, model_root: str,
-                        spec: SegmentSpec = DEFAULT_SEGMENTS) -> TrainResult:
+                        spec: SegmentSpec = DEFAULT_SEGMENTS, extents: DataFrame | None = None) -> TrainResult:
     """Fit and store one model per market from a batch of profiles.
 
     Each trained market's model replaces its previous one under
-    ``model_root``; failed markets keep theirs and are reported.
+    ``model_root``; failed markets keep theirs and are reported.  ``extents``
+    are stored with the models.
     """
     view = outlier_view(written_features(spark, profiles, spec), spec, spec.exact_fences)
     markets = [r[0] for r in profiles.select("country").distinct().collect()]
-    result = train_markets(spark, inliers_of(view, spec), spec, markets)
+    result = train_markets(spark, fit_points(spark, inliers_of(view, spec), spec), spec, markets)
     as_of = profiles.select(F.max("as_of_period")).first()[0]
     if result.centres.limit(1).count():
-        save_centres(result.centres, model_root, trained_as_of=as_of)
+        save_centres(result.centres, model_root, as_of, extents)
     return result
 
 
@@ -388,6 +391,24 @@ def brand_penetration(spark: SparkSession, source_dir: str, as_of: str = AS_OF)
         F.avg(F.col("bought").cast("double")).alias("share"))
 
 
+def segment_top_products(spark: SparkSession, source_dir: str, as_of: str = AS_OF, top: int = 10) -> DataFrame:
+    """The products that most buyers of each segment bought in the window, net of returns.
+
+    Lines shrink to one row per buyer and product before they meet the
+    segments; ties go to the smaller product code.
+    """
+    scored = materialize(spark, _scored(spark, source_dir, as_of).select("country", "entity_id", "segment"), "segments")
+    lines = eligible_lines(spark, source_dir, as_of)
+    bought = lines.groupBy("country", "entity_id", "product_id").agg(F.sum("units").alias("units")).where("units > 0")
+    buyers = (bought.join(scored, ["country", "entity_id"]).groupBy("country", "segment", "product_id")
+              .agg(F.count(F.lit(1)).alias("buyers")))
+    order = Window.partitionBy("country", "segment").orderBy(F.desc("buyers"), "product_id")
+    best = buyers.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
+    sizes = scored.groupBy("country", "segment").agg(F.count(F.lit(1)).alias("size"))
+    return best.join(sizes, ["country", "segment"]).select(
+        "country", "segment", "position", "product_id", "buyers", (F.col("buyers") / F.col("size")).alias("share"))
+
+
 # ------------------------------------------------------------ chained run
 
 def run_profile_and_segments(spark: SparkSession, source_dir: str, warehouse: str,

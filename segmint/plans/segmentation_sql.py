@@ -5,7 +5,7 @@ stored centres from the ``segment_centres`` view.  Quartiles use
 ``quantile_cont``, which interpolates at rank ``p * (n - 1)``.
 """
 
-from segmint.plans.profiling_sql import BUILD_PROFILES, build_profiles_at
+from segmint.plans.profiling_sql import BUILD_PROFILES, ELIGIBLE_LINES, build_profiles_at
 from segmint.spec import CATEGORY_CODES, MODEL_FEATURES, PROFILED_BRANDS
 
 _B = [b.lower() for b in PROFILED_BRANDS]
@@ -194,3 +194,18 @@ GROUP BY 1, 2, 3
 def scored_at(as_of: str) -> str:
     """Scored profiles of any as-of campaign, with the stored centres."""
     return _scored(_features(build_profiles_at(as_of)))
+
+
+SEGMENT_TOP_PRODUCTS = f"""
+WITH s AS (SELECT country, entity_id, CAST(segment AS INTEGER) AS segment FROM ({_SCORED}) x),
+b AS (SELECT country, entity_id, product_id FROM ({ELIGIBLE_LINES}) l
+      GROUP BY country, entity_id, product_id HAVING sum(units) > 0),
+c AS (SELECT country, segment, product_id, count(*) AS buyers
+      FROM s JOIN b USING (country, entity_id) GROUP BY country, segment, product_id),
+z AS (SELECT country, segment, count(*) AS size FROM s GROUP BY country, segment)
+SELECT country, segment,
+       CAST(row_number() OVER (PARTITION BY country, segment ORDER BY buyers DESC, product_id) AS INTEGER) AS position,
+       product_id, buyers, CAST(buyers AS DOUBLE) / size AS share
+FROM c JOIN z USING (country, segment)
+QUALIFY position <= 10
+"""

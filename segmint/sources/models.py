@@ -14,14 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.sources.sinks import write_partitioned
-from segmint.spec import CENTRE_SCHEMA, MODEL_FEATURES
+from segmint.spec import CENTRE_SCHEMA, DEFAULT_SEGMENTS, MODEL_FEATURES, SegmentSpec
 
 
-def save_centres(centres: DataFrame, root: str, trained_as_of: str | None = None) -> None:
-    """Store the centres of every market in ``centres``, replacing those markets' models."""
+def save_centres(centres: DataFrame, root: str, trained_as_of: str | None = None,
+                 extents: DataFrame | None = None) -> None:
+    """Store the centres of every market in ``centres``, replacing those markets' models.
+
+    ``extents`` (one row per market) adds the price scaling that the model was
+    trained with to its rows, so that a model and its scaling are replaced together.
+    """
     if trained_as_of is not None:
         centres = centres.withColumn("trained_as_of", F.lit(trained_as_of))
     columns = [f.name for f in CENTRE_SCHEMA.fields]
+    if extents is not None:
+        centres = centres.join(extents, "country")
+        columns += [c for c in extents.columns if c != "country"]
     write_partitioned(centres.select(*columns), root, by=("country",), mode="overwrite")
 
 
@@ -34,3 +42,10 @@ def load_centres(spark: SparkSession, root: str,
     if countries is not None:
         df = df.where(F.col("country").isin(list(countries)))
     return df.select("country", "segment", "trained_as_of", *MODEL_FEATURES)
+
+
+def load_price_extents(spark: SparkSession, root: str, spec: SegmentSpec = DEFAULT_SEGMENTS) -> DataFrame:
+    """The price scaling stored with the models: ``min_<x>`` and ``max_<x>`` of every market."""
+    suffixes = [c.removeprefix("price_") for c in spec.price_columns()]
+    columns = [f"{end}_{s} double" for s in suffixes for end in ("min", "max")]
+    return spark.read.schema(", ".join(["country string", *columns])).parquet(root).distinct()
