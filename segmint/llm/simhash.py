@@ -13,7 +13,8 @@ fingerprints that meet under a key pass on a spanning forest of their links,
 never all pairs. A key that many share is dealt out in blocks.
 
 A null, empty or blank text has fingerprint zero and is linked like any other.
-Rows without a document id get a fingerprint and no group.
+Rows without a document id get a fingerprint and no group. Rows that repeat an
+id are one document, which is linked by each of its texts.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +40,8 @@ BITS = 64
 #: Words of a shingle, and the bits in which linked fingerprints may differ.
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+#: Shingles of a text whose hashes are held at the same time.
+SHINGLES_AT_ONCE = 50_000
 #: Fingerprints under one key that a task compares with each other.
 BLOCK = 1000
 #: What making and shuffling one key costs, in comparisons of two fingerprints.
@@ -54,14 +57,21 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     if not words:
         return 0
+    width = min(shingle_words, len(words))
+    shingles = len(words) - width + 1
+    ones = sum(_bits_set(words[start : min(start + SHINGLES_AT_ONCE, shingles) + width - 1], width)
+               for start in range(0, shingles, SHINGLES_AT_ONCE))
+    return int(np.packbits(2 * ones > shingles, bitorder="little").view("<i8")[0])
+
+
+def _bits_set(words: list[bytes], width: int) -> np.ndarray:
+    """For each bit, how many hashes of the shingles of ``words`` have it set."""
     joined = b" ".join(words)
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    width = min(shingle_words, len(words))
     starts = np.append(0, ends[:-1] + 1)[: len(words) - width + 1]
     spans = zip(starts.tolist(), ends[width - 1 :].tolist())
     hashes = np.fromiter((xxhash.xxh64_intdigest(joined[a:b], 42) for a, b in spans), "<u8", len(starts))
-    ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
+    return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
 
 
 def with_fingerprints(df: DataFrame, name: str, text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -229,6 +239,14 @@ def _forest(rows: np.ndarray, max_bits: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(vertex[tied]), pa.array(vertex[root][tied])], ["a", "b"])
 
 
+def links_of_repeated_ids(rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between a document that has several fingerprints and the vertex of each."""
+    several = rows.groupBy("doc_id").agg(
+        F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low <> high")
+    return rows.join(several, "doc_id", "left_semi").join(distinct, "fingerprint").select(
+        F.col("doc_id").alias("a"), F.col("vertex").alias("b"))
+
+
 def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``df``.
@@ -242,7 +260,8 @@ def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("vertex")).dropna()
     distinct = materialize(df.sparkSession, distinct, "fingerprints")
     parts = plan_parts(bit_counts(distinct), distinct.count(), max_bits)
-    components = connected_components(find_links(distinct, parts, max_bits))
+    links = find_links(distinct, parts, max_bits).union(links_of_repeated_ids(rows, distinct))
+    components = connected_components(links)
     groups = distinct.join(components, "vertex", "left").select(
         "fingerprint", F.coalesce("component", "vertex").alias("component_id"))
     return rows.join(groups, "fingerprint", "left").select(
@@ -254,14 +273,18 @@ def drop_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """The row of ``df`` with the smallest id of every group, with its columns as they were.
 
     Rows that repeat an id are one document, of which one row stays. Rows
-    without an id stay.
+    without an id stay. Only the ids of copies and repeated ids are looked up,
+    so texts are not shuffled while those are few.
     """
     groups = near_duplicate_groups(df, doc_id, text, shingle_words, max_bits)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id))
-    place = free_name(df, "place")
-    order = Window.partitionBy(doc_id).orderBy(F.xxhash64(text))
-    return (df.join(copies, doc_id, "left_anti").withColumn(place, F.row_number().over(order))
-            .where(F.col(doc_id).isNull() | (F.col(place) == 1)).select(df.columns))
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
+    ids = materialize(df.sparkSession, ids.where("rows > 1 OR doc_id <> component_id"), "copies")
+    single = join_small(df, ids.select(F.col("doc_id").alias(doc_id)), doc_id, "left_anti")
+    repeated = ids.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id))
+    row = free_name(df, "whole_row")
+    first = join_small(df, repeated, doc_id, "left_semi").groupBy(doc_id).agg(
+        F.min_by(F.struct(*(df[name] for name in df.columns)), F.xxhash64(text)).alias(row))
+    return single.select(df.columns).union(first.select(f"{row}.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

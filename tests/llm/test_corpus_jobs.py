@@ -122,6 +122,17 @@ def test_one_row_of_every_group_stays(spark, documents, no_documents):
     assert simhash.drop_near_duplicates(no_documents).count() == 0
 
 
+def test_a_document_with_several_texts_links_the_copies_of_each(spark):
+    one, other, third = (" ".join(f"{stem}{n}" for n in range(60)) for stem in ("ash", "birch", "cedar"))
+    rows = spark.createDataFrame(
+        [(3, one), (5, one), (5, other), (7, other), (8, third), (8, third), (None, third), (None, one)],
+        "doc_id long, text string")
+    groups = {(row.doc_id, row.component_id) for row in simhash.near_duplicate_groups(rows).collect()}
+    assert groups == {(3, 3), (5, 3), (7, 3), (8, 8), (None, None)}
+    kept = simhash.drop_near_duplicates(rows).collect()
+    assert sorted((row.doc_id or 0, row.text) for row in kept) == sorted([(0, third), (0, one), (3, one), (8, third)])
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     pick = np.random.default_rng(4)
     vectors = pick.normal(0, 0.3, (400, 20)).round(1)

@@ -127,6 +127,13 @@ def test_fingerprints_against_a_plain_count():
         assert simhash.simhash(text.encode()) % (1 << 64) == slow_simhash(text)
 
 
+def test_simhash_of_a_long_text_is_the_same_in_parts(monkeypatch):
+    text = " ".join(f"w{n * n % 97}" for n in range(500))
+    for at_once in (1, 7, 496, 497, 498):
+        monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", at_once)
+        assert simhash.simhash(text.encode()) % (1 << 64) == slow_simhash(text)
+
+
 @pytest.mark.parametrize("total", [0, 1e3, 1e7, 1e10])
 def test_thresholds_find_every_pair_within_the_limit(total):
     both = np.full((64, 64), total / 4)
