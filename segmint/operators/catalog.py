@@ -82,6 +82,9 @@ def known_market_codes(catalog: DataFrame, markets: DataFrame,
 
 
 def window_code_copies(codes: DataFrame) -> DataFrame:
-    """Per ``(country, sale_code)``, how many campaigns of ``codes`` list it."""
-    return codes.groupBy("country", "sale_code").agg(
-        F.count_distinct("period").cast("int").alias("copies"))
+    """Per ``(country, sale_code)``, the campaigns of ``codes`` that list it and their number.
+
+    ``codes`` holds the campaigns of a window, so ``listed_in`` is short.
+    """
+    listed = codes.groupBy("country", "sale_code").agg(F.collect_set("period").alias("listed_in"))
+    return listed.withColumn("copies", F.size("listed_in"))

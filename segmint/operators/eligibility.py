@@ -161,7 +161,8 @@ def eligible_lines_any_period(inputs: WindowInputs,
     """Window lines matched to the catalog on code alone.
 
     ``copies`` is the number of window campaigns of the market listing the
-    code; lines whose code no window campaign lists drop out.
+    code, ``own_listing`` tells whether the line's own campaign is one of
+    them; lines whose code no window campaign lists drop out.
     """
     products = inputs.products.select("product_id", "brand", "category_code")
     copies = window_code_copies(inputs.codes)
@@ -170,7 +171,8 @@ def eligible_lines_any_period(inputs: WindowInputs,
         .join(inputs.side("offers"), ["country", "offer_type"], "left_semi")
         .join(inputs.side("codes", copies), ["country", "sale_code"], "inner")
         .join(inputs.side("products", products), "product_id", "inner")
-        .select(*ELIGIBLE_COLUMNS, "copies")
+        .select(*ELIGIBLE_COLUMNS, "copies",
+                F.array_contains("listed_in", F.col("period")).alias("own_listing"))
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmint.operators.eligibility import (
+    ELIGIBLE_COLUMNS,
     WindowInputs,
     eligible_lines,
     eligible_lines_any_period,
@@ -50,19 +51,20 @@ def profile_base(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE) -> D
 
     Under the ``any_period`` rule the category and cross grains see every
     window listing of a code, weighted by its ``copies``, while the brand
-    grain keeps the same-campaign rule; the two line sets are tagged and
-    aggregated together.
+    grain keeps the same-campaign rule.  The sales are read once: a line
+    gives one tagged row for each of the two rules it meets.
     """
-    same = eligible_lines(inputs, spec)
     if spec.catalog_match == "same_period":
-        return cell_base(same, partitions=spec.buyer_partitions)
+        return cell_base(eligible_lines(inputs, spec), partitions=spec.buyer_partitions)
     if spec.catalog_match != "any_period":
         raise ValueError(f"unknown catalog_match {spec.catalog_match!r}")
-    brand_lines = (same.where(F.col("brand").isin(list(spec.brands)))
-                   .withColumns({"grains": F.lit(BRAND_GRAIN), "copies": F.lit(1)}))
-    other_lines = eligible_lines_any_period(inputs, spec).withColumn(
-        "grains", F.lit(OTHER_GRAINS))
-    return cell_base(brand_lines.unionByName(other_lines), weight=F.col("copies"),
+    lines = eligible_lines_any_period(inputs, spec)
+    other = F.struct(F.lit(OTHER_GRAINS).alias("grains"), F.col("copies").alias("copies"))
+    brand = F.struct(F.lit(BRAND_GRAIN).alias("grains"), F.lit(1).alias("copies"))
+    for_brand = F.col("own_listing") & F.col("brand").isin(list(spec.brands))
+    tagged = lines.select(*ELIGIBLE_COLUMNS, F.inline(
+        F.when(for_brand, F.array(other, brand)).otherwise(F.array(other))))
+    return cell_base(tagged, weight=F.col("copies"),
                      partitions=spec.buyer_partitions)
 
 

@@ -84,7 +84,7 @@ def eligible_lines_any_period(spark: SparkSession, source_dir: str,
                               as_of: str = AS_OF) -> DataFrame:
     """Window lines matched to the catalog on code alone, with their listing count."""
     inputs = window_inputs(SourceTables(spark, source_dir), as_of, strict=False)
-    return eligible_any(inputs)
+    return eligible_any(inputs).drop("own_listing")
 
 
 def eligibility_funnel(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -9,6 +9,7 @@ from segmint.operators.profiles import build_profiles
 from segmint.plans import profiling, segmentation
 from segmint.sources.tables import SourceTables
 from segmint.sources.workspace import fresh_dir
+from segmint.spec import ProfileSpec
 
 
 def _plan(df) -> str:
@@ -34,6 +35,12 @@ def test_profile_plan_reads_sales_once_with_pushed_filters(spark, sf001):
     assert "SortMergeJoin" not in plan
 
 
+def test_any_period_plan_reads_sales_once(spark, sf001):
+    spec = ProfileSpec(catalog_match="any_period")
+    plan = _plan(build_profiles(window_inputs(SourceTables(spark, sf001), "202503", spec), "202503", spec))
+    assert len(re.findall(r"Location: .*sale_facts", plan)) == 1
+
+
 def test_scoring_plan_broadcasts_centres_and_has_no_python(spark, sf001):
     profiles = profiling.run_profiles(spark, sf001, fresh_dir(spark, "plan-profiles"), "202503",
                                       strict=False)
@@ -44,8 +51,6 @@ def test_scoring_plan_broadcasts_centres_and_has_no_python(spark, sf001):
 
 
 def test_shuffle_join_fallback_gives_the_same_profiles(spark, sf001):
-    from segmint.spec import ProfileSpec
-
     tables = SourceTables(spark, sf001)
     no_broadcast = ProfileSpec(max_broadcast_rows=0)
     inputs = window_inputs(tables, "202503", no_broadcast, strict=False)
