@@ -55,9 +55,10 @@ LEAST_VARIANCE = np.square(list(FEATURES.values()))
 REJECT_BEYOND = 33.4
 REWEIGHT_BEYOND = 11.14
 #: Share of a group's rows in its least-spread subset, and the factor that
-#: makes the covariance of that subset fit normal data.
-SUBSET_SHARE = 0.75
-CONSISTENCY = 1.49
+#: makes the covariance of that subset fit normal data. With half the rows the
+#: estimate stands as long as fewer than half of the documents are junk.
+SUBSET_SHARE = 0.5
+CONSISTENCY = 2.11
 
 #: Rows of a group that one task estimates together.
 GROUP_ROWS = 1000

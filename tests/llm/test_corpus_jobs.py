@@ -54,6 +54,14 @@ def test_quality_keeps_usual_texts_and_their_columns(documents, no_documents):
     assert quality.keep_usual_texts(no_documents).count() == 0
 
 
+def test_alike_junk_in_two_fifths_of_a_source_is_rejected(spark):
+    clean = [row for row in made_up_documents()[:300] if row[2] == "en"]
+    # made-up junk: the words of a clean text with symbols after each
+    junk = [(1000 + i, " ".join(f"{w}#$%" for w in row[1].split()), *row[2:]) for i, row in enumerate(clean[:100])]
+    documents = spark.createDataFrame([(*row[:3], "spammy", *row[4:]) for row in clean + junk], DOCUMENTS)
+    assert sorted(row.doc_id for row in quality.keep_usual_texts(documents).collect()) == [row[0] for row in clean]
+
+
 def test_languages_of_held_out_texts(documents, no_documents):
     model = language.learn_languages(documents.where("doc_id % 5 <> 0"))
     found = language.identify_languages(documents, model).where("doc_id < 300").collect()
