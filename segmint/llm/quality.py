@@ -40,12 +40,13 @@ STATISTICS = T.StructType([T.StructField(name, T.LongType()) for name in (
 
 #: The transformed statistics, and for each the least standard deviation that
 #: counts as usual. Most clean texts have no symbol and no repeated line, so
-#: without it the slightest trace of either would be an outlier.
+#: without it the slightest trace of either would be an outlier. Where the other
+#: texts of a source repeat nothing, a text is rejected from 58% repeated lines on.
 FEATURES = {
     "log(try_divide(word_chars, n_words))": 0.1,
     "log1p(10 * try_divide(n_symbols, n_words))": 0.25,
-    "try_divide(n_dup_lines, n_lines)": 0.15,
-    "try_divide(n_repeat_words, n_words)": 0.15,
+    "try_divide(n_dup_lines, n_lines)": 0.1,
+    "try_divide(n_repeat_words, n_words)": 0.1,
 }
 LEAST_VARIANCE = np.square(list(FEATURES.values()))
 

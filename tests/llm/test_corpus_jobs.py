@@ -62,6 +62,18 @@ def test_alike_junk_in_two_fifths_of_a_source_is_rejected(spark):
     assert sorted(row.doc_id for row in quality.keep_usual_texts(documents).collect()) == [row[0] for row in clean]
 
 
+def test_a_page_of_repeated_short_lines_is_rejected(spark):
+    rows = [row for row in made_up_documents()[:300] if row[2] == "en"]
+    # a made-up page: a few long lines, and between them four times as many that repeat
+    words = rows[0][1].split()
+    long_lines = [" ".join(words[i : i + 12]) for i in range(0, 120, 12)]
+    page = "\n".join(f"{line}\nReply\nShare\nReply\nShare" for line in long_lines)
+    n_words, _, _, n_lines, n_dup_lines, n_repeat_words = quality.text_statistics(page.encode())
+    assert n_dup_lines / n_lines < 0.86 and n_repeat_words / n_words < 0.5
+    documents = spark.createDataFrame([*rows, (1000, page, *rows[0][2:])], DOCUMENTS)
+    assert sorted(row.doc_id for row in quality.keep_usual_texts(documents).collect()) == [row[0] for row in rows]
+
+
 def test_languages_of_held_out_texts(documents, no_documents):
     model = language.learn_languages(documents.where("doc_id % 5 <> 0"))
     found = language.identify_languages(documents, model).where("doc_id < 300").collect()
