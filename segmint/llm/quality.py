@@ -10,8 +10,9 @@ to the estimate. So all documents count, and a source with a third of them is
 as many tasks as it needs.
 
 Null or empty texts have zero in every statistic and fail the limits. A null
-language or source is a value of its own. Where a language has too few
-documents to estimate from, only the limits judge.
+language or source is a value of its own. A source with few documents is judged
+by the estimate of its language, and a language with few by that of all
+languages, without the length of words, which differs between languages.
 """
 
 from __future__ import annotations
@@ -63,8 +64,11 @@ CONSISTENCY = 2.11
 
 #: Rows of a group that one task estimates together.
 GROUP_ROWS = 1000
-#: Documents from which on a language and source has an estimate of its own.
+#: Documents from which on a language, or a source in it, has an estimate of its own.
 MIN_DOCUMENTS = 50
+#: Stands for the source in the estimate over all languages, and the variance of
+#: word length there, which leaves that length without weight.
+EVERYWHERE, ANY_LENGTH = "*", 1e9
 
 
 def text_statistics(text: bytes) -> tuple[int, ...]:
@@ -172,6 +176,7 @@ def _centres_and_precisions(parts):
         centre = part[SUMS[1 : WIDTH + 1]].to_numpy() / rows
         scatter = (part[SUMS[WIDTH + 1 :]].to_numpy() / rows).reshape(-1, WIDTH, WIDTH)
         scatter = scatter - centre[:, :, None] * centre[:, None, :] + np.diag(LEAST_VARIANCE)
+        scatter[part["source"].to_numpy() == EVERYWHERE, 0, 0] += ANY_LENGTH
         values = np.hstack([centre, np.linalg.inv(scatter).reshape(-1, WIDTH**2)])
         yield pd.concat([part[["language", "source", "rows"]], pd.DataFrame(values, part.index, ESTIMATE)], axis=1)
 
@@ -194,17 +199,17 @@ def measured_table(df: DataFrame, text: str = "text", language: str = "lang", so
 def usual_texts(measured: DataFrame) -> DataFrame:
     """The MCD estimate for every language and source of a ``measured_table``.
 
-    A source with few documents gets the estimate of its language; languages
-    with few documents are absent.
+    A source with few documents gets the estimate of its language, and a
+    language with few documents that of all languages.
     """
     features = F.expr(f"transform(array({', '.join(FEATURES)}), x -> double(x))")
-    # a row counts for its source and, under a null source, for its language
-    points = measured.where(f"NOT {BASE_FAILED}").select(
-        "language", F.explode(F.array("source_name", F.lit(None))).alias("source_name"), "row", features.alias("features"))
-    points = points.select("language", F.coalesce(F.concat(F.lit("="), "source_name"), F.lit("")).alias("source"),
-                           "row", "features")
+    # a row counts for its source, for its language and for all languages
+    places = F.expr(f"""array(struct(language, '=' || source_name AS source), struct(language, '' AS source),
+                              struct('' AS language, '{EVERYWHERE}' AS source))""")
+    points = measured.where(f"NOT {BASE_FAILED}").select(F.explode(places).alias("place"), "row", features.alias("features"))
+    points = points.select("place.*", "row", "features")
     sizes = points.groupBy("language", "source").agg(F.count("*").alias("size"))
-    points = join_small(points, sizes.where(F.col("size") >= MIN_DOCUMENTS), ["language", "source"])
+    points = join_small(points, sizes.where((F.col("size") >= MIN_DOCUMENTS) | (F.col("source") == EVERYWHERE)), ["language", "source"])
     groups = points.withColumn("part", F.expr(f"pmod(xxhash64(row), ceil(size / {GROUP_ROWS}))"))
     sums = groups.groupBy("language", "source", "part").applyInPandas(
         _subset_sums, f"language string, source string, {_doubles(SUMS)}")
@@ -213,11 +218,12 @@ def usual_texts(measured: DataFrame) -> DataFrame:
         _centres_and_precisions, f"language string, source string, rows double, {_doubles(ESTIMATE)}")
     estimates = materialize(measured.sparkSession, estimates.select(
         "language", "source", F.struct(*ESTIMATE).alias("estimate")), "usual-texts")
-    own = estimates.where("source <> ''").select("language", F.expr("substring(source, 2)").alias("source_name"), "estimate")
+    own = estimates.where("source LIKE '=%'").select("language", F.expr("substring(source, 2)").alias("source_name"), "estimate")
     whole = estimates.where("source = ''").select("language", F.col("estimate").alias("of_language"))
-    known = measured.select("language", "source_name").distinct()
-    return (known.join(whole, "language").join(own, ["language", "source_name"], "left")
-            .select("language", "source_name", F.coalesce("estimate", "of_language").alias("estimate")))
+    everywhere = estimates.where(F.col("source") == EVERYWHERE).select(F.col("estimate").alias("of_all"))
+    known = measured.select("language", "source_name").distinct().crossJoin(F.broadcast(everywhere))
+    return (known.join(whole, "language", "left").join(own, ["language", "source_name"], "left")
+            .select("language", "source_name", F.coalesce("estimate", "of_language", "of_all").alias("estimate")))
 
 
 def distance_from_usual() -> Column:

@@ -74,6 +74,16 @@ def test_a_page_of_repeated_short_lines_is_rejected(spark):
     assert sorted(row.doc_id for row in quality.keep_usual_texts(documents).collect()) == [row[0] for row in rows]
 
 
+def test_outliers_of_a_rare_language_are_rejected_and_its_usual_texts_kept(spark):
+    rows = made_up_documents()[:300]
+    # a made-up language of long words with few texts, and one of them with symbols throughout
+    rare = [(1000 + i, " ".join(w * 4 for w in row[1].split()), "xx", *row[3:]) for i, row in enumerate(rows[:9])]
+    junk = (2000, " ".join(f"{w}#$%" for w in rare[0][1].split()), *rare[0][2:])
+    for others in (rows, []):
+        kept = quality.keep_usual_texts(spark.createDataFrame([*others, *rare, junk], DOCUMENTS))
+        assert sorted(row.doc_id for row in kept.collect()) == [row[0] for row in [*others, *rare]]
+
+
 def test_languages_of_held_out_texts(documents, no_documents):
     model = language.learn_languages(documents.where("doc_id % 5 <> 0"))
     found = language.identify_languages(documents, model).where("doc_id < 300").collect()
