@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.llm.batches import free_name
+from segmint.operators.joins import join_small
 from segmint.sources.workspace import materialize
 
 BLOCK, ALLOW = "block", "allow"
@@ -52,7 +53,7 @@ RULES = (
 #: Words in the host of an unwanted URL.
 UNWANTED_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
 
-#: Labelled URLs to train on, at most about this many.
+#: Labelled URLs to train the trees on, at most about this many.
 SAMPLE_URLS = 100_000
 #: Trees, and how deep they are.
 TREES, TREE_DEPTH = 10, 4
@@ -111,14 +112,15 @@ def _lexical(df: DataFrame) -> DataFrame:
         f"suffix_{labels}": F.substring_index("host", ".", -labels) for labels in SUFFIX_LABELS})
 
 
-def _assembled(df: DataFrame, model: UrlModel) -> DataFrame:
-    """Add the suffix statistics, which a bounded sample made, and put all features in a vector."""
+def _assembled(df: DataFrame, model: UrlModel, counted: str = "all") -> DataFrame:
+    """Add the share blocked of each suffix among ``all`` labelled URLs or the ``other`` half, and put all features in a vector."""
     names = []
     for labels in SUFFIX_LABELS:
         names.append(f"blocked_{labels}")
+        share = (F.col(f"{counted}_blocked") + PRIOR_URLS * model.blocked_share) / (F.col(f"{counted}_urls") + PRIOR_URLS)
         own = model.suffixes.where(F.col("labels") == labels).select(
-            F.col("suffix").alias(f"suffix_{labels}"), F.col("blocked").alias(names[-1]))
-        df = df.join(F.broadcast(own), f"suffix_{labels}", "left")
+            F.col("suffix").alias(f"suffix_{labels}"), share.alias(names[-1]))
+        df = join_small(df, own, f"suffix_{labels}", "left")
     df = df.fillna(model.blocked_share, names)
     return VectorAssembler(inputCols=[*FEATURES, *names], outputCol="features").transform(df)
 
@@ -126,27 +128,30 @@ def _assembled(df: DataFrame, model: UrlModel) -> DataFrame:
 def train_url_model(labelled: DataFrame, sample_urls: int = SAMPLE_URLS) -> UrlModel:
     """Learn from the columns ``url`` and ``blocked`` (boolean, null where unknown).
 
-    One half of a bounded sample gives the suffix statistics, the other half
-    trains the trees, so that they see suffixes as they will be for new URLs.
+    All labelled URLs count for the suffix statistics. The trees are trained on
+    a bounded sample of one half, beside the statistics of the other half: these
+    hold no label of the URLs to train on, which would give the answer away.
     """
     spark = labelled.sparkSession
-    labelled = labelled.where("blocked IS NOT NULL").select("url", F.col("blocked").cast("double").alias("label"))
-    total = labelled.count()
-    rows = labelled.withColumn("pick", F.rand(42)).where(F.col("pick") * total < sample_urls)
-    rows = _lexical(rows.withColumns({"host": host_of("url"), "path": path_of("url"), "for_trees": F.rand(43) < 0.5}))
-    rows = materialize(spark, rows, "labelled-urls")
-    share = rows.agg(F.avg("label")).first()[0]
-    if share in (None, 0.0, 1.0):
-        return UrlModel(share or 0.0)
-    suffixes = F.explode(F.array(*(F.struct(F.lit(labels).alias("labels"), F.col(f"suffix_{labels}").alias("suffix"))
-                                   for labels in SUFFIX_LABELS))).alias("of")
-    blocked = (F.sum("label") + PRIOR_URLS * share) / (F.count("*") + PRIOR_URLS)
-    suffixes = rows.where("NOT for_trees").select("label", suffixes).groupBy("of.labels", "of.suffix").agg(
-        blocked.alias("blocked"))
-    model = UrlModel(share, materialize(spark, suffixes, "url-suffixes"))
-    training = materialize(spark, _assembled(rows.where("for_trees"), model).select("features", "label"), "url-features")
+    labelled = labelled.where("blocked IS NOT NULL").select(
+        "url", F.col("blocked").cast("double").alias("label"), F.expr("xxhash64(url) % 2 = 0").alias("for_trees"))
+    suffixes = F.explode(F.array(*(
+        F.struct(F.lit(labels).alias("labels"), F.substring_index("host", ".", -labels).alias("suffix"))
+        for labels in SUFFIX_LABELS))).alias("of")
+    other = F.when(~F.col("for_trees"), F.col("label"))
+    suffixes = labelled.withColumn("host", host_of("url")).select("label", "for_trees", suffixes)
+    suffixes = materialize(spark, suffixes.groupBy("of.labels", "of.suffix").agg(
+        F.sum("label").alias("all_blocked"), F.count("label").alias("all_urls"),
+        F.coalesce(F.sum(other), F.lit(0.0)).alias("other_blocked"), F.count(other).alias("other_urls")), "url-suffixes")
+    total, blocked = suffixes.where(F.col("labels") == SUFFIX_LABELS[0]).agg(F.sum("all_urls"), F.sum("all_blocked")).first()
+    if not total or blocked in (0, total):
+        return UrlModel(blocked / total if total else 0.0)
+    model = UrlModel(blocked / total, suffixes)
+    rows = labelled.where("for_trees").where(F.rand(42) * total < sample_urls)
+    rows = _lexical(rows.withColumns({"host": host_of("url"), "path": path_of("url")}))
+    training = materialize(spark, _assembled(rows, model, "other").select("features", "label"), "url-features")
     if training.select("label").distinct().count() < 2:
-        return UrlModel(float(round(share)))
+        return UrlModel(float(round(model.blocked_share)))
     model.trees = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, seed=42).fit(training.coalesce(4))
     return model
 

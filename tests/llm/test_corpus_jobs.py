@@ -200,6 +200,16 @@ def test_urls_by_rule_and_by_looks(spark):
     assert urls.judge_urls(df, alike).where("rule IS NULL AND verdict <> 'allow'").count() == 0
 
 
+def test_every_labelled_site_counts_beyond_the_sample(spark):
+    # sites that look alike and have five made-up labels each; one site in three is unwanted
+    labelled = spark.range(15_000).selectExpr(
+        "concat('https://www.s', substring(md5(string(id % 3000)), 1, 8), '.com/', 10000 + id) AS url", "id % 3 = 0 AS blocked")
+    model = urls.train_url_model(labelled, sample_urls=1500)
+    new = labelled.selectExpr("concat(url, '1') AS url", "blocked").distinct()
+    wrong = urls.judge_urls(new, model).where("blocked <> (verdict = 'block')")
+    assert wrong.count() == 0
+
+
 def test_packed_pieces_carry_the_columns_and_license_rows_too(documents, no_documents):
     pieces = packing.pack_documents(documents, TOKENIZER)
     assert pieces.columns[:5] == ["doc_id", "lang", "source", "n_chars", "Kept"]
