@@ -27,8 +27,16 @@ from segmint.llm.batches import add_columns, column_values
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their closing tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("head title script style template noscript iframe noembed noframes object audio video canvas svg math "
-                   "datalist select textarea".split())
+HIDDEN = frozenset("head title script style template noscript iframe noembed noframes object audio video canvas "
+                   "datalist".split())
+#: What is not shown inside a drawing or formula; elsewhere these names mean nothing.
+HIDDEN_INSIDE = {
+    "svg": frozenset("defs desc metadata symbol clippath mask pattern marker".split()),
+    "math": frozenset("annotation annotation-xml mphantom".split()),
+}
+#: Elements of drawings and formulas with a line of their own, and those whose parts stand apart.
+OWN_LINE = frozenset("text mtr mlabeledtr".split())
+APART = frozenset("mfrac mtr mlabeledtr".split())
 #: Blocks with a blank line around them, and those with a line break only.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 BLOCKS = SPACED | frozenset("address article aside body caption center dd details dialog div dt fieldset figcaption footer "
@@ -47,10 +55,11 @@ IMPLIED_ENDS = {
     "tr": (frozenset(["tr", "caption", "colgroup"]), frozenset(["table"])),
     **dict.fromkeys(_ROW_GROUPS, (_ROW_GROUPS | {"caption", "colgroup"}, frozenset(["table"]))),
     "option": (frozenset(["option"]), frozenset("select datalist".split())),
+    "optgroup": (frozenset("option optgroup".split()), frozenset(["select"])),
     "body": (frozenset(["head"]), frozenset()),
 }
 #: Elements that keep a tag inside them from ending anything outside.
-SCOPES = frozenset("table td th caption button object template html".split())
+SCOPES = frozenset("table td th caption button object template html select foreignobject".split())
 #: Elements nested deeper than this are read as siblings.
 MAX_DEPTH = 200
 #: Columns wider than this are not padded.
@@ -63,6 +72,7 @@ _TOKEN = re.compile(r"""
     """, re.DOTALL | re.VERBOSE)
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+_UNQUOTED_END = re.compile(r"=\s*[^\s\"'>]+\Z")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -73,6 +83,8 @@ class Node:
     tag: str
     attributes: str = ""
     children: list = field(default_factory=list)
+    #: The drawing (svg) or formula (math) that the element is a part of.
+    inside: str = ""
 
     def attribute(self, name: str) -> str | None:
         """Value of an attribute, empty if it has none, or null if it is absent."""
@@ -83,7 +95,7 @@ class Node:
 
     @property
     def visible(self) -> bool:
-        if self.tag in HIDDEN:
+        if self.tag in HIDDEN or self.inside and self.tag in HIDDEN_INSIDE[self.inside]:
             return False
         if not self.attributes:
             return True
@@ -106,11 +118,16 @@ def parse(html: str) -> Node:
             _close(path, tag)
             continue
         _end_implied(path, tag)
-        node = Node(tag, attributes)
-        path[-1].children.append(node)
+        above = path[-1]
+        inside = "" if above.tag == "foreignobject" else above.tag if above.tag in HIDDEN_INSIDE else above.inside
+        node = Node(tag, attributes, inside=inside)
+        above.children.append(node)
+        if (inside or tag in HIDDEN_INSIDE) and attributes.endswith("/") and not _UNQUOTED_END.search(attributes):
+            continue
         if tag in RAW:
             end = re.compile(f"</{tag}(?=[\\s/>])[^>]*>?|\\Z", re.IGNORECASE).search(html, at)
-            node.children.append(html[at : end.start()])
+            content = html[at : end.start()]
+            node.children.append(unescape(content) if tag == "textarea" else content)
             at = end.end()
         elif tag not in VOID and len(path) < MAX_DEPTH:
             path.append(node)
@@ -212,6 +229,17 @@ def _render_into(layout: Layout, node: Node) -> None:
             layout.line_break()
         elif child.tag == "img":
             layout.text(child.attribute("alt") or "")
+        elif child.tag == "textarea":
+            layout.verbatim(_plain_text(child).removeprefix("\n").rstrip().split("\n"))
+        elif child.tag == "select":
+            for i, option in enumerate(_shown_options(child)):
+                if i:
+                    layout.end_line()
+                layout.text(option)
+        elif child.inside and child.tag in OWN_LINE:
+            layout.end_line()
+            _render_into(layout, child)
+            layout.end_line()
         elif child.tag not in BLOCKS:
             _render_into(layout, child)
         else:
@@ -229,6 +257,36 @@ def _render_into(layout: Layout, node: Node) -> None:
             else:
                 _render_into(layout, child)
             layout.end_line(child.tag in SPACED and not (child.tag in LISTS and node.tag == "li"))
+        if node.inside and node.tag in APART:
+            layout.text(" ")
+
+
+def _shown_options(select: Node) -> list[str]:
+    """The chosen option of a closed menu, or the group names and options of an open list."""
+    size = select.attribute("size") or ""
+    is_open = select.attribute("multiple") is not None or size.isascii() and size.isdigit() and int(size[:9]) > 1
+    options, chosen, enabled = [], [], []
+
+    def collect(node: Node, disabled: bool) -> None:
+        for child in node.children:
+            if isinstance(child, str):
+                continue
+            off = disabled or child.attribute("disabled") is not None
+            if child.tag == "option":
+                text = child.attribute("label") or _SPACE.sub(" ", _plain_text(child)).strip(" ")
+                if child.visible:
+                    options.append(text)
+                if child.attribute("selected") is not None:
+                    chosen.append(text)
+                if not off:
+                    enabled.append(text)
+            elif child.visible:
+                if child.tag == "optgroup":
+                    options.append(child.attribute("label") or "")
+                collect(child, off)
+
+    collect(select, False)
+    return options if is_open else chosen[-1:] or enabled[:1]
 
 
 def _indented(mark: str, lines: list[str]) -> list[str]:
@@ -236,7 +294,8 @@ def _indented(mark: str, lines: list[str]) -> list[str]:
 
 
 def _plain_text(node: Node) -> str:
-    return "".join(child if isinstance(child, str) else "\n" if child.tag == "br" else _plain_text(child)
+    return "".join(child if isinstance(child, str) else "\n" if child.tag == "br"
+                   else "\n".join(_shown_options(child)) if child.tag == "select" else _plain_text(child)
                    for child in node.children if isinstance(child, str) or child.visible)
 
 

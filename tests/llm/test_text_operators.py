@@ -171,6 +171,14 @@ def test_license_notices_with_changes_and_spans():
     ("<table><tr><td><table><tr><td>in</table><td>out</table>", "in  out"),
     ("a<script>if (x<y) '</p>'</script>b<style>c</style><!-- d --><p hidden>e</p><i style='display:none'>f</i>", "ab"),
     ("<title>t</title><body>x<pre>\n a  b\n  c</pre>y", "x\n\n a  b\n  c\n\ny"),
+    ("<p>so <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
+     "<annotation>x=\\frac12</annotation></semantics></math> holds", "so x=1 2 holds"),
+    ("<p>a <svg><title>t</title><defs><text>d</text></defs><defs/><path d='M0'/><text>Jan</text><text>Feb &amp; on</text></svg>b",
+     "a\nJan\nFeb & on\nb"),
+    ("<p>Size <select><option>S<option selected>M<option>L</select> only", "Size M only"),
+    ("<select><option disabled>Pick<option>one<option>two</select>", "one"),
+    ("<select multiple><optgroup label=g><option>a<option>b</select>", "g\na\nb"),
+    ("<p>Note<textarea>\n a &lt;b>\n  c</textarea>end", "Note\n a <b>\n  c\nend"), ("<defs>x</defs>", "x"),
     ("5 < 6 <p don't>z", "5 < 6\n\nz"), ("x<a href='y", "x"), ("a</p></b>b", "ab"),
 ])
 def test_page_text(html, text):
