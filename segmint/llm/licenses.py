@@ -48,6 +48,8 @@ NOTICES = [
 #: Words of an n-gram, and n-grams of which winnowing keeps at least one.
 GRAM_WORDS = 3
 WINNOW = 2
+#: Templates of fewer words are found by two-word n-grams.
+SHORT_WORDS = 8
 #: How far the words of a text may shift against a template, at most.
 BAND = 4
 #: Least share of a template's words that a match has.
@@ -82,8 +84,22 @@ def winnow(hashes: list[int], window: int) -> dict[int, int]:
     return kept
 
 
+def template_grams(words: np.ndarray) -> tuple[int, dict[int, int]]:
+    """Words of an n-gram, and place and hash of those that lead to a template.
+
+    With as many words changed as a match may lack, the longest run of intact
+    ones still holds one of these n-grams.
+    """
+    matched = int(np.ceil(LEAST_COVERAGE * len(words) - 1e-9))
+    run = -(-matched // (len(words) - matched + 1))
+    if len(words) < SHORT_WORDS or run < GRAM_WORDS:
+        return 2, dict(enumerate(gram_hashes(words, 2).tolist()))
+    hashes = gram_hashes(words, GRAM_WORDS).tolist()
+    return GRAM_WORDS, winnow(hashes, WINNOW) if run >= GRAM_WORDS + WINNOW - 1 else dict(enumerate(hashes))
+
+
 class LicenseIndex:
-    """Templates as word ids, with an inverted index of their winnowed n-grams."""
+    """Templates as word ids, with an inverted index of their n-grams for each length of these."""
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
         self.vocabulary: dict[str, int] = {}
@@ -91,28 +107,37 @@ class LicenseIndex:
             (name, np.array([self.vocabulary.setdefault(word.lower(), len(self.vocabulary) + 1)
                              for word in _WORD.findall(text)], np.int64))
             for name, text in templates]
-        self.index: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.index: dict[int, dict[int, list[tuple[int, int]]]] = {2: defaultdict(list), GRAM_WORDS: defaultdict(list)}
         for number, (_, words) in enumerate(self.templates):
-            for place, gram in winnow(gram_hashes(words).tolist(), WINNOW).items():
-                self.index[gram].append((number, place))
-        self.known = np.array(sorted(self.index), np.int64)
+            size, grams = template_grams(words)
+            for place, gram in grams.items():
+                self.index[size][gram].append((number, place))
+        self.known = {size: np.array(sorted(index), np.int64) for size, index in self.index.items()}
 
     def scan(self, text: str) -> list[Match]:
         """Matches in ``text``, in its order."""
         known = self.vocabulary.get
         words = np.array([known(word.lower(), 0) for word in _WORD.findall(text)], np.int64)
-        grams = gram_hashes(words)
         shifts = defaultdict(list)
-        for place in np.flatnonzero(np.isin(grams, self.known)).tolist():
-            for number, at in self.index[int(grams[place])]:
-                shifts[number].append(place - at)
-        matches = [self._align(number, words, shift) for number, found in shifts.items() for shift in _separate(found, self._band(number))]
+        for size, index in self.index.items():
+            grams = gram_hashes(words, size)
+            for place in np.flatnonzero(np.isin(grams, self.known[size])).tolist():
+                for number, at in index[int(grams[place])]:
+                    shifts[number].append(place - at)
+        matches = [self._align(number, words, shift) for number, found in shifts.items()
+                   for shift in _separate(found, self._band(number)) if self._may_match(number, words, shift)]
         return self._without_overlaps([match for match in matches if match.coverage >= LEAST_COVERAGE])
 
     def _band(self, number: int) -> int:
         """Words that the text may shift; few for a short notice, which may follow upon itself."""
         return min(BAND, len(self.templates[number][1]) // 2)
 
+    def _may_match(self, number: int, words: np.ndarray, shift: int) -> bool:
+        """Whether enough of a template's words stand beside it at all, in whatever order."""
+        template, band = self.templates[number][1].tolist(), self._band(number)
+        beside = set(words[max(shift - band, 0) : max(shift + len(template) + band, 0)].tolist())
+        return sum(word in beside for word in template) / len(template) >= LEAST_COVERAGE
+
     def _align(self, number: int, words: np.ndarray, shift: int) -> Match:
         """Longest common subsequence of a template and the text beside it, within the band.
 
@@ -147,11 +172,11 @@ class LicenseIndex:
         return sorted(kept, key=lambda m: m.first)
 
 
-def gram_hashes(words: np.ndarray) -> np.ndarray:
+def gram_hashes(words: np.ndarray, gram_words: int) -> np.ndarray:
     """A hash of every n-gram of word ids; 0 where a word is in no template."""
-    size = max(len(words) - GRAM_WORDS + 1, 0)
+    size = max(len(words) - gram_words + 1, 0)
     hashes, known = np.zeros(size, np.int64), np.ones(size, bool)
-    for i in range(GRAM_WORDS):
+    for i in range(gram_words):
         hashes = hashes * 1_000_003 + words[i : i + size]
         known &= words[i : i + size] > 0
     return np.where(known, hashes * 0x1E3779B97F4A7C15, 0)

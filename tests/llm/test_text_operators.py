@@ -1,6 +1,7 @@
 """Operators on single texts, against brute force, round trips and other libraries."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -160,6 +161,18 @@ def test_license_notices_with_changes_and_spans():
     assert len(index.scan("All rights reserved. " * 50)) == 50
 
 
+def test_notices_with_as_many_words_changed_as_a_match_may_lack():
+    for name, notice in licenses.NOTICES:
+        index, words = licenses.LicenseIndex([(name, notice)]), notice.split()
+        size = len(index.templates[0][1])
+        if len(words) != size or size > 11:
+            continue
+        for changed in itertools.combinations(range(size), int(size * (1 - licenses.LEAST_COVERAGE) + 1e-9)):
+            for other in ([], ["other"]):
+                text = " ".join(w for i, word in enumerate(words) for w in (other if i in changed else [word]))
+                assert [m.license for m in index.scan(f"so {text} so")] == [name], text
+
+
 # ------------------------------------------------------------ pages and archives
 
 @pytest.mark.parametrize("html, text", [
