@@ -26,6 +26,28 @@ from pyspark.sql import types as T
 
 from segmint.llm.batches import add_columns, column_values, free_name
 
+#: How texts name the licenses of the GNU project and others in one line.
+NAMED = {
+    "AGPL-3.0": "GNU Affero General Public License, version 3", "GPL": "GNU General Public License",
+    "GPL-2.0": "GNU General Public License, version 2", "GPL-3.0": "GNU General Public License, version 3",
+    "LGPL": "GNU Lesser General Public License", "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3", "Apache-2.0": "Apache License, Version 2.0",
+    "BSD": "BSD License", "BSL-1.0": "Boost Software License, Version 1.0", "EPL-2.0": "Eclipse Public License, version 2.0",
+    "ISC": "ISC License", "MIT": "MIT License", "MPL-2.0": "Mozilla Public License, version 2.0",
+}
+#: Program or library, license and version in the notice that the GNU project asks for.
+GNU = [
+    ("GPL-1.0", "program", "General", "1"), ("GPL-2.0", "program", "General", "2"), ("GPL-3.0", "program", "General", "3"),
+    ("LGPL-2.0", "library", "Library General", "2"), ("LGPL-2.1", "library", "Lesser General", "2.1"),
+    ("LGPL-3.0", "library", "Lesser General", "3"), ("AGPL-3.0", "program", "Affero General", "3"),
+]
+#: Creative Commons terms in short and in full, and versions with the scope that their names state.
+COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+
 #: Names and notices of common licenses, in the words that their publishers ask to use.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -33,16 +55,29 @@ NOTICES = [
                    "in compliance with the License. You may obtain a copy of the License at"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("MIT", "Released under the MIT License"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely"),
     ("proprietary", "All rights reserved"),
+    *((name, f"{start} under the {words}") for name, words in NAMED.items()
+      for start in ("Licensed", "Released", "This work is licensed")),
+    *((name, f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the GNU {words} Public "
+             f"License as published by the Free Software Foundation, either version {version} of the License")
+      for name, kind, words, version in GNU),
+    *((f"CC-{short}-{version}", notice) for short, full in COMMONS.items() for version, scope in COMMONS_VERSIONS.items()
+      for notice in (f"Licensed under CC {short} {version}",
+                     f"Licensed under a Creative Commons {full if version == '4.0' else full.replace('NoDerivatives', 'NoDerivs')} "
+                     f"{version} {scope} License")),
 ]
 
 #: Words of an n-gram, and n-grams of which winnowing keeps at least one.

@@ -161,6 +161,29 @@ def test_license_notices_with_changes_and_spans():
     assert len(index.scan("All rights reserved. " * 50)) == 50
 
 
+@pytest.mark.parametrize("name, text", [
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-3.0", "licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License"),
+    ("CC-BY-ND-3.0", "licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License, or later"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
+    ("GPL", "Released under the GNU General Public License"), ("ISC", "Released under the ISC License"),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0. This Source Code Form is subject to the terms of "
+                "the Mozilla Public License, v. 2.0"),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License version 3"), ("CC0-1.0", "CC0 1.0 Universal"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+])
+def test_common_licenses_by_their_usual_words(name, text):
+    assert {m.license for m in licenses.LicenseIndex(licenses.NOTICES).scan(text)} == {name}
+
+
+def test_every_notice_gives_its_own_license():
+    index = licenses.LicenseIndex(licenses.NOTICES)
+    for name, notice in licenses.NOTICES:
+        assert [m.license for m in index.scan(notice)] == [name], notice
+
+
 def test_notices_with_as_many_words_changed_as_a_match_may_lack():
     for name, notice in licenses.NOTICES:
         index, words = licenses.LicenseIndex([(name, notice)]), notice.split()
