@@ -7,7 +7,8 @@ identifiers follow from the source's, so a run that is repeated after a failure
 makes the same records.
 
 Null, malformed and other records give none. A response without a body gives
-an empty conversion. A repeated record gives repeated derivatives.
+an empty conversion, and one whose encoding can't be undone gives metadata only.
+A repeated record gives repeated derivatives.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ DERIVED = T.ArrayType(T.StructType(
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
+_CONTROL = re.compile(rb"[\x00-\x08\x0e-\x1a\x1c-\x1f]")
 #: Bytes of a page in which it may name its encoding.
 CHARSET_BYTES = 1024
 
@@ -79,16 +81,44 @@ def digest_matches(stated: str | None, data: bytes) -> bool | None:
     return value.lower() in (found.hex(), base64.b32encode(found).decode().lower())
 
 
-def decoded_page(response: Message) -> str:
-    """Body of an HTTP response as text, after its transfer and content encodings."""
+def _inflated(body: bytes, window_bits: int) -> bytes:
+    """All members of a compressed body; what follows the last one is left out."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(window_bits)
+        try:
+            parts.append(member.decompress(body))
+        except zlib.error:
+            if not parts:
+                raise
+            break
+        body = member.unused_data
+    return b"".join(parts)
+
+
+def _without_encoding(body: bytes, encoding: str) -> bytes | None:
+    """``body`` before a content encoding, or null where that can't be told."""
+    if encoding in ("", "identity") or not body:
+        return body
+    if encoding in ("gzip", "x-gzip", "deflate"):
+        for window_bits in (47, -15):
+            try:
+                return _inflated(body, window_bits)
+            except zlib.error:
+                pass
+    # some archives keep the header of an encoding that they have undone
+    return body if body.lstrip()[:1] == b"<" and not _CONTROL.search(body[:CHARSET_BYTES]) else None
+
+
+def decoded_page(response: Message) -> str | None:
+    """Body of an HTTP response as text, after its transfer and content encodings, or null if one can't be undone."""
     body = response.body
     if "chunked" in (response.get("Transfer-Encoding") or "").lower():
         body = _unchunked(body)
-    if (response.get("Content-Encoding") or "").lower() in ("gzip", "x-gzip", "deflate"):
-        try:
-            body = zlib.decompressobj(47).decompress(body)
-        except zlib.error:
-            pass
+    for encoding in reversed((response.get("Content-Encoding") or "").lower().split(",")):
+        body = _without_encoding(body, encoding.strip())
+        if body is None:
+            return None
     stated = _CHARSET.search((response.get("Content-Type") or "").encode()) or _CHARSET.search(body[:CHARSET_BYTES])
     try:
         return body.decode(stated[1].decode() if stated else "utf-8", "replace")
@@ -112,7 +142,7 @@ def write_record(fields: list[tuple[str, str | None]], block: bytes) -> bytes:
 
 
 def derive(record: bytes | None) -> list[dict]:
-    """The metadata and conversion records of one response record."""
+    """The metadata record of one response record, and its conversion record if the page can be read."""
     source = Message.parse(record or b"")
     source_id = source.get("WARC-Record-ID")
     if not source.first.startswith("WARC/") or (source.get("WARC-Type") or "").lower() != "response" or not source_id:
@@ -122,7 +152,8 @@ def derive(record: bytes | None) -> list[dict]:
     response = Message.parse(block)
     stated = source.get("WARC-Payload-Digest")
     verified = digest_matches(stated, response.body)
-    text = html_to_text(decoded_page(response))
+    page = decoded_page(response)
+    text = html_to_text(page)
     about = [
         ("status", response.first), ("source-block-digest", source.get("WARC-Block-Digest")),
         ("source-payload-digest", stated), ("source-payload-verified", None if verified is None else str(verified).lower()),
@@ -131,6 +162,8 @@ def derive(record: bytes | None) -> list[dict]:
         "metadata": ("application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in about if v is not None).encode()),
         "conversion": ("text/plain; charset=utf-8", text.encode("utf-8", "replace")),
     }
+    if page is None:
+        del blocks["conversion"]
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id} {kind}')}>" for kind in blocks}
     address, date = source.get("WARC-Target-URI"), source.get("WARC-Date")
     return [{
@@ -139,7 +172,7 @@ def derive(record: bytes | None) -> list[dict]:
         "text": text if kind == "conversion" else None,
         "warc_record": write_record([
             ("WARC-Type", kind), ("WARC-Record-ID", ids[kind]), ("WARC-Refers-To", source_id),
-            ("WARC-Concurrent-To", ids["conversion"] if kind == "metadata" else None),
+            ("WARC-Concurrent-To", ids.get("conversion") if kind == "metadata" else None),
             ("WARC-Target-URI", address), ("WARC-Date", date), ("Content-Type", content_type)], content),
     } for kind, (content_type, content) in blocks.items()]
 
@@ -149,7 +182,7 @@ def _derived() -> Callable[[pa.Array], list[list]]:
 
 
 def derive_records(df: DataFrame, record: str = "record") -> DataFrame:
-    """Two rows for every response in the binary column ``record``, with the other columns of ``df``.
+    """The rows of ``derive`` for every response in the binary column ``record``, with the other columns of ``df``.
 
     ``warc_record`` is the new record as it stands in a WARC file. Columns of
     ``df`` with the name of a new one are left out.

@@ -1,10 +1,12 @@
 """Operators on single texts, against brute force, round trips and other libraries."""
 
+import gzip
 import hashlib
 import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -254,3 +256,15 @@ def test_chunked_bodies_and_what_is_no_response():
     assert warc.derive(response(chunked, b"Transfer-Encoding: chunked\r\n"))[1]["text"] == "abc"
     for record in (None, b"", b"junk", response(b"", WARC_Type="request"), b"WARC/1.1\r\n\r\n"):
         assert warc.derive(record) == []
+
+
+def test_encoded_bodies_are_read_whole_or_give_no_conversion():
+    raw = zlib.compressobj(wbits=-15)
+    for encoding, body in {
+        "gzip": gzip.compress(b"<p>one ") + gzip.compress(b"two"), "deflate": raw.compress(b"<p>one two") + raw.flush(),
+        "x-gzip": b"<p>one two", "deflate, gzip": gzip.compress(zlib.compress(b"<p>one two")), "br": b"<p>one two",
+    }.items():
+        assert warc.derive(response(body, f"Content-Encoding: {encoding}\r\n".encode()))[1]["text"] == "one two"
+    # made-up bytes in place of a compressed page
+    metadata, = warc.derive(response(b"\x8b\x04\x80<p>x\x03", b"Content-Encoding: br\r\n"))
+    assert metadata["record_type"] == "metadata" and b"Concurrent" not in metadata["warc_record"]
