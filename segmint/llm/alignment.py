@@ -5,10 +5,6 @@ once, whatever the number of its copies. Tokens of the two sides are linked
 where they share bytes; links are counted over the corpus, each as often as
 its text occurs, and every document gets the measures of its text.
 
-Both tokenizers treat the words of a text separately: no token goes on from
-one word into the space before the next. So a worker aligns a word once and
-remembers it.
-
 A null or empty text has no tokens, nor has one that a tokenizer can't
 give back byte for byte. Repeated rows are documents of their own and count as
 copies of their text.
@@ -16,37 +12,28 @@ copies of their text.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import cache, partial
 from hashlib import sha256
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from segmint.llm.batches import add_columns, column_values, free_name
+from segmint.llm.byte_bpe import PIECES
 from segmint.llm.frequent import join_frequent
 from segmint.sources.workspace import materialize
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 
-#: A space between two words. Any other white space stays inside what it parts.
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-#: Words whose alignment a Python worker remembers, and characters of the longest one.
-REMEMBERED_WORDS = 200_000
-LONGEST_REMEMBERED = 100
-#: Words that are tokenised together.
-WORDS_AT_ONCE = 20_000
-
 #: Most token pairs, and most texts, that are sent to every task.
 FREQUENT_PAIRS = 500_000
 FREQUENT_TEXTS = 50_000
@@ -67,81 +54,56 @@ def byte_level_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-def align(a_lengths: Sequence[int], b_lengths: Sequence[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Positions of all tokens that share bytes, and where both sides end a token together.
-
-    The lengths of either side have the same sum.
-    """
-    links, ends = [], []
-    i = j = a_end = b_end = 0
-    while i < len(a_lengths):
-        links.append((i, j))
-        a_next, b_next = a_end + a_lengths[i], b_end + b_lengths[j]
-        if a_next <= b_next:
-            i, a_end = i + 1, a_next
-        if b_next <= a_next:
-            j, b_end = j + 1, b_next
-        if a_next == b_next:
-            ends.append((i, j))
-    return links, ends
-
-
 class Aligner:
-    """Aligns texts word by word and remembers the words."""
+    """Cuts texts with both tokenizers and compares where the cuts lie."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         byte_of = byte_level_characters()
-        self.a_bytes = {number: bytes(map(byte_of.get, token))
-                        for token, number in self.a.get_vocab(with_added_tokens=False).items()
-                        if all(char in byte_of for char in token)}
+        ranks = {bytes(map(byte_of.__getitem__, token)): number for token, number in json.loads(byte_level)["model"]["vocab"].items()
+                 if all(char in byte_of for char in token)}
+        # an id is the rank of its merge here, so the faster library finds the same tokens; special ones are left out
+        ranks = {token: number for token, number in ranks.items() if number < len(ranks)}
+        self.a = tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        self.a_bytes = sorted(ranks, key=ranks.__getitem__)
         self.b_bytes = [bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-        self.known: dict[str, tuple[bytes, bytes, str] | None] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        a_found = self.a.encode_batch([f" {word}" for word in words], add_special_tokens=False)
-        for word, a, b in zip(words, a_found, self.b.encode(words, num_threads=1)):
-            self.known[word] = self._aligned(f" {word}".encode(), a.ids, b)
-
-    def _aligned(self, whole: bytes, a: list[int], b: list[int]) -> tuple[bytes, bytes, str] | None:
-        """Counts of tokens and groups, linked pairs and the groups in writing; null where tokens don't join to ``whole``."""
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-            return None
-        links, ends = align([*map(len, a_bytes)], [*map(len, b_bytes)])
-        groups = [f"{','.join(map(str, a[i:i_end]))}|{','.join(map(str, b[j:j_end]))}"
-                  for (i, j), (i_end, j_end) in zip([(0, 0), *ends], ends)]
-        return (array("q", (len(a), len(b), len(groups))).tobytes(),
-                array("q", (a[i] << 32 | b[j] for i, j in links)).tobytes(), ";".join(groups))
+        self.a_lengths, self.b_lengths = (np.array([*map(len, tokens)]) for tokens in (self.a_bytes, self.b_bytes))
+        # ids in writing, with what follows them inside a group and at the end of their side of it
+        self.writing = [f"{i}{mark}" for size, marks in ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;"))
+                        for i in range(size) for mark in marks]
 
     def measures(self, text: str) -> tuple:
         """Counts of tokens, groups and links, a digest of the groups, and each linked pair with its number."""
-        words = BETWEEN_WORDS.split(text)
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            self._learn(new[start : start + WORDS_AT_ONCE])
-        found = [*map(self.known.__getitem__, words)]
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del self.known[word]
-        if len(self.known) > REMEMBERED_WORDS:  # the newer half stays
-            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
-        if None in found:
+        whole = f" {text}".encode()
+        a_ids, b_ids = self.a.encode_ordinary(f" {text}"), self.b.encode(text)
+        if any(b"".join(map(tokens.__getitem__, ids)) != whole
+               for tokens, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
             return NO_TOKENS
-        counts, pairs, groups = zip(*found)
-        n_a, n_b, n_groups = np.frombuffer(b"".join(counts), np.int64).reshape(-1, 3).sum(0).tolist()
-        linked = np.frombuffer(b"".join(pairs), np.int64)
-        return n_a, n_b, n_groups, len(linked), sha256(";".join(groups).encode()).hexdigest(), *np.unique(
-            linked, return_counts=True)
+        a, b = np.array(a_ids), np.array(b_ids)
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        # between two neighbouring cuts lies one token of either side: a link
+        a_cut, b_cut = np.zeros(len(whole) + 1, bool), np.zeros(len(whole) + 1, bool)
+        a_cut[a_ends] = b_cut[b_ends] = True
+        cuts = np.flatnonzero(a_cut | b_cut)
+        a_at, b_at = (np.cumsum(cut[cuts]) - cut[cuts] for cut in (a_cut, b_cut))
+        pairs, times = np.unique(a[a_at] << 32 | b[b_at], return_counts=True)
+        a_last, b_last = b_cut[a_ends], a_cut[b_ends]
+        groups = self._written(a, b, a_last, b_last)
+        return len(a), len(b), int(a_last.sum()), len(cuts), sha256(groups.encode()).hexdigest(), pairs, times
+
+    def _written(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> str:
+        """All groups, where the ``last`` token of a side ends one: those of ``a`` before those of ``b`` in each."""
+        a_stop, b_start = np.flatnonzero(a_last) + 1, np.append(0, np.flatnonzero(b_last) + 1)
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + b_start[np.cumsum(a_last) - a_last]] = 2 * a + a_last
+        order[np.arange(len(b)) + a_stop[np.cumsum(b_last) - b_last]] = 2 * (len(self.a_bytes) + b) + b_last
+        return "".join(map(self.writing.__getitem__, order.tolist()))[:-1]
 
 
 @cache
 def _shared_aligner(byte_level: str, pieces: bytes) -> Aligner:
-    """One aligner for all tasks of a Python worker, on the task's own core."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    """One aligner for all tasks of a Python worker."""
     return Aligner(byte_level, pieces)
 
 

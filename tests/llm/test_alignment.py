@@ -88,12 +88,3 @@ def test_documents_of_the_tables(spark, sf0001):
 def test_empty_table(spark):
     assert alignment.align_documents(spark.createDataFrame([], "doc_id long, text string"), A_FILE, B_FILE).count() == 0
 
-
-def test_a_worker_forgets_old_and_long_words(monkeypatch):
-    monkeypatch.setattr(alignment, "REMEMBERED_WORDS", 10)
-    with open(A_FILE, encoding="utf-8") as a, open(B_FILE, "rb") as b:
-        aligner = alignment.Aligner(a.read(), b.read())
-    text = " ".join(f"w{i}" for i in range(40)) + " " + "y" * 200
-    first = aligner.measures(text)
-    assert len(aligner.known) <= 20
-    assert aligner.measures(text)[:5] == first[:5]
