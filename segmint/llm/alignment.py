@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmint.llm.batches import add_columns, column_values, free_name
+from segmint.llm.batches import add_columns, byte_level_characters, column_values, free_name
 from segmint.llm.byte_bpe import PIECES
 from segmint.llm.frequent import join_frequent
 from segmint.sources.workspace import materialize
@@ -43,17 +43,6 @@ MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 NO_TOKENS = (0, 0, 0, 0, "", [], [])
 
 
-def byte_level_characters() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary.
-
-    Visible Latin-1 characters stand for themselves, all other bytes for the
-    characters from 256 on.
-    """
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(others)}
-
-
 class Aligner:
     """Cuts texts with both tokenizers and compares where the cuts lie."""
 

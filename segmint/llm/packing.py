@@ -21,6 +21,7 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from segmint.llm.batches import text_bytes
+from segmint.llm.batches import byte_level_characters, text_bytes
 
 WINDOW = 4096
 END_TOKEN = 2
@@ -39,8 +40,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 500_000
 
-#: ASCII letters, then punctuation other than an apostrophe.
-PLAIN_WORD = re.compile(rb"([a-zA-Z]+)([!-&(-/:-@\[-^`{-~]*)")
+#: Letters of ASCII and Latin-1, then ASCII punctuation other than an apostrophe.
+PLAIN_WORD = re.compile(rb"((?:[a-zA-Z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-^`{-~]*)")
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -147,36 +148,50 @@ class WordTokenizer:
 
     Only for tokenizers that drop white space, where the ids of a text are
     those of its words. Where a tokenizer also lower-cases and parts letters
-    from punctuation, plain words go to its merges at once.
+    from punctuation, the parts of plain words go to its merges at once and are
+    remembered apart, so that ``Word`` and ``word,`` cost little after ``word``.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
-        samples = [b"Plain", b"words.", b"ENDED),", b"so-", b"c++", b"aaa###"]
+        self.parts: dict[str, bytes] = {"": b""}
+        self.byte_level = {byte: char for char, byte in byte_level_characters().items()}
+        samples = [word.encode() for word in ("Plain", "words.", "ENDED),", "so-", "c++", "aaa###", "Älter,", "garçon", "ÿÀß|")]
         self.takes_plain = [self._plain(word) for word in samples] == self._whole(samples)
 
-    def _plain(self, word: bytes) -> list[int] | None:
+    def _plain(self, word: bytes) -> bytes | None:
         """Ids of a plain word, or null for any other."""
         found = PLAIN_WORD.fullmatch(word)
-        return found and [token.id for part in found.groups() if part
-                          for token in self.tokenizer.model.tokenize(part.decode().lower())]
-
-    def _whole(self, words: list[bytes]) -> list[list[int]]:
+        if not found:
+            return None
+        letters, marks = found.groups()
+        return self._part(letters.decode().lower()) + self._part(marks.decode())
+
+    def _part(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.byte_level))
+            ids = self.parts[part] = array("I", [token.id for token in tokens]).tobytes()
+        return ids
+
+    def _whole(self, words: list[bytes]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch([word.decode() for word in words], add_special_tokens=False)
-        return [found.ids for found in encoded]
+        return [array("I", found.ids).tobytes() for found in encoded]
 
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """Ids of every text."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        if len(self.known) > REMEMBERED_WORDS:  # the newer half stays
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
+        if len(self.parts) > REMEMBERED_WORDS:
+            self.parts = {"": b""}
         split = [text.split() for text in texts]
         new = {word for words in split for word in words if word not in self.known}
         found = {word: self._plain(word) if self.takes_plain else None for word in new}
         others = [word for word, ids in found.items() if ids is None]
         found.update(zip(others, self._whole(others)))
-        self.known.update((word, array("I", ids).tobytes()) for word, ids in found.items())
+        self.known.update(found)
         for words in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 

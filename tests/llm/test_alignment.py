@@ -9,6 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from segmint.llm import alignment
+from segmint.llm.batches import byte_level_characters
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 A_FILE, B_FILE = (os.path.join(FOLDER, name) for name in (alignment.BYTE_LEVEL_FILE, alignment.PIECE_FILE))
@@ -25,7 +26,7 @@ TEXTS = [
 def expected(texts):
     a, b = Tokenizer.from_file(A_FILE), sentencepiece.SentencePieceProcessor(model_file=B_FILE)
     a.encode_special_tokens = True
-    byte_of = alignment.byte_level_characters()
+    byte_of = byte_level_characters()
 
     def tokens(text):
         if not text:
