@@ -72,6 +72,12 @@ def row_keys(df: DataFrame) -> list[str]:
     return ENTITY_KEYS + (["as_of_period"] if "as_of_period" in df.columns else [])
 
 
+def containing_windows(period: Column, spec: ProfileSpec = DEFAULT_PROFILE) -> Column:
+    """The as-of campaigns whose window contains ``period``."""
+    return F.transform(F.sequence(F.lit(0), F.lit(spec.window - 1)),
+                       lambda d: period_shift(period, d, spec.periods_per_year))
+
+
 def windowed_base(lines: DataFrame, as_ofs: list[str], spec: ProfileSpec = DEFAULT_PROFILE,
                   weight: Column | None = None) -> DataFrame:
     """The base of several as-of campaigns at once.
@@ -89,9 +95,7 @@ def windowed_base(lines: DataFrame, as_ofs: list[str], spec: ProfileSpec = DEFAU
         F.sum(F.col("units") * w).alias("units"),
         F.sum(revenue * w).alias("revenue"),
     )
-    windows = F.transform(F.sequence(F.lit(0), F.lit(spec.window - 1)),
-                          lambda d: period_shift(F.col("period"), d, spec.periods_per_year))
-    fanned = (per_period.withColumn("as_of_period", F.explode(windows))
+    fanned = (per_period.withColumn("as_of_period", F.explode(containing_windows(F.col("period"), spec)))
               .where(F.col("as_of_period").isin(list(as_ofs))))
     parts = [spec.buyer_partitions] if spec.buyer_partitions else []
     return fanned.repartition(*parts, *ENTITY_KEYS)

@@ -19,6 +19,7 @@ from segmint.operators.eligibility import (
     eligible_lines,
     eligible_lines_any_period,
 )
+from segmint.operators.joins import join_small
 from segmint.operators.metrics import (
     BRAND_GRAIN,
     ENTITY_KEYS,
@@ -167,10 +168,12 @@ def build_profiles(inputs: WindowInputs, as_of: str,
     return profiles_from_cells(profile_cells(inputs, spec), as_of, spec)
 
 
-def build_profiles_for(inputs: WindowInputs, as_ofs: list[str],
-                       spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
+def build_profiles_for(inputs: WindowInputs, as_ofs: list[str], spec: ProfileSpec = DEFAULT_PROFILE,
+                       only: DataFrame | None = None) -> DataFrame:
     """Profiles of several as-of campaigns from one read of their joint span.
 
+    ``only`` limits them to some ``(country, entity_id, as_of_period)``.
+
     ``inputs`` covers every campaign of the windows; the same-campaign
     catalog rule makes a line's eligibility independent of the window, so
     eligible lines are computed once and their base rows fanned out.
@@ -178,6 +181,8 @@ def build_profiles_for(inputs: WindowInputs, as_ofs: list[str],
     if spec.catalog_match != "same_period":
         raise ValueError("several windows at once need the same_period catalog rule")
     base = windowed_base(eligible_lines(inputs, spec), as_ofs, spec)
+    if only is not None:
+        base = join_small(base, only, row_keys(base), "left_semi", spec.max_broadcast_rows)
     return profiles_from_cells(all_cells(base, spec), None, spec)
 
 

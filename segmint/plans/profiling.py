@@ -35,10 +35,10 @@ from segmint.operators.profiles import (
     select_block,
 )
 from segmint.operators.ranks import tercile_starts
-from segmint.sources.sinks import read_partitioned, write_partitioned
+from segmint.sources.sinks import read_partitioned, table_exists, write_partitioned
 from segmint.sources.tables import SourceTables
 from segmint.sources.workspace import fresh_dir, materialize
-from segmint.spec import DEFAULT_PROFILE, MEASURE_TYPE, ProfileSpec, profile_schema
+from segmint.spec import DEFAULT_PROFILE, MEASURE_TYPE, PARTITION_COLUMNS, ProfileSpec, profile_schema
 
 AS_OF = "202503"
 ANY_PERIOD = ProfileSpec(catalog_match="any_period")
@@ -165,7 +165,7 @@ def profile_coverage(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -
 def read_profiles(spark: SparkSession, path: str, as_of: str | None = None,
                   countries=None, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """Profiles of a profile table, optionally one campaign and some markets."""
-    df = read_partitioned(spark, path, profile_schema(spec), spec.profile_columns())
+    df = read_partitioned(spark, path, profile_schema(spec), spec.profile_columns()).where("entity_id IS NOT NULL")
     if as_of is not None:
         df = df.where(F.col("as_of_period") == as_of)
     if countries is not None:
@@ -173,6 +173,30 @@ def read_profiles(spark: SparkSession, path: str, as_of: str | None = None,
     return df
 
 
+def stored_partitions(spark: SparkSession, path: str, as_ofs: list[str], countries=None,
+                      spec: ProfileSpec = DEFAULT_PROFILE) -> list[tuple[str, str]]:
+    """Markets and campaigns for which a profile table has data (none before the first write)."""
+    if not table_exists(spark, path, "as_of_period string"):
+        return []
+    keys = read_partitioned(spark, path, profile_schema(spec), PARTITION_COLUMNS).where(F.col("as_of_period").isin(as_ofs))
+    if countries is not None:
+        keys = keys.where(F.col("country").isin(list(countries)))
+    return [tuple(row) for row in keys.distinct().collect()]
+
+
+def replace_profiles(profiles: DataFrame, output: str, partitions: list[tuple[str, str]]) -> None:
+    """Write ``profiles`` in place of all that ``output`` has in ``partitions`` and in their own.
+
+    A partition that no profile fills any more can't be overwritten with
+    nothing, so each gets a row without a buyer, which :func:`read_profiles`
+    leaves out.
+    """
+    if partitions:
+        empty = profiles.sparkSession.createDataFrame(partitions, "country string, as_of_period string")
+        profiles = profiles.unionByName(empty, allowMissingColumns=True)
+    write_partitioned(profiles, output)
+
+
 def run_profiles(spark: SparkSession, source_dir: str, output: str, as_of: str,
                  spec: ProfileSpec = DEFAULT_PROFILE, countries=None,
                  mode: str = "overwrite", strict: bool = True) -> DataFrame:
@@ -180,9 +204,15 @@ def run_profiles(spark: SparkSession, source_dir: str, output: str, as_of: str,
 
     Reads only the window campaigns of sales and catalog; with ``strict``, a
     market lacking a window campaign fails the run before anything is written.
+    ``overwrite`` also clears what earlier runs of the campaign left for markets
+    that have no profiles any more.
     """
     inputs = window_inputs(SourceTables(spark, source_dir), as_of, spec, countries, strict)
-    write_partitioned(profiles_of(inputs, as_of, spec), output, mode=mode)
+    profiles = profiles_of(inputs, as_of, spec)
+    if mode == "append":
+        write_partitioned(profiles, output, mode=mode)
+    else:
+        replace_profiles(profiles, output, stored_partitions(spark, output, [as_of], countries, spec))
     return read_profiles(spark, output, as_of, countries, spec)
 
 

@@ -5,6 +5,7 @@ stored centres from the ``segment_centres`` view.  Quartiles use
 ``quantile_cont``, which interpolates at rank ``p * (n - 1)``.
 """
 
+from segmint.functions.periods import labels_between
 from segmint.plans.profiling_sql import BUILD_PROFILES, ELIGIBLE_LINES, build_profiles_at
 from segmint.spec import CATEGORY_CODES, MODEL_FEATURES, PROFILED_BRANDS
 
@@ -209,3 +210,31 @@ SELECT country, segment,
 FROM c JOIN z USING (country, segment)
 QUALIFY position <= 10
 """
+
+
+def _distances(extents_sql: str | None, name: str) -> str:
+    """The largest gap between the running shares of a campaign and of 202418, per feature."""
+    filled = ", ".join(f"coalesce(round({f}, 9), 0.0) AS {f}" for f in FEATURES)
+    features = " UNION ALL ".join(f"SELECT country, as_of_period, {filled} FROM ({_features(build_profiles_at(as_of), extents_sql)}) f"
+                                  for as_of in labels_between("202414", "202506"))
+    return f"""
+WITH v AS (SELECT * FROM (UNPIVOT ({features}) ON {", ".join(FEATURES)} INTO NAME feature VALUE value)),
+n AS (SELECT country, as_of_period, feature, count(*) AS profiles FROM v GROUP BY ALL),
+steps AS (
+  SELECT country, as_of_period, feature, value, 1 / profiles AS step FROM v JOIN n USING (country, as_of_period, feature)
+  UNION ALL
+  SELECT n.country, n.as_of_period, n.feature, value, -1 / t.profiles
+  FROM n JOIN n t ON t.country = n.country AND t.feature = n.feature AND t.as_of_period = '202418'
+  JOIN v ON v.country = n.country AND v.feature = n.feature AND v.as_of_period = '202418'),
+sums AS (SELECT country, as_of_period, feature, value, sum(step) AS step FROM steps GROUP BY ALL),
+gaps AS (SELECT *, abs(sum(step) OVER (PARTITION BY country, as_of_period, feature ORDER BY value)) AS gap FROM sums)
+SELECT country, as_of_period, feature, any_value(profiles) AS profiles, max(gap) AS {name}
+FROM gaps JOIN n USING (country, as_of_period, feature) GROUP BY ALL
+"""
+
+
+FEATURE_DRIFT = f"""
+SELECT country, as_of_period, feature, profiles, drift, input_drift
+FROM ({_distances(_extents(build_profiles_at("202418")), "drift")}) d
+JOIN ({_distances(None, "input_drift")}) i USING (country, as_of_period, feature, profiles)
+"""

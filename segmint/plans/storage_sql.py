@@ -3,6 +3,7 @@
 from segmint.functions.periods import labels_between, window_labels
 from segmint.plans.profiling_sql import BUILD_PROFILES, build_profiles_at
 from segmint.plans.segmentation_sql import scored_at
+from segmint.spec import DEFAULT_PROFILE, KEY_COLUMNS
 
 RERUN_PROFILES_OVERWRITE = BUILD_PROFILES
 
@@ -11,6 +12,18 @@ PROFILES_APPEND_MODE = f"({BUILD_PROFILES}) UNION ALL ({BUILD_PROFILES})"
 BACKFILL_PROFILES = "\nUNION ALL\n".join(
     f"({build_profiles_at(as_of)})" for as_of in labels_between("202414", "202506"))
 
+_VALUES = [name for name in DEFAULT_PROFILE.profile_columns() if name not in KEY_COLUMNS]
+
+LATE_LINE_RESTATEMENT = f"""
+WITH all_lines AS (SELECT * FROM sale_facts UNION ALL BY NAME SELECT * FROM late_sale_lines),
+before AS ({BACKFILL_PROFILES}),
+after AS ({BACKFILL_PROFILES.replace("sale_facts", "all_lines")})
+SELECT country, as_of_period AS exposure_period, as_of_period, entity_id, {", ".join(f"a.{name}" for name in _VALUES)},
+       CASE WHEN b.pup IS NULL THEN 'added' WHEN a.pup IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM before b FULL JOIN after a USING (country, as_of_period, entity_id)
+WHERE {" OR ".join(f"a.{name} IS DISTINCT FROM b.{name}" for name in _VALUES)}
+"""
+
 
 def _label_ok(column: str) -> str:
     return (f"({column} IS NOT NULL AND regexp_full_match({column}, '[0-9]{{6}}') AND "

@@ -12,12 +12,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from segmint.spec import PARTITION_COLUMNS
 
 
+def table_exists(spark: SparkSession, path: str, schema: str) -> bool:
+    """True when a Parquet table has been written at ``path``."""
+    try:
+        spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = PARTITION_COLUMNS,
                       mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``by``.

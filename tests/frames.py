@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 SOURCE_TABLES = ("sale_facts", "sale_codes", "offer_kinds", "product_master", "markets",
-                 "segment_centres")
+                 "segment_centres", "late_sale_lines")
 
 
 def data_dir(scale: str) -> str:
