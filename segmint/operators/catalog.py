@@ -6,7 +6,9 @@ nothing is trimmed, so a padded code is simply not a valid one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmint.functions.measures import brand_category_key, category_code
@@ -81,6 +83,18 @@ def known_market_codes(catalog: DataFrame, markets: DataFrame,
                       "country", "left_semi", spec.max_broadcast_rows)
 
 
+def code_listings(codes: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """Per ``(country, sale_code)``, a bit for each of ``periods`` that lists it (``listed``)."""
+    if len(periods) > 63:
+        raise ValueError(f"{len(periods)} campaigns don't fit in one span of at most 63")
+    return codes.groupBy("country", "sale_code").agg(F.bit_or(campaign_bit(F.col("period"), periods)).alias("listed"))
+
+
+def campaign_bit(period: Column, periods: Sequence[str]) -> Column:
+    """The bit that stands for ``period`` among ``periods``."""
+    return F.create_map(*(F.lit(v) for i, p in enumerate(periods) for v in (p, 1 << i))).cast("map<string, bigint>")[period]
+
+
 def window_code_copies(codes: DataFrame) -> DataFrame:
     """Per ``(country, sale_code)``, the campaigns of ``codes`` that list it and their number.
 

@@ -9,8 +9,8 @@ scoring adds no shuffle: the nearest centre is an ``array_min`` over
 smaller segment.
 
 Training fits Spark ML's ``KMeans`` (k-means|| start, fixed seed) once per
-market, in parallel threads, on a fixed partition layout so that a fit is
-repeatable.  The fitted centres are then polished by Lloyd steps computed
+market, in parallel threads, on distinct points picked and ordered by a hash, so
+that a fit depends on nothing but the points.  The fitted centres are then polished by Lloyd steps computed
 for all markets at once until every centre is the mean of its members, and
 renumbered by the lexicographic order of their coordinates.  Only centres
 (markets x k rows) ever reach the driver.
@@ -183,29 +183,20 @@ def in_centre_order(centres: dict) -> dict:
     return {(country, s): c for country, found in by_country.items() for s, c in enumerate(sorted(found))}
 
 
-def fit_partition_count(points: int, spec: SegmentSpec = DEFAULT_SEGMENTS) -> int:
-    """Partitions of a market's fit: grows with its points, fixed for given data."""
-    wanted = -(-points // spec.fit_points_per_partition)
-    return max(1, min(spec.fit_partitions, wanted))
+def fit_market(points: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS) -> list[list[float]]:
+    """First centres of one market: Spark ML k-means on its distinct points, weighted by their number.
 
-
-def fit_market(points: DataFrame, spec: SegmentSpec = DEFAULT_SEGMENTS,
-               size: int | None = None) -> list[list[float]]:
-    """Spark ML k-means on one market's points (NULLs as 0).
-
-    The points are hash-partitioned by buyer into a count that depends only
-    on ``size`` (the number of points) and sorted, so the seeded start, and
-    with it the fit, is the same on every run.
+    At most ``fit_sample`` points take part, those with the smallest hash, in
+    the order of that hash. So the seeded fit depends on the points alone, not on
+    how many files or partitions hold them or in which order.
     """
     features = list(spec.model_features)
-    partitions = fit_partition_count(size if size is not None else points.count(), spec)
-    laid_out = (points.select("entity_id", *features)
-                .repartition(partitions, "entity_id")
-                .sortWithinPartitions("entity_id"))
-    vectors = assemble_features(laid_out, features).select("features").persist()
+    distinct = points.na.fill(0.0, features).groupBy(*features).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    sample = distinct.orderBy(F.xxhash64(*features), *features).limit(spec.fit_sample)
+    vectors = assemble_features(sample, features).select("features", "weight").coalesce(1).persist()
     try:
-        model = KMeans(k=spec.k, seed=spec.seed, maxIter=spec.fit_max_iter,
-                       tol=spec.fit_tolerance, featuresCol="features").fit(vectors)
+        model = KMeans(k=spec.k, seed=spec.seed, maxIter=spec.fit_max_iter, tol=spec.fit_tolerance,
+                       featuresCol="features", weightCol="weight").fit(vectors)
     finally:
         vectors.unpersist()
     return [list(map(float, c)) for c in model.clusterCenters()]
@@ -240,18 +231,15 @@ def train_markets(spark: SparkSession, points: DataFrame, spec: SegmentSpec = DE
     market gets ``k`` segments that all have members.
     """
     features = list(spec.model_features)
-    stats = points.groupBy("country").agg(
-        F.count(F.lit(1)).alias("points"),
-        F.count_distinct(*features).alias("distinct_points")).collect()
+    stats = distinct_points(points, features).collect()
     counts = dict.fromkeys(markets, 0) | {r["country"]: r["distinct_points"] for r in stats}
-    sizes = {r["country"]: r["points"] for r in stats}
     failed = {c: f"only {n} distinct inlier vectors, {spec.k} needed"
               for c, n in counts.items() if n < spec.k}
     ready = sorted(c for c, n in counts.items() if n >= spec.k)
 
     def fit(country: str):
         market = points.where(F.col("country") == country)
-        return country, fit_market(market, spec, sizes[country])
+        return country, fit_market(market, spec)
 
     initial: dict = {}
     if ready:

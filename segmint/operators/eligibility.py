@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from segmint.functions.periods import window_labels
 from segmint.operators.catalog import (
+    code_listings,
     products_in_scope,
     valid_offer_types,
     valid_sale_codes,
@@ -156,6 +157,22 @@ def eligible_lines(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE) ->
     )
 
 
+def _matched_on_code(inputs: WindowInputs, listings: DataFrame) -> DataFrame:
+    """Lines that pass the other rules, joined to ``listings`` by market and sale code alone."""
+    products = inputs.products.select("product_id", "brand", "category_code")
+    return (
+        same_period_sales(inputs.lines)
+        .join(inputs.side("offers"), ["country", "offer_type"], "left_semi")
+        .join(inputs.side("codes", listings), ["country", "sale_code"], "inner")
+        .join(inputs.side("products", products), "product_id", "inner")
+    )
+
+
+def lines_with_listings(inputs: WindowInputs) -> DataFrame:
+    """Lines of a span matched to the catalog on code alone, with the campaigns that list the code as bits."""
+    return _matched_on_code(inputs, code_listings(inputs.codes, inputs.periods)).select(*ELIGIBLE_COLUMNS, "listed")
+
+
 def eligible_lines_any_period(inputs: WindowInputs,
                               spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """Window lines matched to the catalog on code alone.
@@ -164,16 +181,8 @@ def eligible_lines_any_period(inputs: WindowInputs,
     code, ``own_listing`` tells whether the line's own campaign is one of
     them; lines whose code no window campaign lists drop out.
     """
-    products = inputs.products.select("product_id", "brand", "category_code")
-    copies = window_code_copies(inputs.codes)
-    return (
-        same_period_sales(inputs.lines)
-        .join(inputs.side("offers"), ["country", "offer_type"], "left_semi")
-        .join(inputs.side("codes", copies), ["country", "sale_code"], "inner")
-        .join(inputs.side("products", products), "product_id", "inner")
-        .select(*ELIGIBLE_COLUMNS, "copies",
-                F.array_contains("listed_in", F.col("period")).alias("own_listing"))
-    )
+    return _matched_on_code(inputs, window_code_copies(inputs.codes)).select(
+        *ELIGIBLE_COLUMNS, "copies", F.array_contains("listed_in", F.col("period")).alias("own_listing"))
 
 
 def eligibility_funnel(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:

@@ -13,20 +13,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmint.functions.measures import line_revenue
+from segmint.functions.periods import window_labels
+from segmint.operators.catalog import campaign_bit
 from segmint.operators.eligibility import (
     ELIGIBLE_COLUMNS,
     WindowInputs,
     eligible_lines,
     eligible_lines_any_period,
+    lines_with_listings,
 )
 from segmint.operators.joins import join_small
 from segmint.operators.metrics import (
+    BASE_KEYS,
     BRAND_GRAIN,
     ENTITY_KEYS,
     OTHER_GRAINS,
     row_keys,
     all_cells,
     cell_base,
+    containing_windows,
     windowed_base,
 )
 from segmint.spec import DEFAULT_PROFILE, MEASURE_TYPE, ProfileSpec
@@ -47,6 +53,14 @@ def grain_values(spec: ProfileSpec = DEFAULT_PROFILE) -> dict[str, list[tuple[st
     }
 
 
+def rules_met(own_listing: Column, copies: Column, spec: ProfileSpec = DEFAULT_PROFILE) -> Column:
+    """A row for each half of the any-period rule that a line meets: the grains it feeds and how often it counts."""
+    other = F.struct(F.lit(OTHER_GRAINS).alias("grains"), copies.cast("int").alias("copies"))
+    brand = F.struct(F.lit(BRAND_GRAIN).alias("grains"), F.lit(1).alias("copies"))
+    for_brand = own_listing & F.col("brand").isin(list(spec.brands))
+    return F.inline(F.when(for_brand, F.array(other, brand)).otherwise(F.array(other)))
+
+
 def profile_base(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """The base aggregate that feeds all three grains.
 
@@ -60,11 +74,7 @@ def profile_base(inputs: WindowInputs, spec: ProfileSpec = DEFAULT_PROFILE) -> D
     if spec.catalog_match != "any_period":
         raise ValueError(f"unknown catalog_match {spec.catalog_match!r}")
     lines = eligible_lines_any_period(inputs, spec)
-    other = F.struct(F.lit(OTHER_GRAINS).alias("grains"), F.col("copies").alias("copies"))
-    brand = F.struct(F.lit(BRAND_GRAIN).alias("grains"), F.lit(1).alias("copies"))
-    for_brand = F.col("own_listing") & F.col("brand").isin(list(spec.brands))
-    tagged = lines.select(*ELIGIBLE_COLUMNS, F.inline(
-        F.when(for_brand, F.array(other, brand)).otherwise(F.array(other))))
+    tagged = lines.select(*ELIGIBLE_COLUMNS, rules_met(F.col("own_listing"), F.col("copies"), spec))
     return cell_base(tagged, weight=F.col("copies"),
                      partitions=spec.buyer_partitions)
 
@@ -168,19 +178,41 @@ def build_profiles(inputs: WindowInputs, as_of: str,
     return profiles_from_cells(profile_cells(inputs, spec), as_of, spec)
 
 
+def windowed_any_period_base(inputs: WindowInputs, as_ofs: list[str],
+                             spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
+    """:func:`windowed_base` under the any-period rule, from one read of the span.
+
+    How often a line counts differs from window to window: it is the number
+    of the window's campaigns that list its code. Lines are therefore summed by
+    the campaigns that list them, and counted when they meet their windows.
+    """
+    sums = lines_with_listings(inputs).groupBy(*BASE_KEYS, "listed").agg(
+        F.sum("units").alias("units"), F.sum(line_revenue(F.col("net_amount"), F.col("fx_rate"))).alias("revenue"))
+    places = {period: 1 << i for i, period in enumerate(inputs.periods)}
+    masks = F.create_map(*(F.lit(v) for a in as_ofs for v in (
+        a, sum(places.get(p, 0) for p in window_labels(a, spec.window, spec.periods_per_year))))).cast("map<string, bigint>")
+    fanned = (sums.withColumn("as_of_period", F.explode(containing_windows(F.col("period"), spec)))
+              .where(F.col("as_of_period").isin(list(as_ofs)))
+              .withColumn("copies", F.bit_count(F.col("listed").bitwiseAND(masks[F.col("as_of_period")])))
+              .where("copies > 0"))
+    own = F.col("listed").bitwiseAND(campaign_bit(F.col("period"), inputs.periods)) != 0
+    base = fanned.select(*BASE_KEYS, "as_of_period", "units", "revenue", rules_met(own, F.col("copies"), spec))
+    weighted = base.withColumns({name: F.col(name) * F.col("copies") for name in ("units", "revenue")}).drop("copies")
+    return weighted.repartition(*([spec.buyer_partitions] if spec.buyer_partitions else []), *ENTITY_KEYS)
+
+
 def build_profiles_for(inputs: WindowInputs, as_ofs: list[str], spec: ProfileSpec = DEFAULT_PROFILE,
                        only: DataFrame | None = None) -> DataFrame:
     """Profiles of several as-of campaigns from one read of their joint span.
 
-    ``only`` limits them to some ``(country, entity_id, as_of_period)``.
-
-    ``inputs`` covers every campaign of the windows; the same-campaign
-    catalog rule makes a line's eligibility independent of the window, so
-    eligible lines are computed once and their base rows fanned out.
+    ``inputs`` covers every campaign of the windows. Lines are read and summed
+    once, and their sums fanned out to the windows that contain them. ``only``
+    limits the profiles to some ``(country, entity_id, as_of_period)``.
     """
-    if spec.catalog_match != "same_period":
-        raise ValueError("several windows at once need the same_period catalog rule")
-    base = windowed_base(eligible_lines(inputs, spec), as_ofs, spec)
+    if spec.catalog_match == "any_period":
+        base = windowed_any_period_base(inputs, as_ofs, spec)
+    else:
+        base = windowed_base(eligible_lines(inputs, spec), as_ofs, spec)
     if only is not None:
         base = join_small(base, only, row_keys(base), "left_semi", spec.max_broadcast_rows)
     return profiles_from_cells(all_cells(base, spec), None, spec)

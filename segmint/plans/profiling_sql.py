@@ -84,11 +84,14 @@ WHERE w.ref_period = w.period
 
 ELIGIBLE_LINES = eligible_lines_at(_AS_OF)
 
-ELIGIBLE_LINES_ANY_PERIOD = f"""
-WITH {_DIMENSIONS},
+
+def eligible_lines_any_period_at(as_of: str) -> str:
+    """Lines of the window ending at ``as_of``, matched to the catalog on code alone."""
+    return f"""
+WITH {_dimensions(as_of)},
 copies AS (
   SELECT country, sale_code, CAST(count(DISTINCT period) AS INTEGER) AS copies
-  FROM codes WHERE period IN ({_quoted(window_labels(_AS_OF))}) GROUP BY country, sale_code)
+  FROM codes WHERE period IN ({_quoted(window_labels(as_of))}) GROUP BY country, sale_code)
 SELECT {_LINE_COLUMNS}, k.copies
 FROM win w
 JOIN prods p ON p.product_id = w.product_id
@@ -98,6 +101,9 @@ WHERE w.ref_period = w.period
 """
 
 
+ELIGIBLE_LINES_ANY_PERIOD = eligible_lines_any_period_at(_AS_OF)
+
+
 def _cells(lines_sql: str, key_expr: str, key: str, brand_filter: bool, weight: str) -> str:
     where = f"WHERE brand IN ({_BRANDS})" if brand_filter else ""
     return f"""
@@ -184,6 +190,14 @@ def build_profiles_at(as_of: str) -> str:
                      as_of)
 
 
+def build_profiles_any_period_at(as_of: str) -> str:
+    """Profiles of any as-of campaign under the any-period catalog rule."""
+    lines = eligible_lines_any_period_at(as_of)
+    return _profiles(_cells(eligible_lines_at(as_of), "brand", "brand", True, "1"),
+                     _cells(lines, "category_code", "category_code", False, "copies"),
+                     _cells(lines, "brand || category_code", "brand_category", True, "copies"), as_of)
+
+
 BUILD_PROFILES_ANY_PERIOD = _profiles(BRAND_METRICS, CATEGORY_METRICS_ANY_PERIOD,
                                       BRAND_CATEGORY_METRICS_ANY_PERIOD)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.functions.periods import labels_between
-from segmint.operators.eligibility import eligible_lines, span_inputs
+from segmint.operators.eligibility import eligible_lines, eligible_lines_any_period, span_inputs
 from segmint.operators.joins import join_small
 from segmint.operators.metrics import ENTITY_KEYS, containing_windows
 from segmint.operators.profiles import build_profiles_for
@@ -56,7 +56,8 @@ def touched_profiles(tables: SourceTables, late: DataFrame, as_ofs: Sequence[str
                      spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """The buyers and as-of campaigns whose profile depends on an eligible line of ``late``."""
     inputs = span_inputs(tables, list(as_ofs), spec, strict=False)
-    lines = eligible_lines(replace(inputs, lines=filter_periods(late, inputs.periods)), spec)
+    eligible = eligible_lines if spec.catalog_match == "same_period" else eligible_lines_any_period
+    lines = eligible(replace(inputs, lines=filter_periods(late, inputs.periods)), spec)
     windows = lines.select(*ENTITY_KEYS, "period").distinct().select(
         *ENTITY_KEYS, F.explode(containing_windows(F.col("period"), spec)).alias("as_of_period"))
     return windows.where(F.col("as_of_period").isin(list(as_ofs))).distinct()

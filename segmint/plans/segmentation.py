@@ -67,12 +67,6 @@ def written_profiles(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
 def written_profiles_for(spark: SparkSession, source_dir: str, as_ofs: list[str],
                          spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """Profiles of several campaigns from one read of their joint span, written and read back."""
-    if spec.catalog_match != "same_period":
-        tables = [written_profiles(spark, source_dir, a, spec) for a in as_ofs]
-        out = tables[0]
-        for t in tables[1:]:
-            out = out.unionByName(t)
-        return out
     output = fresh_dir(spark, "profiles")
     inputs = span_inputs(SourceTables(spark, source_dir), list(as_ofs), spec)
     write_partitioned(build_profiles_for(inputs, list(as_ofs), spec), output)

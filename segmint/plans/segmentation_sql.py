@@ -192,6 +192,11 @@ GROUP BY 1, 2, 3
 """
 
 
+def scored_profiles(profiles_sql: str) -> str:
+    """Profiles with the segment of their nearest stored centre."""
+    return _scored(_features(profiles_sql))
+
+
 def scored_at(as_of: str) -> str:
     """Scored profiles of any as-of campaign, with the stored centres."""
     return _scored(_features(build_profiles_at(as_of)))

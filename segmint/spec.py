@@ -110,11 +110,9 @@ class SegmentSpec:
     # Fences from exact quartiles (default) or from the sketch alone, which
     # skips the bracket pass for very large markets.
     exact_fences: bool = True
-    # Spark ML's k-means start is partition-dependent; a layout fixed by the
-    # data (one partition per ``fit_points_per_partition`` points, at most
-    # ``fit_partitions``) makes a fit repeatable.
-    fit_partitions: int = 2000
-    fit_points_per_partition: int = 200_000
+    # Distinct points of a market that the first fit starts from. All points
+    # then take part in the steps that settle the centres.
+    fit_sample: int = 100_000
     # Spark ML iterates until no centre moves more than ``fit_tolerance``;
     # distributed Lloyd steps then confirm (or finish) the fixed point where
     # every centre is its members' mean.

@@ -55,3 +55,12 @@ def test_nearest_centre_with_ties_to_the_smaller_segment(spark):
     assert set(got) == {1, 2, 3}
     assert got[1][0] == 0 and got[2][0] == 0 and got[3][0] == 5
     assert got[3][1] == pytest.approx(0.3)
+
+
+def test_centres_do_not_depend_on_partitions_or_order(spark):
+    # Made-up points without clear groups, some of them repeated
+    points = _points(spark, "AA", np.full((1, 6), 0.5), 400, 0.5, 3)
+    points = points.unionByName(points.where("entity_id < 50"))
+    fits = [train_markets(spark, laid_out).centres.orderBy("segment").toPandas()[FEATURES].to_numpy()
+            for laid_out in (points.coalesce(1), points.repartition(50, "entity_id").sortWithinPartitions(F.desc("share_a")))]
+    assert np.allclose(*fits, atol=1e-9)

@@ -4,8 +4,11 @@ import contextlib
 import io
 import re
 
-from segmint.operators.eligibility import window_inputs
-from segmint.operators.profiles import build_profiles
+import pandas as pd
+
+from frames import assert_same_rows
+from segmint.operators.eligibility import span_inputs, window_inputs
+from segmint.operators.profiles import build_profiles, build_profiles_for
 from segmint.plans import profiling, segmentation
 from segmint.sources.tables import SourceTables
 from segmint.sources.workspace import fresh_dir
@@ -41,6 +44,14 @@ def test_any_period_plan_reads_sales_once(spark, sf001):
     assert len(re.findall(r"Location: .*sale_facts", plan)) == 1
 
 
+def test_several_any_period_windows_equal_single_runs_from_one_sales_scan(spark, sf0001):
+    as_ofs, spec = ["202418", "202501", "202503"], profiling.ANY_PERIOD
+    together = build_profiles_for(span_inputs(SourceTables(spark, sf0001), as_ofs, spec), as_ofs, spec)
+    assert len(re.findall(r"Location: .*sale_facts", _plan(together))) == 1
+    single = [profiling.profiles_frame(spark, sf0001, a, spec).toPandas() for a in as_ofs]
+    assert_same_rows(together.toPandas(), pd.concat(single), abs_tol=1.01e-4)
+
+
 def test_scoring_plan_broadcasts_centres_and_has_no_python(spark, sf001):
     profiles = profiling.run_profiles(spark, sf001, fresh_dir(spark, "plan-profiles"), "202503",
                                       strict=False)
