@@ -7,7 +7,8 @@ shifts are one candidate. A banded alignment of template and text then tells
 how many of the template's words the text has in order, and from where to where.
 
 Null, empty and blank texts have no match. A notice that occurs several times
-is reported each time. Where notices of two licenses overlap, the one with more
+is reported each time. A match has to hold the name and version that its template
+states, as the notices of many licenses differ in nothing else. Where notices of two licenses overlap, the one with more
 matched words stays, then the one first in alphabetical order.
 """
 
@@ -80,6 +81,12 @@ NOTICES = [
                      f"{version} {scope} License")),
 ]
 
+#: Words that name a license. With its version they tell a notice from one of another license in the same words.
+NAMES = frozenset("apache affero boost bsd cc cc0 eclipse gnu isc lesser mit mozilla sil".split()) | {
+    name.lower().replace("noderivatives", ending) for short, full in COMMONS.items() for name in (short, full)
+    for ending in ("noderivatives", "noderivs")}
+_VERSION = regex.compile(r"[0-9][0-9.]*")
+
 #: Words of an n-gram, and n-grams of which winnowing keeps at least one.
 GRAM_WORDS = 3
 WINNOW = 2
@@ -142,6 +149,9 @@ class LicenseIndex:
             (name, np.array([self.vocabulary.setdefault(word.lower(), len(self.vocabulary) + 1)
                              for word in _WORD.findall(text)], np.int64))
             for name, text in templates]
+        # names are written with a capital letter; "by" is none where it isn't
+        self.named = [{self.vocabulary[word.lower()] for word in _WORD.findall(text)
+                       if word.lower() in NAMES and not word.islower() or _VERSION.fullmatch(word)} for _, text in templates]
         self.index: dict[int, dict[int, list[tuple[int, int]]]] = {2: defaultdict(list), GRAM_WORDS: defaultdict(list)}
         for number, (_, words) in enumerate(self.templates):
             size, grams = template_grams(words)
@@ -159,9 +169,11 @@ class LicenseIndex:
             for place in np.flatnonzero(np.isin(grams, self.known[size])).tolist():
                 for number, at in index[int(grams[place])]:
                     shifts[number].append(place - at)
-        matches = [self._align(number, words, shift) for number, found in shifts.items()
+        matches = [(number, self._align(number, words, shift)) for number, found in shifts.items()
                    for shift in _separate(found, self._band(number)) if self._may_match(number, words, shift)]
-        return self._without_overlaps([match for match in matches if match.coverage >= LEAST_COVERAGE])
+        return self._without_overlaps([
+            match for number, match in matches if match.coverage >= LEAST_COVERAGE
+            and self.named[number].issubset(words[match.first : match.last + 1].tolist())])
 
     def _band(self, number: int) -> int:
         """Words that the text may shift; few for a short notice, which may follow upon itself."""
