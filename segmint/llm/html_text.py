@@ -63,7 +63,7 @@ SCOPES = frozenset("table td th caption button object template html select forei
 #: Elements nested deeper than this are read as siblings.
 MAX_DEPTH = 200
 #: Columns wider than this are not padded.
-MAX_PADDING = 60
+MAX_PADDING = 1000
 
 #: Comments and tags; like a browser, one that is not closed takes all that follows.
 _TOKEN = re.compile(r"""
@@ -167,7 +167,8 @@ class Layout:
     """Lines of text, with pending white space and blank lines."""
 
     def __init__(self) -> None:
-        self.lines: list[str] = [""]
+        self.lines: list[str] = []
+        self.line: list[str] = []  # pieces of the line that goes on
         self.space = False
         self.blank = False
 
@@ -181,10 +182,17 @@ class Layout:
             self.space = True
 
     def _write(self, value: str) -> None:
-        if self.blank and len(self.lines) > 1:
-            self.lines.insert(-1, "")
+        if self.blank and self.lines:
+            self.lines.append("")
         self.blank = False
-        self.lines[-1] += " " + value if self.space and self.lines[-1] else value
+        if self.space and self.line:
+            self.line.append(" ")
+        if value:
+            self.line.append(value)
+
+    def _finish(self) -> None:
+        self.lines.append("".join(self.line))
+        self.line = []
 
     def verbatim(self, lines: list[str]) -> None:
         """Lines that keep their white space, after a line break."""
@@ -192,23 +200,25 @@ class Layout:
         if lines:
             self.space = False
             self._write(lines[0])
-            self.lines += [*lines[1:], ""]
+            self._finish()
+            self.lines += lines[1:]
 
     def end_line(self, blank: bool = False) -> None:
-        if self.lines[-1]:
-            self.lines.append("")
+        if self.line:
+            self._finish()
         self.space = False
         self.blank |= blank
 
     def line_break(self) -> None:
         self._write("")
-        self.lines.append("")
+        self._finish()
         self.space = False
 
     def result(self) -> list[str]:
         """The lines from the first to the last that has text."""
-        filled = [i for i, line in enumerate(self.lines) if line]
-        return self.lines[filled[0] : filled[-1] + 1] if filled else []
+        lines = [*self.lines, "".join(self.line)]
+        filled = [i for i, line in enumerate(lines) if line]
+        return lines[filled[0] : filled[-1] + 1] if filled else []
 
 
 def render(node: Node) -> list[str]:
@@ -302,13 +312,21 @@ def _plain_text(node: Node) -> str:
 def _table_lines(table: Node) -> list[str]:
     """Caption and loose content, then the rows with their columns aligned."""
     loose, rows = Node("div"), []
+    below: dict[int, int] = {}  # rows that a cell still reaches down, by column
     for node in _rows_of(table, loose):
         cells: list[list[str]] = []
+        reached = {column for column, more in below.items() if more}
+        for column in reached:
+            below[column] -= 1
         for cell in node.children:
             if isinstance(cell, Node) and cell.tag in ("td", "th"):
                 if cell.visible:
-                    span = cell.attribute("colspan") or "1" if cell.attributes else "1"
-                    cells += [render(cell), *[[]] * (min(int(span), 1000) - 1 if span.isascii() and span.isdigit() else 0)]
+                    while len(cells) in reached:
+                        cells.append([])
+                    columns = range(len(cells), len(cells) + _span(cell, "colspan"))
+                    cells += [render(cell), *[[]] * (len(columns) - 1)]
+                    if (down := _span(cell, "rowspan")) > 1:
+                        below.update(dict.fromkeys(columns, down - 1))
             else:
                 loose.children.append(cell)
         rows.append(cells)
@@ -324,6 +342,12 @@ def _table_lines(table: Node) -> list[str]:
     return lines
 
 
+def _span(cell: Node, name: str) -> int:
+    """Columns or rows that a cell takes."""
+    value = cell.attribute(name) or "1" if cell.attributes else "1"
+    return max(1, min(int(value[:9]), 1000)) if value.isascii() and value.isdigit() else 1
+
+
 def _rows_of(table: Node, loose: Node) -> Iterator[Node]:
     for child in table.children:
         if isinstance(child, str) or child.tag not in _ROW_GROUPS | {"tr", "td", "th"}:
