@@ -8,12 +8,14 @@ makes the same records.
 
 Null, malformed and other records give none. A response without a body gives
 an empty conversion, and one whose encoding can't be undone gives metadata only.
-A repeated record gives repeated derivatives.
+A repeated record gives repeated derivatives. Responses that aren't text, such as
+images, give metadata only, and plain text stays as it is.
 """
 
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import re
 import uuid
@@ -37,6 +39,10 @@ DERIVED = T.ArrayType(T.StructType(
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
+#: Encodings of text on the web, by the start of their names in Python. Others, such as ``undefined``, are ignored.
+_TEXT_ENCODING = re.compile(r"utf-(?:8|16|32)|iso|latin|ascii|cp\d|koi8|mac-|gb|big5|euc|shift|hz|tis-620|johab")
+_PLAIN_TYPE = re.compile(r"text/(?!html|xml|css|javascript)|application/(?:json|x-ndjson|yaml)")
+_PAGE_TYPE = re.compile(r"text/(?:html|xml)|application/(?:[\w.-]+\+)?xml|\Z")
 _CONTROL = re.compile(rb"[\x00-\x08\x0e-\x1a\x1c-\x1f]")
 #: Bytes of a page in which it may name its encoding.
 CHARSET_BYTES = 1024
@@ -110,8 +116,21 @@ def _without_encoding(body: bytes, encoding: str) -> bytes | None:
     return body if body.lstrip()[:1] == b"<" and not _CONTROL.search(body[:CHARSET_BYTES]) else None
 
 
-def decoded_page(response: Message) -> str | None:
-    """Body of an HTTP response as text, after its transfer and content encodings, or null if one can't be undone."""
+def decoded(body: bytes, charset: str | None) -> str:
+    """``body`` in the stated encoding if that is one of text, else in UTF-8, with marks for what it can't hold."""
+    try:
+        name = codecs.lookup(charset or "utf-8").name.replace("_", "-")
+        return body.decode(name if _TEXT_ENCODING.match(name) else "utf-8", "replace")
+    except (LookupError, UnicodeError):
+        return body.decode("utf-8", "replace")
+
+
+def shown_text(response: Message) -> str | None:
+    """The text that an HTTP response shows, or null if it isn't text or its encoding can't be undone."""
+    content_type = (response.get("Content-Type") or "").strip().lower()
+    is_plain = _PLAIN_TYPE.match(content_type)
+    if not is_plain and not _PAGE_TYPE.match(content_type):
+        return None
     body = response.body
     if "chunked" in (response.get("Transfer-Encoding") or "").lower():
         body = _unchunked(body)
@@ -119,11 +138,11 @@ def decoded_page(response: Message) -> str | None:
         body = _without_encoding(body, encoding.strip())
         if body is None:
             return None
-    stated = _CHARSET.search((response.get("Content-Type") or "").encode()) or _CHARSET.search(body[:CHARSET_BYTES])
-    try:
-        return body.decode(stated[1].decode() if stated else "utf-8", "replace")
-    except LookupError:
-        return body.decode("utf-8", "replace")
+    stated = _CHARSET.search(content_type.encode()) or (None if is_plain else _CHARSET.search(body[:CHARSET_BYTES]))
+    text = decoded(body, stated[1].decode("ascii", "replace") if stated else None)
+    if not content_type and "\0" in text[:CHARSET_BYTES]:
+        return None
+    return "\n".join(text.removeprefix("\ufeff").splitlines()) if is_plain else html_to_text(text)
 
 
 def _unchunked(body: bytes) -> bytes:
@@ -152,17 +171,16 @@ def derive(record: bytes | None) -> list[dict]:
     response = Message.parse(block)
     stated = source.get("WARC-Payload-Digest")
     verified = digest_matches(stated, response.body)
-    page = decoded_page(response)
-    text = html_to_text(page)
+    text = shown_text(response)
     about = [
         ("status", response.first), ("source-block-digest", source.get("WARC-Block-Digest")),
         ("source-payload-digest", stated), ("source-payload-verified", None if verified is None else str(verified).lower()),
         *((f"http-{name.lower()}", value) for name, value in response.fields)]
     blocks = {
         "metadata": ("application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in about if v is not None).encode()),
-        "conversion": ("text/plain; charset=utf-8", text.encode("utf-8", "replace")),
+        "conversion": ("text/plain; charset=utf-8", (text or "").encode("utf-8", "replace")),
     }
-    if page is None:
+    if text is None:
         del blocks["conversion"]
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id} {kind}')}>" for kind in blocks}
     address, date = source.get("WARC-Target-URI"), source.get("WARC-Date")

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import itertools
+import time
 import os
 import random
 import re
@@ -192,14 +193,42 @@ def test_notices_with_as_many_words_changed_as_a_match_may_lack():
         size = len(index.templates[0][1])
         if len(words) != size or size > 11:
             continue
-        for changed in itertools.combinations(range(size), int(size * (1 - licenses.LEAST_COVERAGE) + 1e-9)):
+        free = [i for i, word in enumerate(index.templates[0][1].tolist()) if word not in index.named[0]]
+        for changed in itertools.combinations(free, int(size * (1 - licenses.LEAST_COVERAGE) + 1e-9)):
             for other in ([], ["other"]):
                 text = " ".join(w for i, word in enumerate(words) for w in (other if i in changed else [word]))
                 assert [m.license for m in index.scan(f"so {text} so")] == [name], text
 
 
+@pytest.mark.parametrize("text", [
+    "This work is licensed under the Foo License", "Released under the Python License",
+    "Licensed under the Artistic License, Version 2.0", "Licensed under the Apache License, Version 1.1",
+    "licensed under a Creative Commons Attribution 1.0 International License", "Licensed under the GNU Free Documentation License",
+])
+def test_licenses_without_a_template_are_not_taken_for_others(text):
+    assert licenses.LicenseIndex(licenses.NOTICES).scan(text) == []
+
+
 # ------------------------------------------------------------ pages and archives
 
+@pytest.mark.parametrize("html, lines", [
+    ("<table><tr><td rowspan=2>A<td>B<tr><td>C</table>", ["A  B", "   C"]),
+    ("<table><tr><td>A<td rowspan=3 colspan=2>B<td>C<tr><td>D<td>E<tr><td>F</table>", ["A  B    C", "D       E", "F"]),
+    (f"<table><tr><td>{'w' * 90}<td>B<tr><td>C<td>D</table>", ["w" * 90 + "  B", "C" + " " * 91 + "D"]),
+])
+def test_cells_stay_in_their_columns(html, lines):
+    assert html_text.html_to_text(html).split("\n") == lines
+
+
+def test_long_lines_take_time_in_proportion():
+    def seconds(pieces):
+        start = time.process_time()
+        html_text.html_to_text("<p>" + "<b>word</b> " * pieces)
+        return time.process_time() - start
+
+    assert seconds(200_000) < 12 * seconds(50_000)
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain &amp; text", "plain & text"),
     ("<p>one<p>two <b>b</b>\n three<br>four", "one\n\ntwo b three\nfour"),
@@ -268,3 +297,19 @@ def test_encoded_bodies_are_read_whole_or_give_no_conversion():
     # made-up bytes in place of a compressed page
     metadata, = warc.derive(response(b"\x8b\x04\x80<p>x\x03", b"Content-Encoding: br\r\n"))
     assert metadata["record_type"] == "metadata" and b"Concurrent" not in metadata["warc_record"]
+
+
+@pytest.mark.parametrize("charset", ["undefined", "idna", "unicode_escape", "punycode", "base64", "utf-7", "no-such", "rot13", "\xff"])
+def test_no_stated_encoding_ends_the_job(charset):
+    made = warc.derive(response("<p>a \\ud800 é".encode(), f"Content-Type: text/html; charset={charset}\r\n".encode("latin-1")))
+    assert made[1]["text"] == "a \\ud800 é"
+
+
+def test_responses_are_read_by_their_type():
+    plain = b"one\r\n  a<b and c>d\n\nend"
+    assert warc.derive(response(plain, b"Content-Type: text/plain\r\n"))[1]["text"] == "one\n  a<b and c>d\n\nend"
+    assert warc.derive(response("<p>\u044f".encode("koi8-r"), b"Content-Type: text/html; charset=KOI8-R\r\n"))[1]["text"] == "\u044f"
+    for kind in (b"image/png", b"application/pdf", b"application/octet-stream", b"text/css"):
+        # made-up bytes in place of a file
+        metadata, = warc.derive(response(b"\x89PNG\r\n\x1a\n<p>x", b"Content-Type: " + kind + b"\r\n"))
+        assert metadata["record_type"] == "metadata"
