@@ -69,25 +69,28 @@ def shared_buyer_codes(sales: DataFrame) -> DataFrame:
 def sale_line_quality_report(sales: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
     """Per market and campaign: repeated, late, sentinel, null-code, bad-rate and return lines.
 
-    Repeats are counted by grouping identical rows first, so a repeated row
-    never meets its copies outside one aggregation key.
+    A line is shuffled as a 128-bit hash of all its columns and a bit for each
+    property, so equal lines meet without their columns. Two different lines
+    would have to share both hashes to be taken for copies.
     """
-    copies = sales.groupBy(*SALES_COLUMNS).agg(_count().alias("copies"))
-    late = F.col("ref_period").isNull() | (F.col("ref_period") != F.col("period"))
     rate = F.col("fx_rate")
-
-    def weighted(condition: F.Column) -> F.Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0)).cast("bigint")
-
+    properties = {
+        "late_lines": F.col("ref_period").isNull() | (F.col("ref_period") != F.col("period")),
+        "sentinel_lines": F.col("sale_code") == spec.invalid_sale_code,
+        "null_code_lines": F.col("sale_code").isNull(),
+        "bad_rate_lines": rate.isNull() | (rate == 0),
+        "return_lines": F.col("units") < 0,
+    }
+    bits = sum(F.when(holds, 1 << i).otherwise(0) for i, holds in enumerate(properties.values()))
+    # the hash skips nulls, so where they stand is hashed as well
+    columns, nulls = SALES_COLUMNS, [F.col(name).isNull() for name in SALES_COLUMNS]
+    copies = sales.groupBy("country", "period", bits.alias("bits"), F.xxhash64(*columns, *nulls).alias("row_hash"),
+                           F.xxhash64(*nulls, *reversed(columns)).alias("other_hash")).agg(_count().alias("copies"))
     return copies.groupBy("country", "period").agg(
-        F.sum("copies").cast("bigint").alias("lines"),
-        F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_lines"),
-        weighted(late).alias("late_lines"),
-        weighted(F.col("sale_code") == spec.invalid_sale_code).alias("sentinel_lines"),
-        weighted(F.col("sale_code").isNull()).alias("null_code_lines"),
-        weighted(rate.isNull() | (rate == 0)).alias("bad_rate_lines"),
-        weighted(F.col("units") < 0).alias("return_lines"),
-    )
+        F.sum("copies").alias("lines"),
+        F.sum(F.col("copies") - 1).alias("repeated_lines"),
+        *(F.sum(F.when(F.col("bits").bitwiseAND(1 << i) != 0, F.col("copies")).otherwise(0)).alias(name)
+          for i, name in enumerate(properties)))
 
 
 def unlisted_sale_codes(sales: DataFrame, catalog: DataFrame,
