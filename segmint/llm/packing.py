@@ -37,8 +37,8 @@ from segmint.llm.batches import byte_level_characters, text_bytes
 WINDOW = 4096
 END_TOKEN = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+#: Words, and parts of words, whose ids a Python worker remembers.
+REMEMBERED_WORDS = 250_000
 
 #: Letters of ASCII and Latin-1, then ASCII punctuation other than an apostrophe.
 PLAIN_WORD = re.compile(rb"((?:[a-zA-Z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-^`{-~]*)")
@@ -185,7 +185,7 @@ class WordTokenizer:
         if len(self.known) > REMEMBERED_WORDS:  # the newer half stays
             self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
         if len(self.parts) > REMEMBERED_WORDS:
-            self.parts = {"": b""}
+            self.parts = {"": b""} | dict(islice(self.parts.items(), len(self.parts) // 2, None))
         split = [text.split() for text in texts]
         new = {word for words in split for word in words if word not in self.known}
         found = {word: self._plain(word) if self.takes_plain else None for word in new}
