@@ -247,10 +247,10 @@ def keep_usual_texts(df: DataFrame, text: str = "text", language: str = "lang",
     them, so that no text is ever shuffled.
     """
     usual = usual_texts(measured_table(df, text, language, source))
-    row = free_name(df, "whole_row")
-    rows = df.select(F.struct(*(df[name] for name in df.columns)).alias(row), F.col(text).alias("whole_text"),
-                     F.coalesce(language, F.lit("")).alias("language"), F.coalesce(source, F.lit("")).alias("source_name"))
-    rows = with_statistics(rows, "statistics", "whole_text").select(row, "language", "source_name", "statistics.*")
+    row, counts = free_name(df, "whole_row"), free_name(df, "statistics")
+    rows = with_statistics(df, counts, text).select(
+        F.struct(*df.columns).alias(row), F.coalesce(language, F.lit("")).alias("language"),
+        F.coalesce(source, F.lit("")).alias("source_name"), f"{counts}.*")
     return judge(rows, usual).where("kept").select(f"{row}.*")
 
 
