@@ -114,10 +114,11 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
 
 def _cluster(group: pd.DataFrame, idf: np.ndarray, centroids: int) -> pd.DataFrame:
     """Spherical k-means over the vectors of one language."""
-    vectors = np.zeros((len(group), DIMENSIONS), np.float32)
+    used = np.unique(np.concatenate(group["places"].tolist()))  # no text has the other dimensions
+    vectors = np.zeros((len(group), len(used)), np.float32)
     for vector, places, counts in zip(vectors, group["places"], group["counts"]):
-        vector[places] = weighted(places, counts, idf)
-    vectors = vectors[np.lexsort(vectors[:, vectors.any(0)][:, :8].T)]
+        vector[np.searchsorted(used, places)] = weighted(places, counts, idf)
+    vectors = vectors[np.lexsort(vectors[:, :8].T)]
     centres = vectors[np.linspace(0, len(vectors) - 1, min(centroids, len(vectors))).astype(int)]
     nearest = None
     for _ in range(30):
@@ -125,11 +126,13 @@ def _cluster(group: pd.DataFrame, idf: np.ndarray, centroids: int) -> pd.DataFra
         if nearest is not None and (nearest == cosines.argmax(1)).all():
             break
         nearest = cosines.argmax(1)
-        centres = np.array([vectors[nearest == k].sum(0) for k in np.unique(nearest)])
+        centres = (np.unique(nearest)[:, None] == nearest).astype(np.float32) @ vectors
         centres /= np.linalg.norm(centres, axis=1, keepdims=True)
     least = REJECT_SHARE * float(np.quantile((vectors @ centres.T).max(1), 0.01))
+    whole = np.zeros((len(centres), DIMENSIONS), np.float32)
+    whole[:, used] = centres
     return pd.DataFrame({"language": group["language"].iloc[0], "least_cosine": least,
-                         "centroid": [centre.tobytes() for centre in centres]})
+                         "centroid": [centre.tobytes() for centre in whole]})
 
 
 def nearest_language(text: str | None, model: LanguageModel) -> tuple[str, float, bool]:
