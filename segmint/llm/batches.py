@@ -51,6 +51,15 @@ def parts_of(batch: pa.RecordBatch, position: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]))
 
 
+def returning_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches``; after the last one, memory that Arrow keeps for later goes back to the system.
+
+    Python workers outlive their tasks, and an idle one would hold on to it.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, lengthened until no column of ``df`` has that name in any case."""
     taken = {name.lower() for name in df.columns}
@@ -79,4 +88,4 @@ def add_columns(df: DataFrame, source: str, fields: Sequence[T.StructField],
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *arrays], names=[*batch.schema.names, *added.names])
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(lambda batches: returning_memory(run(batches)), schema)

@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from segmint.llm.batches import byte_level_characters, text_bytes
+from segmint.llm.batches import byte_level_characters, returning_memory, text_bytes
 
 WINDOW = 4096
 END_TOKEN = 2
@@ -248,7 +248,7 @@ def pack_documents(df: DataFrame, tokenizer_file: str, text: str = "text", size:
                 yield table(full)
         yield table(list(numbered(packer.close())))
 
-    packed = rows.mapInArrow(run, schema)
+    packed = rows.mapInArrow(lambda batches: returning_memory(run(batches)), schema)
     return packed.select(*(F.col("row")[name].alias(name) for name in carried), *added.names)
 
 
