@@ -52,6 +52,50 @@ def test_segment_merge_keeps_latest_whatever_the_order(spark):
     assert results == [expected] * 3
 
 
+def test_segment_merge_rewrites_only_buckets_with_new_scores(spark):
+    schema = "country string, entity_id long, as_of_period string, segment int"
+    table = fresh_dir(spark, "t-current")
+    # Made-up scores: every buyer at first, then a single one.
+    storage.merge_current_segments(spark, table, spark.range(200).selectExpr(
+        "'XX' AS country", "id AS entity_id", "'202501' AS as_of_period", "0 AS segment"), buckets=8)
+    _, before = storage.finished_merges(spark, table)
+    storage.merge_current_segments(spark, table, spark.createDataFrame([("XX", 7, "202502", 3)], schema))
+    merges, after = storage.finished_merges(spark, table)
+    assert merges == 2 and len(after) == 8
+    assert sum(a != b for a, b in zip(before, after)) == 1
+    rows = storage.read_current(spark, table)
+    assert rows.count() == 200
+    assert [tuple(r) for r in rows.where("segment > 0").collect()] == [("XX", 7, "202502", 3)]
+    storage.merge_current_segments(spark, table, rows.limit(0))
+    assert storage.read_current(spark, table).count() == 200
+
+
+def test_stopped_segment_merge_changes_nothing(spark, monkeypatch):
+    schema = "country string, entity_id long, as_of_period string, segment int"
+    # Made-up scores of two campaigns.
+    old = spark.createDataFrame([("XX", i, "202501", 0) for i in range(20)], schema)
+    new = spark.createDataFrame([("XX", i, "202502", 1) for i in range(10)], schema)
+    table = fresh_dir(spark, "t-current")
+    storage.merge_current_segments(spark, table, old, buckets=4)
+
+    def stop_halfway(df, path, by):
+        write(df.where("bucket < 2"), path, by)
+        raise InterruptedError
+
+    write = storage.write_partitioned
+    monkeypatch.setattr(storage, "write_partitioned", stop_halfway)
+    try:
+        storage.merge_current_segments(spark, table, new)
+    except InterruptedError:
+        pass
+    monkeypatch.undo()
+    current = storage.read_current(spark, table)
+    assert current.exceptAll(old).count() == 0 and current.count() == 20
+    storage.merge_current_segments(spark, table, new)
+    counts = dict(storage.read_current(spark, table).groupBy("segment").count().collect())
+    assert counts == {0: 10, 1: 10}
+
+
 def test_ingest_quarantines_bad_lines_with_a_reason(spark):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
