@@ -172,7 +172,7 @@ def test_nearest_vectors_against_all_pairs(spark):
            (None, [9.0] * 20), (910, [9.0] * 3)]
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     found = defaultdict(list)
-    for row in vector_search.nearest_vectors(df, F.col("vec_id") % 10 == 0, query_block=17).collect():
+    for row in vector_search.nearest_vectors(df, F.col("vec_id") % 10 == 0, group_size=30).collect():
         found[row.query_id].append((row["rank"], row.vec_id, row.score))
     whole = np.floor(1024 * vectors).astype(np.int64)
     assert set(found) == set(range(0, 400, 10))
