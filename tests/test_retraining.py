@@ -1,5 +1,8 @@
 """Retrained models, segment histories, terciles and runs of all markets."""
 
+from itertools import permutations
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +109,18 @@ def test_terciles_equal_their_definition(spark, values):
     terciles = {v: 1 + 3 * sum(w < v for w in known) // len(known) for v in set(known)}
     expected = tuple(min((v for v, t in terciles.items() if t >= least), default=None) for least in (2, 3))
     assert found == ([expected] if known else [])
+
+
+def test_segments_are_paired_at_the_smallest_total_distance():
+    pick = Random(3)
+    for _ in range(20):
+        earlier, later = ([[pick.random(), pick.random()] for _ in range(5)] for _ in range(2))
+
+        def total(order):
+            return sum((x - y) ** 2 for a, b in zip(earlier, order) for x, y in zip(a, b))
+
+        found = retraining.paired_with(earlier, later)
+        assert sorted(found) == sorted(later)
+        assert abs(total(found) - min(map(total, permutations(later)))) < 1e-12
+    many = [[float(i), 0.0] for i in range(12)]
+    assert retraining.paired_with(many, many[::-1]) == many
