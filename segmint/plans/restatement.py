@@ -58,9 +58,8 @@ def touched_profiles(tables: SourceTables, late: DataFrame, as_ofs: Sequence[str
     inputs = span_inputs(tables, list(as_ofs), spec, strict=False)
     eligible = eligible_lines if spec.catalog_match == "same_period" else eligible_lines_any_period
     lines = eligible(replace(inputs, lines=filter_periods(late, inputs.periods)), spec)
-    windows = lines.select(*ENTITY_KEYS, "period").distinct().select(
-        *ENTITY_KEYS, F.explode(containing_windows(F.col("period"), spec)).alias("as_of_period"))
-    return windows.where(F.col("as_of_period").isin(list(as_ofs))).distinct()
+    return lines.select(*ENTITY_KEYS, "period").distinct().select(
+        *ENTITY_KEYS, F.explode(containing_windows(F.col("period"), as_ofs, spec)).alias("as_of_period")).distinct()
 
 
 def profile_changes(before: DataFrame, after: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
