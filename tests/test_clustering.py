@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from segmint.operators.clustering import assign_nearest, train_markets
+from segmint.operators.clustering import assign_nearest, lloyd_step, train_markets
 from segmint.spec import MODEL_FEATURES
 
 FEATURES = list(MODEL_FEATURES)
@@ -64,3 +64,14 @@ def test_centres_do_not_depend_on_partitions_or_order(spark):
     fits = [train_markets(spark, laid_out).centres.orderBy("segment").toPandas()[FEATURES].to_numpy()
             for laid_out in (points.coalesce(1), points.repartition(50, "entity_id").sortWithinPartitions(F.desc("share_a")))]
     assert np.allclose(*fits, atol=1e-9)
+
+
+def test_a_step_in_batches_gives_the_means_of_the_nearest_points(spark):
+    features = ["x", "y"]
+    points = spark.createDataFrame(
+        [("P", 0.0, 0.0), ("P", 1.0, None), ("P", 2.0, 0.0), ("P", 9.0, 4.0), ("Q", 5.0, 5.0), ("R", 1.0, 1.0)],
+        "country string, x double, y double").repartition(3)
+    # (1, 0) is as near to segment 0 as to segment 1; nothing is near segment 3; R has no centres
+    centres = {("P", 1): [2.0, 0.0], ("P", 0): [0.0, 0.0], ("P", 2): [9.0, 9.0], ("P", 3): [-50.0, 0.0], ("Q", 0): [0.0, 0.0]}
+    found = {tuple(row) for row in lloyd_step(points, centres, features).collect()}
+    assert found == {("P", 0, 2, 0.5, 0.0), ("P", 1, 1, 2.0, 0.0), ("P", 2, 1, 9.0, 4.0), ("Q", 0, 1, 5.0, 5.0)}
