@@ -3,10 +3,11 @@
 import numpy as np
 import pyarrow as pa
 
-from segmint.operators.eligibility import span_inputs
+from segmint.operators.eligibility import eligible_lines, span_inputs
 from segmint.operators.profiles import build_profiles_for
 from segmint.operators.windows import LINE_KEYS, rounded, whole_buyers
 from segmint.sources.tables import SourceTables
+from segmint.spec import ProfileSpec
 
 
 def test_lines_are_not_copied_for_each_window(spark, sf0001):
@@ -35,3 +36,15 @@ def test_buyers_stay_whole_across_batches():
         assert not units.keys() & seen.keys()
         units |= seen
     assert units == {("AR", 1): 3, ("CL", 1): 2, ("CL", 2): 5, ("AR", 3): 1}
+
+
+def test_codes_listed_again_do_not_outgrow_a_broadcast(spark, sf0001):
+    tables, as_ofs = SourceTables(spark, sf0001), ["202418", "202501", "202503"]
+    codes = span_inputs(tables, as_ofs).codes
+    once = codes.select("country", "sale_code").distinct().count()
+    assert once < codes.count()
+    inputs = span_inputs(tables, as_ofs, ProfileSpec(max_broadcast_rows=once))
+    assert inputs.small["codes"]
+    listed = inputs.lines.where("period = ref_period").join(codes, ["country", "period", "sale_code"], "left_semi")
+    lines = listed.join(inputs.offers, ["country", "offer_type"], "left_semi").join(inputs.products, "product_id")
+    assert eligible_lines(inputs).count() == lines.count() > 0
