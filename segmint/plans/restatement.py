@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from segmint.functions.periods import labels_between
 from segmint.operators.eligibility import eligible_lines, eligible_lines_any_period, span_inputs
-from segmint.operators.joins import join_small
+from segmint.operators.joins import join_small, spread
 from segmint.operators.metrics import ENTITY_KEYS, containing_windows
 from segmint.operators.profiles import build_profiles_for
 from segmint.plans.profiling import read_profiles, replace_profiles
@@ -62,16 +62,17 @@ def touched_profiles(tables: SourceTables, late: DataFrame, as_ofs: Sequence[str
         *ENTITY_KEYS, F.explode(containing_windows(F.col("period"), as_ofs, spec)).alias("as_of_period")).distinct()
 
 
-def profile_changes(before: DataFrame, after: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
+def profile_changes(before: DataFrame, after: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE, rows: int = 0) -> DataFrame:
     """Profiles that are new, gone or different, as they are after, with the kind of ``change``.
 
-    Of a removed profile only the keys are set.
+    Of a removed profile only the keys are set. ``rows`` is the number of profiles
+    that are compared, as far as it is known.
     """
     values = [name for name in spec.profile_columns() if name not in KEY_COLUMNS]
     packed = [df.select(*PROFILE_KEYS, F.struct(*values).alias(side)) for df, side in ((before, "before"), (after, "after"))]
     change = (F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed")
               .when(~F.col("before").eqNullSafe(F.col("after")), "changed"))
-    both = packed[0].join(packed[1], PROFILE_KEYS, "full").withColumn("change", change).where("change IS NOT NULL")
+    both = spread(packed[0], rows, PROFILE_KEYS).join(spread(packed[1], rows, PROFILE_KEYS), PROFILE_KEYS, "full").withColumn("change", change).where("change IS NOT NULL")
     return both.withColumn("exposure_period", F.col("as_of_period")).select(
         *KEY_COLUMNS, *(F.col("after")[name].alias(name) for name in values), "change")
 
@@ -93,11 +94,11 @@ def restate_profiles(tables: SourceTables, late: DataFrame, table: str, as_ofs:
     inputs = replace(inputs, lines=join_small(inputs.lines, buyers, ENTITY_KEYS, "left_semi", spec.max_broadcast_rows))
     after = build_profiles_for(inputs, as_ofs, spec, only=touched)
     before = join_small(stored, touched, PROFILE_KEYS, "left_semi", spec.max_broadcast_rows)
-    changes = materialize(spark, profile_changes(before, after, spec), "profile-changes")
+    changes = materialize(spark, profile_changes(before, after, spec, touched.count()), "profile-changes")
 
     partitions = changes.select(*PARTITION_COLUMNS).distinct()
-    kept = (stored.join(F.broadcast(partitions), list(PARTITION_COLUMNS), "left_semi")  # markets x campaigns
-            .join(changes.select(*PROFILE_KEYS), PROFILE_KEYS, "left_anti"))
+    kept = join_small(stored.join(F.broadcast(partitions), list(PARTITION_COLUMNS), "left_semi"),  # markets x campaigns
+                      changes.select(*PROFILE_KEYS), PROFILE_KEYS, "left_anti", spec.max_broadcast_rows)
     current = kept.unionByName(changes.where("change <> 'removed'").drop("change"))
     replace_profiles(materialize(spark, current, "restated-profiles"), table,
                      [tuple(row) for row in partitions.collect()])
