@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from segmint.operators import clustering
 from segmint.operators.clustering import assign_nearest, lloyd_step, train_markets
 from segmint.spec import MODEL_FEATURES
 
@@ -75,3 +76,17 @@ def test_a_step_in_batches_gives_the_means_of_the_nearest_points(spark):
     centres = {("P", 1): [2.0, 0.0], ("P", 0): [0.0, 0.0], ("P", 2): [9.0, 9.0], ("P", 3): [-50.0, 0.0], ("Q", 0): [0.0, 0.0]}
     found = {tuple(row) for row in lloyd_step(points, centres, features).collect()}
     assert found == {("P", 0, 2, 0.5, 0.0), ("P", 1, 1, 2.0, 0.0), ("P", 2, 1, 9.0, 4.0), ("Q", 0, 1, 5.0, 5.0)}
+
+
+def test_settling_centres_need_few_steps_over_all_points(spark, monkeypatch):
+    values = np.random.default_rng(16).random((4000, 2)).tolist()
+    points = spark.createDataFrame([(c, *v) for v in values for c in ("X", "Y")], "country string, f double, g double").coalesce(2).cache()
+    start = {(c, s): [0.3 + 0.1 * s, 0.5] for c in ("X", "Y") for s in range(3)}
+    plain = clustering.lloyd(spark, points, start, ["f", "g"], 1000, 1e-9)
+    quick = clustering.lloyd(spark, points, start, ["f", "g"], None, 1e-9)
+    assert quick.iterations["X"] < plain.iterations["X"] / 2
+    monkeypatch.setattr(clustering, "NEARBY_POINTS", 100)
+    crowded = clustering.lloyd(spark, points, start, ["f", "g"], None, 1e-9)
+    for found in (quick, crowded):
+        assert found.members == plain.members
+        assert all(np.allclose(found.centres[key], centre, atol=1e-8) for key, centre in plain.centres.items())
